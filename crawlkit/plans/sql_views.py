@@ -32,7 +32,7 @@ DISTINCT_RESPONSES = "(SELECT DISTINCT * FROM fetch_responses)"
 def header_ci_sql(col: str, key: str) -> str:
     """Value of the first header whose name equals ``key`` ignoring case."""
     keys = f"(CASE WHEN json_valid({col}) AND json_type({col}) = 'OBJECT' THEN json_keys({col}) END)"
-    hit = f"list_filter({keys}, k -> lower(k) = '{key.lower()}')[1]"
+    hit = f"list_filter({keys}, lambda k: lower(k) = '{key.lower()}')[1]"
     return f"json_extract_string({col}, '$.\"' || {hit} || '\"')"
 
 
