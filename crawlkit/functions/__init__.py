@@ -8,9 +8,12 @@ from crawlkit.functions.core import (
     add_ms,
     cut,
     fingerprint,
+    millis_between,
     null_if_empty,
     timestamp_of,
     to_millis,
+    utc_day,
+    utc_trunc,
 )
 from crawlkit.functions.json import (
     body_is_array,
@@ -33,7 +36,7 @@ from crawlkit.functions.urls import (
 )
 
 __all__ = [
-    "add_ms", "cut", "fingerprint", "null_if_empty", "timestamp_of", "to_millis",
+    "add_ms", "cut", "fingerprint", "null_if_empty", "timestamp_of", "to_millis", "utc_day", "utc_trunc", "millis_between",
     "body_is_array", "has_authorization", "header_value_ci", "item_count", "json_int",
     "page_of", "per_page_of", "query_string", "remaining_quota", "response_ok",
     "strip_authorization", "collection_base", "issue_url_of", "object_type_of", "repo_of",

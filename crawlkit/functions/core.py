@@ -59,3 +59,23 @@ def fingerprint(*cols: Column) -> Column:
         F.lit(0),
     )
     return F.struct(F.xxhash64(*cols, mask).alias("h64"), F.hash(*cols, mask).alias("h32"))
+
+
+_MICROS_PER = {"minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
+
+
+def utc_trunc(ts: Column, unit: str) -> Column:
+    """``ts`` truncated to the UTC minute, hour or day, whatever the session time zone."""
+    step = _MICROS_PER[unit]
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar date of ``ts``."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER["day"])).cast("int"))
+
+
+def millis_between(later: Column, earlier: Column) -> Column:
+    """``later - earlier`` in milliseconds, as a double that keeps microseconds."""
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1000.0)

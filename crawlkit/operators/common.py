@@ -73,3 +73,92 @@ def number_rows(df: DataFrame, order_col: str, limit: int | None = None,
     if limit is not None:
         ranked = ranked.filter(F.col(rank_col) <= limit)
     return ranked
+
+
+def distinct_rows(df: DataFrame, schema, *cols) -> DataFrame:
+    """One row per distinct row of a table with ``schema``, projected to ``cols``."""
+    projected = [c if isinstance(c, Column) else F.col(c) for c in cols]
+    fp = fingerprint(*[F.col(f.name) for f in schema.fields])
+    return df.select(*projected, fp.alias("_fp")).dropDuplicates().drop("_fp")
+
+
+def with_previous(df: DataFrame, key: str, time_col: str, order_cols, carry: dict,
+                  prefix: str = "prev_") -> DataFrame:
+    """Adds, for each row, columns of the previous row of the same ``key``.
+
+    Rows are ordered by ``order_cols`` (the first being the timestamp ``time_col``).
+    Windows run per key and UTC hour, so a key with a large share of the rows is spread
+    over many tasks; the first row of each hour takes the last row of the key's previous
+    non-empty hour, found from a small per-hour aggregate. ``carry`` maps output names
+    (after ``prefix``) to the column names whose previous values are wanted.
+    """
+    from crawlkit.functions import utc_trunc
+    names = list(carry.values())
+    ordered = [F.col(c) for c in order_cols]
+    tagged = df.withColumn("_bucket", utc_trunc(F.col(time_col), "hour"))
+    w = Window.partitionBy(key, "_bucket").orderBy(*ordered)
+    prev_struct = F.struct(*[F.col(c).alias(c) for c in names])
+    tagged = tagged.withColumn("_prev", F.lag(prev_struct).over(w))
+    last = (tagged.groupBy(key, "_bucket")
+            .agg(F.max(F.struct(*ordered, *[F.col(c).alias("_v_" + c) for c in names])).alias("_last")))
+    carried = last.withColumn(
+        "_carry", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")))
+    carried = carried.select(key, "_bucket", F.struct(
+        *[F.col("_carry")["_v_" + c].alias(c) for c in names]).alias("_carry"),
+        F.col("_carry").isNull().alias("_first_bucket"))
+    joined = tagged.join(carried, [key, "_bucket"], "left")
+    prev = F.when(F.col("_prev").isNotNull(), F.col("_prev")).when(
+        ~F.col("_first_bucket"), F.col("_carry"))
+    out = joined.withColumn("_p", prev)
+    for name, c in carry.items():
+        out = out.withColumn(prefix + name, F.col("_p")[c])
+    return out.drop("_bucket", "_prev", "_carry", "_first_bucket", "_p")
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], value: str,
+                    fractions: dict[str, tuple[int, int]], bucket_width: float = 1.0) -> DataFrame:
+    """Exact nearest-rank quantiles per group, with ``n`` and ``max_value``.
+
+    Quantile ``num/den`` is the ``ceil(num * n / den)``-th smallest value (integer
+    arithmetic). Values are counted per fixed-width bucket; running bucket counts,
+    whose size depends on the value range and not on the row count, locate the bucket
+    of each wanted rank, and only the rows of those buckets are ranked.
+    """
+    vals = df.select(*keys, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
+    vals = vals.withColumn("_b", F.floor(F.col("_v") / F.lit(bucket_width)))
+    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max("_v").alias("max_value"))
+    wanted = sizes.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(name).alias("q"),
+                 F.expr(f"({int(num)} * n + {int(den)} - 1) div {int(den)}").alias("k"))
+        for name, (num, den) in fractions.items()])).alias("_t")).select(*keys, "_t.q", "_t.k")
+    hist = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    running = hist.withColumn("_cum", F.sum("_c").over(
+        Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)))
+    located = (wanted.join(running, keys)
+               .filter((F.col("_cum") - F.col("_c") < F.col("k")) & (F.col("k") <= F.col("_cum")))
+               .select(*keys, "q", "_b", (F.col("k") - (F.col("_cum") - F.col("_c"))).alias("_k")))
+    targets = located.select(*keys, "_b").distinct()
+    ranked = (vals.join(targets, keys + ["_b"], "left_semi")
+              .withColumn("_r", F.row_number().over(Window.partitionBy(*keys, "_b").orderBy("_v"))))
+    picked = ranked.join(located, keys + ["_b"]).filter(F.col("_r") == F.col("_k"))
+    wide = picked.groupBy(*keys).pivot("q", list(fractions)).agg(F.first("_v"))
+    return sizes.join(wide, keys, "left")
+
+
+def top_k_per_group(df: DataFrame, group: str, order_cols, k: int, salt_cols: list[str],
+                    rank_col: str = "rank", salts: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group by ``order_cols``, ranked from 1.
+
+    Two stages: rows are first ranked within ``(group, salt)`` sub-groups, keeping at
+    most ``k`` per sub-group, then the survivors (at most ``salts x k`` per group) are
+    ranked per group. A group holding a large share of the rows is spread over
+    ``salts`` tasks in the first stage, by a hash of ``salt_cols``. ``order_cols`` must
+    order the rows of a group totally.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salts))
+    staged = df.withColumn("_salt", salt)
+    first = staged.withColumn("_r1", F.row_number().over(
+        Window.partitionBy(group, "_salt").orderBy(*order_cols))).filter(F.col("_r1") <= k)
+    return (first.withColumn(rank_col, F.row_number().over(
+        Window.partitionBy(group).orderBy(*order_cols)))
+            .filter(F.col(rank_col) <= k).drop("_salt", "_r1"))

@@ -1,3 +1,4 @@
+import datetime as _dt
 import math
 import os
 import tempfile
@@ -64,6 +65,8 @@ def _norm_value(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    if isinstance(v, _dt.date) and not isinstance(v, _dt.datetime):
+        return _dt.datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
