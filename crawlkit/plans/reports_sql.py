@@ -115,14 +115,12 @@ FROM (SELECT {REPO.format(u="regexp_replace(url, '/(comments|events)$', '')")} A
 _DEAD_HISTORY = "(SELECT DISTINCT * FROM object_history WHERE state = 'unprocessed' AND closed_at IS NOT NULL)"
 
 DEAD_LETTER_REPORT_SQL = f"""
-SELECT object_url, params,
-       arg_max(base_object_url, [epoch_us(closed_at), retry_count, -token_id]) AS base_object_url,
-       arg_max(token_id, [epoch_us(closed_at), retry_count, -token_id]) AS token_id,
-       max(closed_at) AS closed_at,
-       arg_max(retry_count, [epoch_us(closed_at), retry_count, -token_id]) AS retry_count,
-       arg_max(error, [epoch_us(closed_at), retry_count, -token_id]) AS error,
-       count(*) AS dead_rows
-FROM {_DEAD_HISTORY} GROUP BY object_url, params
+SELECT object_url, params, base_object_url, token_id, closed_at, retry_count, error, dead_rows
+FROM (SELECT *, count(*) OVER (PARTITION BY object_url, params) AS dead_rows,
+             row_number() OVER (PARTITION BY object_url, params ORDER BY closed_at DESC, retry_count DESC,
+                                token_id ASC, base_object_url DESC, error DESC NULLS LAST) AS rk
+      FROM {_DEAD_HISTORY})
+WHERE rk = 1
 """
 
 RETRY_DISTRIBUTION_SQL = f"""
