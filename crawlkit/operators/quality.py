@@ -192,15 +192,17 @@ def duplicate_token_values(tokens: DataFrame) -> DataFrame:
             .select("group_id", "ids", "enabled"))
 
 
-def request_log_rows(responses: DataFrame, error_limit: int = settings.ERROR_LIMIT) -> DataFrame:
+def request_log_rows(responses: DataFrame, error_limit: int = settings.ERROR_LIMIT,
+                     dedupe: bool = True) -> DataFrame:
     """Audit rows of distinct attempts: credentials removed, empty values NULL, errors cut.
 
     ``log_id`` is a 64-bit hash of the whole attempt, so a rerun gives each attempt the
-    same id and a sink can skip attempts it already holds.
+    same id and a sink can skip attempts it already holds. ``dedupe=False`` is for input
+    that is already distinct, such as a deduplicated stream.
     """
     resp_headers = F.col("resp_headers")
     empty_object = F.coalesce(F.size(F.from_json(resp_headers, "map<string,string>")) == 0, F.lit(False))
-    rows = distinct_full_responses(responses)
+    rows = distinct_full_responses(responses) if dedupe else responses
     return rows.select(
         F.xxhash64(*[F.col(f.name) for f in RESPONSES.fields]).alias("log_id"),
         F.col("id").alias("queue_id"),
