@@ -128,20 +128,20 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str,
     vals = vals.withColumn("_b", F.floor(F.col("_v") / F.lit(bucket_width)))
     sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max("_v").alias("max_value"))
     wanted = sizes.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(name).alias("q"),
-                 F.expr(f"({int(num)} * n + {int(den)} - 1) div {int(den)}").alias("k"))
-        for name, (num, den) in fractions.items()])).alias("_t")).select(*keys, "_t.q", "_t.k")
+        F.struct(F.lit(name).alias("_q"),
+                 F.expr(f"({int(num)} * n + {int(den)} - 1) div {int(den)}").alias("_rank"))
+        for name, (num, den) in fractions.items()])).alias("_t")).select(*keys, "_t._q", "_t._rank")
     hist = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
     running = hist.withColumn("_cum", F.sum("_c").over(
         Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)))
     located = (wanted.join(running, keys)
-               .filter((F.col("_cum") - F.col("_c") < F.col("k")) & (F.col("k") <= F.col("_cum")))
-               .select(*keys, "q", "_b", (F.col("k") - (F.col("_cum") - F.col("_c"))).alias("_k")))
+               .filter((F.col("_cum") - F.col("_c") < F.col("_rank")) & (F.col("_rank") <= F.col("_cum")))
+               .select(*keys, "_q", "_b", (F.col("_rank") - (F.col("_cum") - F.col("_c"))).alias("_k")))
     targets = located.select(*keys, "_b").distinct()
     ranked = (vals.join(targets, keys + ["_b"], "left_semi")
               .withColumn("_r", F.row_number().over(Window.partitionBy(*keys, "_b").orderBy("_v"))))
     picked = ranked.join(located, keys + ["_b"]).filter(F.col("_r") == F.col("_k"))
-    wide = picked.groupBy(*keys).pivot("q", list(fractions)).agg(F.first("_v"))
+    wide = picked.groupBy(*keys).pivot("_q", list(fractions)).agg(F.first("_v"))
     return sizes.join(wide, keys, "left")
 
 

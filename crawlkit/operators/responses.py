@@ -12,20 +12,19 @@ from crawlkit.functions import (
 )
 from crawlkit.operators.common import distinct_attempts
 
-_STATUS = F.col("resp_status")
-_TEXT = F.col("resp_text")
-
-
 def ok_col():
-    return response_ok(_STATUS, _TEXT)
+    """Usable answer of a response row: status 1 to 399 and a JSON-array body."""
+    return response_ok(F.col("resp_status"), F.col("resp_text"))
 
 
 def throttled_col():
-    return F.coalesce(_STATUS.isin(*settings.THROTTLE_STATUSES), F.lit(False))
+    """Throttled answer of a response row: status 403 or 429."""
+    return F.coalesce(F.col("resp_status").isin(*settings.THROTTLE_STATUSES), F.lit(False))
 
 
 def items_col():
-    return item_count(_STATUS, _TEXT)
+    """Items of a response row's body when usable, else 0."""
+    return item_count(F.col("resp_status"), F.col("resp_text"))
 
 
 def classify_responses(responses: DataFrame, per_page: int = settings.PER_PAGE) -> DataFrame:
