@@ -160,3 +160,9 @@ def validate_queue(spark: SparkSession, folder: str) -> DataFrame:
     """Every queue row breaking a queue rule, one row per broken rule."""
     return qual.validate_queue(read_table(spark, "object_queue", folder),
                                read_table(spark, "api_tokens", folder))
+
+
+def throttle_risk_model(spark: SparkSession, folder: str, as_of=settings.AS_OF) -> DataFrame:
+    """Risk of throttling for each attempt of the last day, learnt from earlier attempts."""
+    from crawlkit.operators.model import throttle_risk
+    return throttle_risk(_responses(spark, folder), as_of)
