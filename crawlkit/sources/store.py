@@ -71,11 +71,16 @@ class TableStore:
     def version_path(self, name: str, version) -> str:
         return f"{self.root}/{name}/version={self._label(version)}"
 
-    def write_version(self, df: DataFrame, name: str, version) -> DataFrame:
-        """Store ``df`` as version ``version`` of ``name`` and return the stored copy."""
+    def write_version(self, df: DataFrame, name: str, version, record: bool = True) -> DataFrame:
+        """Store ``df`` as version ``version`` of ``name`` and return the stored copy.
+
+        ``record=False`` leaves the manifest alone, for callers that address versions
+        by label themselves (such as per-batch stream state).
+        """
         path = self.version_path(name, version)
         df.write.mode("overwrite").parquet(path)
-        self._record(name, str(version))
+        if record:
+            self._record(name, str(version))
         return self.spark.read.parquet(path)
 
     def read_version(self, name: str, version) -> DataFrame:

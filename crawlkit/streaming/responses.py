@@ -126,123 +126,114 @@ def read_comment_table(store: TableStore) -> DataFrame:
     return com.latest_versions(changes)
 
 
-RETRY_OUT = T.StructType([
+PENDING = T.StructType([
     T.StructField("id", T.LongType()),
-    T.StructField("begin_timestamp", T.TimestampType()),
-    T.StructField("end_timestamp", T.TimestampType()),
+    T.StructField("begin_us", T.LongType()),
+    T.StructField("end_us", T.LongType()),
     T.StructField("h64", T.LongType()),
     T.StructField("resp_status", T.IntegerType()),
-    T.StructField("outcome", T.StringType()),
-    T.StructField("failures", T.IntegerType()),
+    T.StructField("ok", T.BooleanType()),
 ])
+# Stream state rows: "pending" attempts, "carried" counts and the "clock" (latest start).
+STATE = T.StructType([T.StructField("kind", T.StringType())] + list(PENDING.fields) + [
+    T.StructField("base", T.IntegerType()), T.StructField("max_us", T.LongType())])
 
-RETRY_STATE = T.StructType([
-    T.StructField("base_failures", T.IntegerType()),
-    T.StructField("pending", T.StringType()),
-])
 
+def label_attempts(work: DataFrame, carried: DataFrame, max_retries: int) -> DataFrame:
+    """Labels for each id's attempts in time order, starting from its carried count.
 
-def _retry_labels(max_retries: int):
-    """The grouped-state function of ``retry_state_stream``."""
-    import json
-
-    import pandas as pd
-
-    def label(key, batches, state):
-        (qid,) = key
-        if state.hasTimedOut:
-            base, pending = 0, []
-            if state.exists:
-                base, text = state.get
-                pending = json.loads(text)
-        else:
-            base, pending = 0, []
-            if state.exists:
-                base, text = state.get
-                pending = json.loads(text)
-            seen = {(p[0], p[1], p[2]) for p in pending}
-            behind = state.getCurrentWatermarkMs() * 1000
-            for pdf in batches:
-                for rec in pdf.itertuples(index=False):
-                    begin = int(rec.begin_us)
-                    if begin < behind:
-                        continue
-                    end = None if pd.isna(rec.end_us) else int(rec.end_us)
-                    k = (begin, end, int(rec.h64))
-                    if k not in seen:
-                        seen.add(k)
-                        pending.append([begin, end, int(rec.h64), int(rec.resp_status), bool(rec.ok)])
-        watermark = state.getCurrentWatermarkMs() * 1000
-        pending.sort(key=lambda p: (p[0], p[1] is None, p[1] if p[1] is not None else 0, p[2]))
-        rows, count, final_count, final_upto = [], base, base, 0
-        for i, (begin, end, h64, status, ok) in enumerate(pending):
-            if ok:
-                outcome, count = "ok", 0
-                failures = 0
-            else:
-                count += 1
-                if count >= max_retries:
-                    outcome, failures, count = "dead", max_retries, 0
-                else:
-                    outcome, failures = "retry", count
-            rows.append((qid, begin, end, h64, status, outcome, failures))
-            if begin < watermark:
-                final_upto, final_count = i + 1, count
-        rest = pending[final_upto:]
-        if rest:
-            state.update((final_count, json.dumps(rest)))
-            state.setTimeoutTimestamp(max(rest[0][0] // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        elif final_count == 0:
-            state.remove()
-        else:
-            state.update((final_count, "[]"))
-        if rows:
-            yield pd.DataFrame({
-                "id": [r[0] for r in rows],
-                "begin_timestamp": pd.to_datetime([r[1] for r in rows], unit="us", utc=True),
-                "end_timestamp": pd.to_datetime([r[2] for r in rows], unit="us", utc=True),
-                "h64": [r[3] for r in rows],
-                "resp_status": [r[4] for r in rows],
-                "outcome": [r[5] for r in rows],
-                "failures": [r[6] for r in rows],
-            })
-
-    return label
+    A success resets the count; every ``max_retries``-th failure since the last reset is
+    dead and resets it too. Adds ``outcome``, ``failures`` and ``after`` (the count after
+    the attempt).
+    """
+    from pyspark.sql import Window
+    order = [F.col("begin_us"), F.col("end_us").asc_nulls_last(), F.col("h64")]
+    running = Window.partitionBy("id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    seg = F.sum(F.col("ok").cast("int")).over(running)
+    tagged = work.join(carried, "id", "left").withColumn("_seg", seg)
+    in_seg = Window.partitionBy("id", "_seg").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    n = F.sum((~F.col("ok")).cast("int")).over(in_seg)
+    count = n + F.when(F.col("_seg") == 0, F.coalesce(F.col("base"), F.lit(0))).otherwise(F.lit(0))
+    tagged = tagged.withColumn("_c", count)
+    dead = ~F.col("ok") & (F.col("_c") % max_retries == 0)
+    return tagged.select(
+        *[f.name for f in PENDING.fields],
+        F.when(F.col("ok"), F.lit("ok")).when(dead, F.lit("dead")).otherwise(F.lit("retry")).alias("outcome"),
+        F.when(F.col("ok"), F.lit(0)).when(dead, F.lit(max_retries))
+        .otherwise(F.col("_c") % max_retries).cast("int").alias("failures"),
+        F.when(F.col("ok") | dead, F.lit(0)).otherwise(F.col("_c") % max_retries).cast("int").alias("after"))
 
 
 def retry_state_stream(stream: DataFrame, store: TableStore, checkpoint: str,
-                       max_retries: int = settings.MAX_RETRIES, lateness: str = LATENESS,
+                       max_retries: int = settings.MAX_RETRIES, lateness_hours: int = 72,
                        available_now: bool = True):
     """Label each attempt ok, retry or dead, keeping a failure count per request id.
 
-    Per id, state holds the attempts the watermark has not passed, plus the count
-    before them. Every batch relabels those attempts in time order (so a late attempt
-    corrects the labels after it) and emits them as updates; attempts behind the
-    watermark are final and leave the state, which is dropped once the id has settled.
-    Labels go to the changelog ``retry_labels``; ``read_retry_labels`` keeps the last
-    label of each attempt.
+    The state is two small tables, versioned per micro-batch: the attempts of each id
+    that the watermark (latest start seen minus ``lateness_hours``) has not passed, and
+    the count carried from its final attempts. Each batch adds its new attempts to the
+    state, relabels every id in time order with window functions, so a late attempt
+    corrects the labels after it, and emits the labels of the ids it touched. Attempts
+    behind the watermark fold into the carried count; an id whose count is back to zero
+    with nothing pending leaves the state. Batch ``n`` reads the state of batch
+    ``n - 1``, so a replayed batch rewrites the same versions and labels. Labels go to
+    the changelog ``retry_labels``; ``read_retry_labels`` keeps the last one per attempt.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from crawlkit.workers import ship
-    ship()
+    spark = stream.sparkSession
+    lateness_us = lateness_hours * 3_600_000_000
     fp = response_fingerprint(stream)
-    attempts = (stream.withColumn("h64", fp["h64"])
-                .withWatermark("begin_timestamp", lateness)
-                .select("id", "begin_timestamp",
-                        F.unix_micros("begin_timestamp").alias("begin_us"),
-                        F.unix_micros("end_timestamp").alias("end_us"),
-                        "h64", "resp_status", ok_col().alias("ok")))
-    labels = attempts.groupBy("id").applyInPandasWithState(
-        _retry_labels(max_retries), RETRY_OUT, RETRY_STATE, "update",
-        GroupStateTimeout.EventTimeTimeout)
-
-    def write(batch: DataFrame, epoch: int):
-        store.write_batch(batch.withColumn("_epoch", F.lit(epoch).cast("long")),
-                          "retry_labels", epoch)
-
-    return _run(labels.writeStream.outputMode("update").foreachBatch(write),
-                checkpoint, available_now)
+    attempts = stream.select(
+        "id", F.unix_micros("begin_timestamp").alias("begin_us"),
+        F.unix_micros("end_timestamp").alias("end_us"), fp["h64"].alias("h64"),
+        fp["h32"].alias("_h32"), "resp_status", ok_col().alias("ok"))
+
+    def previous(epoch):
+        """The state written by the batch before ``epoch``: one table, three kinds of row."""
+        if epoch == 0:
+            return spark.createDataFrame([], STATE)
+        return store.read_version("retry_state", epoch - 1)
+
+    def process(batch: DataFrame, epoch: int):
+        prev = previous(epoch).persist()
+        pending = prev.filter(F.col("kind") == "pending").select(*[f.name for f in PENDING.fields])
+        carried = prev.filter(F.col("kind") == "carried").select("id", "base")
+        old_max = prev.filter(F.col("kind") == "clock").agg(F.max("max_us")).first()[0]
+        old_mark = None if old_max is None else old_max - lateness_us
+        fresh = batch.dropDuplicates(["id", "begin_us", "end_us", "h64", "_h32"]).drop("_h32")
+        if old_mark is not None:
+            fresh = fresh.filter(F.col("begin_us") >= old_mark)
+        fresh = fresh.join(pending.select("id", "begin_us", "end_us", "h64"),
+                           ["id", "begin_us", "end_us", "h64"], "left_anti").persist()
+        batch_max = fresh.agg(F.max("begin_us")).first()[0]
+        new_max = max(x for x in (old_max, batch_max, 0) if x is not None)
+        mark = new_max - lateness_us
+        labelled = label_attempts(pending.unionByName(fresh), carried, max_retries).persist()
+        touched = fresh.select("id").distinct()
+        (store.write_batch(labelled.join(touched, "id", "left_semi").select(
+            "id", F.timestamp_micros("begin_us").alias("begin_timestamp"),
+            F.timestamp_micros("end_us").alias("end_timestamp"), "h64", "resp_status",
+            "outcome", "failures", F.lit(epoch).cast("long").alias("_epoch")),
+            "retry_labels", epoch))
+        final = labelled.filter(F.col("begin_us") < mark)
+        last_final = final.groupBy("id").agg(F.max(F.struct(
+            "begin_us", F.col("end_us").isNotNull().alias("_e"), "end_us", "h64", "after")).alias("_l"))
+        keep = labelled.filter(F.col("begin_us") >= mark).select(*[f.name for f in PENDING.fields])
+        new_carried = (carried.join(last_final, "id", "full_outer")
+                       .select("id", F.coalesce(F.col("_l.after"), F.col("base")).cast("int").alias("base")))
+        still = keep.select("id").distinct()
+        new_carried = new_carried.filter((F.col("base") != 0)).unionByName(
+            new_carried.filter(F.col("base") == 0).join(still, "id", "left_semi"))
+        rows = (keep.withColumn("kind", F.lit("pending"))
+                .unionByName(new_carried.withColumn("kind", F.lit("carried")), allowMissingColumns=True)
+                .unionByName(spark.range(1).select(F.lit("clock").alias("kind"),
+                                                   F.lit(new_max).cast("long").alias("max_us")),
+                             allowMissingColumns=True))
+        store.write_version(rows.select(*[f.name for f in STATE.fields]), "retry_state", epoch,
+                            record=False)
+        for df in (labelled, fresh, prev):
+            df.unpersist()
+
+    return _run(attempts.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
 def read_retry_labels(store: TableStore) -> DataFrame:
