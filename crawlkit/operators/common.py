@@ -10,13 +10,15 @@ from crawlkit.functions import fingerprint
 from crawlkit.schemas import RESPONSES
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = settings.BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = settings.BROADCAST_MAX_ROWS,
+                       known_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The count is an action; callers pass small derived tables (tokens, per-token
-    aggregates) and persist them first when they are reused.
+    Without ``known_rows`` the rows are counted, which is an action; callers pass small
+    derived tables (tokens, per-token aggregates) and persist them first when reused.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    rows = df.count() if known_rows is None else known_rows
+    return F.broadcast(df) if rows <= max_rows else df
 
 
 def response_fingerprint(df: DataFrame) -> Column:

@@ -86,7 +86,7 @@ def plan_requests(issues: DataFrame, tokens: DataFrame, queue: DataFrame | None,
     capacity = token_capacity(tokens, queue, as_of, threshold).persist()
     eligible = capacity.count()
     ranked_tokens = broadcast_if_small(
-        number_rows(capacity, "token_id", limit=eligible, rank_col="token_no"))
+        number_rows(capacity, "token_id", limit=eligible, rank_col="token_no"), known_rows=eligible)
     pending = pending_backlog(issues, queue)
     ranked = number_rows(pending, "url", limit=eligible * per_token)
     block = F.expr(f"(rn - 1) div {int(per_token)} + 1")

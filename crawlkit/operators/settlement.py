@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from crawlkit import settings
 from crawlkit.functions import add_ms, cut, page_of, per_page_of, strip_authorization, timestamp_of
-from crawlkit.operators.common import broadcast_if_small
 from crawlkit.operators.responses import items_col, ok_col, throttled_col
 
 
@@ -102,11 +101,12 @@ def shift_throttled(queue: DataFrame, batch: DataFrame,
                     shift_secs: int = settings.THROTTLE_SHIFT_SECS) -> DataFrame:
     """Every queue row, delayed ``shift_secs`` per throttled answer its token received.
 
-    The per-token counts are a small aggregate, broadcast when its size allows.
+    The per-token counts have at most one row per token; adaptive execution broadcasts
+    them when their measured size is below the broadcast threshold.
     """
     counts = (batch.filter(F.col("throttled")).groupBy("token_id")
               .agg(F.count(F.lit(1)).alias("_k")))
-    shifted = queue.join(broadcast_if_small(counts), "token_id", "left")
+    shifted = queue.join(counts, "token_id", "left")
     delay = F.coalesce(F.col("_k"), F.lit(0)) * F.lit(shift_secs * 1000)
     return shifted.select(*[add_ms(F.col("execute_at"), delay).alias("execute_at")
                             if c == "execute_at" else F.col(c) for c in queue.columns])
@@ -172,13 +172,14 @@ def params_text(per_page, page):
                     F.lit(', "page": '), page.cast("string"), F.lit("}"))
 
 
-def next_page_queue_rows(new_pages: DataFrame, first_id) -> DataFrame:
+def next_page_queue_rows(new_pages: DataFrame, first_id, low_id: int = 0) -> DataFrame:
     """Next-page requests as full queue rows with fresh ids.
 
-    Parent ids are unique, so ``first_id + parent_id - min(parent_id)`` gives unique
-    ids above every existing one without ranking the rows in one task.
+    Parent ids are unique queue ids of at least ``low_id``, so
+    ``first_id + parent_id - low_id`` gives unique ids above every existing one without
+    ranking the rows in one task.
     """
-    low = new_pages.agg(F.min("parent_id")).first()[0] or 0
+    low = low_id
     return new_pages.select(
         (F.lit(first_id).cast("long") + F.col("parent_id") - F.lit(low)).alias("id"),
         "token_id", "url", "base_object_url", "object_type",
@@ -202,10 +203,10 @@ def settle_responses(issues: DataFrame, queue: DataFrame, responses: DataFrame,
     remaining = remove_settled(queue, batch)
     requeued = requeue_failed(remaining, batch, as_of)
     new_pages = append_next_pages(requeued, batch, as_of)
+    low, top = queue.agg(F.min("id"), F.max("id")).first()
     if first_new_id is None:
-        top = queue.agg(F.max("id")).first()[0]
         first_new_id = 1 if top is None else int(top) + 1
-    grown = requeued.unionByName(next_page_queue_rows(new_pages, first_new_id))
+    grown = requeued.unionByName(next_page_queue_rows(new_pages, first_new_id, low or 0))
     return {
         "issues": mark_done(issues, batch),
         "queue": shift_throttled(grown, batch),

@@ -70,8 +70,8 @@ def append_next_pages(spark: SparkSession, folder: str, as_of=settings.AS_OF,
     store = store or TableStore.default(spark, "settle")
     queue, batch = _batch(spark, folder)
     pages = ops.append_next_pages(queue, batch, as_of).persist()
-    top = queue.agg(F.max("id")).first()[0]
-    rows = ops.next_page_queue_rows(pages, 1 if top is None else int(top) + 1)
+    low, top = queue.agg(F.min("id"), F.max("id")).first()
+    rows = ops.next_page_queue_rows(pages, 1 if top is None else int(top) + 1, low or 0)
     store.write_version(queue.unionByName(rows), "object_queue_next_pages", to_millis(as_of))
     return pages.select("parent_id", "token_id", "url", "base_object_url", "page", "per_page",
                         "retry_count", "state", "execute_at")
