@@ -28,9 +28,9 @@ def _label(folder: str) -> str:
     return hashlib.sha1(folder.encode()).hexdigest()[:12]
 
 
-def queued_requests(queue: DataFrame, tokens: DataFrame) -> DataFrame:
+def queued_requests(queue: DataFrame, tokens: DataFrame, token_rows: int | None = None) -> DataFrame:
     """Queue rows with a known token, with their full URL and authorization header."""
-    return build_requests(attach_credentials(queue, tokens))
+    return build_requests(attach_credentials(queue, tokens, token_rows))
 
 
 def fetch_and_store(requests: DataFrame, transport, store: TableStore, batch_id,
@@ -144,7 +144,8 @@ def crawl_until_done(spark: SparkSession, folder: str, as_of=settings.AS_OF,
     per TO_DO issue: ``complete`` or ``dead``, its successful pages and items.
     """
     store = store or TableStore.default(spark, "crawl", _label(folder))
-    tokens = read_table(spark, "api_tokens", folder)
+    tokens = read_table(spark, "api_tokens", folder).persist()
+    token_rows = tokens.count()
     backlog = read_table(spark, "issue_backlog", folder)
     api = RecordedApi(read_table(spark, "fetch_responses", folder))
     start = to_millis(as_of)
@@ -168,11 +169,11 @@ def crawl_until_done(spark: SparkSession, folder: str, as_of=settings.AS_OF,
         if queue.limit(1).count() == 0:
             break
         k += 1
-        requests = queued_requests(queue, tokens)
+        requests = queued_requests(queue, tokens, token_rows)
         answers = fetch_and_store(requests, api, store, k, clock=VirtualClock(now * 1000))
         out = settle_ops.settle_responses(issues, queue, answers, now + 1)
         store.write_batch(out["history"], "round_history", k)
-        queue = store.write_version(out["queue"], "round_queue", k)
+        queue = store.write_version(out["queue"], "round_queue", k, record=False)
         issues = store.write_version(out["issues"], "round_issues", k)
     return crawl_outcomes(spark, store, backlog)
 
