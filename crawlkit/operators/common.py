@@ -54,7 +54,9 @@ def number_rows(df: DataFrame, order_col: str, limit: int | None = None,
     if limit is not None and limit <= local_max:
         top = df.orderBy(F.col(order_col).asc()).limit(limit)
         return top.withColumn(rank_col, F.row_number().over(Window.orderBy(order_col)).cast("long"))
+    from crawlkit.sources.store import work_root
     spark = df.sparkSession
+    work_root(spark)
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     ranged = (df.repartitionByRange(parts, F.col(order_col))
               .sortWithinPartitions(order_col)

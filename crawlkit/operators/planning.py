@@ -83,7 +83,7 @@ def plan_requests(issues: DataFrame, tokens: DataFrame, queue: DataFrame | None,
     """
     if queue is None:
         queue = empty_queue(issues.sparkSession)
-    capacity = token_capacity(tokens, queue, as_of, threshold).persist()
+    capacity = token_capacity(tokens, queue, as_of, threshold)
     eligible = capacity.count()
     ranked_tokens = broadcast_if_small(
         number_rows(capacity, "token_id", limit=eligible, rank_col="token_no"), known_rows=eligible)

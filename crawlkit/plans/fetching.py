@@ -175,6 +175,7 @@ def crawl_until_done(spark: SparkSession, folder: str, as_of=settings.AS_OF,
         store.write_batch(out["history"], "round_history", k)
         queue = store.write_version(out["queue"], "round_queue", k, record=False)
         issues = store.write_version(out["issues"], "round_issues", k)
+        out["batch"].unpersist()
     return crawl_outcomes(spark, store, backlog)
 
 

@@ -81,6 +81,7 @@ def settle_stream(spark: SparkSession, folder: str, available_now: bool = True)
         store.write_batch(out["history"], "object_history", epoch)
         store.write_version(out["queue"], "object_queue", epoch)
         store.write_version(out["issues"], "issue_backlog", epoch)
+        out["batch"].unpersist()
 
     _run(response_stream(spark, folder).writeStream.foreachBatch(process),
          f"{store.root}/_checkpoint", available_now)
@@ -124,6 +125,7 @@ def run_cycle(spark: SparkSession, folder: str, as_of=settings.AS_OF, periods: i
         store.write_batch(out["history"], "object_history", k)
         issues = store.write_version(out["issues"], "issue_backlog", k)
         queue = store.write_version(queue, "object_queue", k)
+        out["batch"].unpersist()
         summary.append((k, now, planned.count(), claimed.count(),
                         int(outcomes["ok"] or 0) if outcomes else 0,
                         int(outcomes["retry"] or 0) if outcomes else 0,

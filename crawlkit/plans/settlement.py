@@ -90,4 +90,6 @@ def settle_responses(spark: SparkSession, folder: str, as_of=settings.AS_OF,
                                read_table(spark, "fetch_responses", folder), as_of)
     store.write_version(out["issues"], "issue_backlog", label)
     store.write_batch(out["history"], "object_history", label)
-    return store.write_version(out["queue"], "object_queue", label)
+    stored = store.write_version(out["queue"], "object_queue", label)
+    out["batch"].unpersist()
+    return stored
