@@ -311,3 +311,23 @@ __all__ = [
     "rebuild_issue_state", "duplicate_token_values", "request_log_rows", "redact_table",
     "find_leaked_credentials",
 ]
+
+
+def crawl_freshness(issues: DataFrame, responses: DataFrame, as_of=settings.AS_OF) -> DataFrame:
+    """Per distinct issue URL: when its comments were last fetched successfully, and how long ago.
+
+    ``ok_fetches`` counts distinct successful attempts on the issue's comment collection;
+    ``age_hours`` is the time from the last one to ``as_of`` (NULL when never fetched).
+    Issues are split by exact URL text, like the backlog.
+    """
+    now = timestamp_of(as_of)
+    ok = distinct_attempts(
+        responses.filter(ok_col() & F.col("url").endswith(settings.COMMENTS_SUFFIX)),
+        issue_url_of(F.col("url")).alias("url"), "begin_timestamp")
+    fetched = ok.groupBy("url").agg(F.count(F.lit(1)).alias("ok_fetches"),
+                                    F.max("begin_timestamp").alias("last_ok_at"))
+    urls = issues.select("url").distinct()
+    joined = urls.join(fetched, "url", "left")
+    return joined.select(
+        "url", F.coalesce("ok_fetches", F.lit(0).cast("long")).alias("ok_fetches"), "last_ok_at",
+        ((F.unix_micros(now) - F.unix_micros("last_ok_at")) / F.lit(3.6e9)).alias("age_hours"))

@@ -166,3 +166,8 @@ def throttle_risk_model(spark: SparkSession, folder: str, as_of=settings.AS_OF)
     """Risk of throttling for each attempt of the last day, learnt from earlier attempts."""
     from crawlkit.operators.model import throttle_risk
     return throttle_risk(_responses(spark, folder), as_of)
+
+
+def crawl_freshness(spark: SparkSession, folder: str, as_of=settings.AS_OF) -> DataFrame:
+    """Per issue: its last successful comment fetch and its age, to plan re-crawls."""
+    return qual.crawl_freshness(read_table(spark, "issue_backlog", folder), _responses(spark, folder), as_of)

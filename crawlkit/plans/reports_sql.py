@@ -339,3 +339,12 @@ FROM issue_backlog i
 REDACT_STORED_HEADERS_SQL = f"""
 SELECT id, {strip_auth_sql('headers')} AS headers FROM object_queue
 """
+
+CRAWL_FRESHNESS_SQL = f"""
+WITH f AS (SELECT regexp_replace(url, '/comments$', '') AS url, count(*) AS ok_fetches,
+                  max(begin_timestamp) AS last_ok_at
+           FROM {DISTINCT_RESPONSES} WHERE {OK_SQL} AND url LIKE '%/comments' GROUP BY 1)
+SELECT u.url, coalesce(f.ok_fetches, 0) AS ok_fetches, f.last_ok_at,
+       (epoch_us({AS_OF_SQL}) - epoch_us(f.last_ok_at)) / 3600000000.0 AS age_hours
+FROM (SELECT DISTINCT url FROM issue_backlog) u LEFT JOIN f ON f.url = u.url
+"""

@@ -49,6 +49,7 @@ PAIRS = [
     (reports.find_leaked_credentials, reports_sql.FIND_LEAKED_CREDENTIALS_SQL),
     (reports.normalize_backlog, reports_sql.NORMALIZE_BACKLOG_SQL),
     (reports.validate_queue, reports_sql.VALIDATE_QUEUE_SQL),
+    (reports.crawl_freshness, reports_sql.CRAWL_FRESHNESS_SQL),
     (maintenance.validate_responses, reports_sql.VALIDATE_RESPONSES_SQL),
     (maintenance.dedupe_responses, reports_sql.DEDUPE_RESPONSES_SQL),
     (maintenance.rebuild_issue_state, reports_sql.REBUILD_ISSUE_STATE_SQL),
