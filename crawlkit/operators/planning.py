@@ -66,6 +66,42 @@ def empty_queue(spark) -> DataFrame:
     return spark.createDataFrame([], QUEUE)
 
 
+def assign_tokens(ranked_requests: DataFrame, ranked_tokens: DataFrame, per_token: int) -> DataFrame:
+    """Gives token number ``t`` the contiguous block of requests ranked
+    ``(t - 1) x per_token + 1`` to ``t x per_token``: an equi-join on the computed block.
+
+    ``ranked_requests`` has a rank ``rn`` from 1, ``ranked_tokens`` a ``token_no`` from 1;
+    each request also gets ``n``, its position inside its token's block.
+    """
+    block = F.expr(f"(rn - 1) div {int(per_token)} + 1")
+    position = F.expr(f"(rn - 1) % {int(per_token)} + 1")
+    return (ranked_requests.withColumn("token_no", block).withColumn("n", position)
+            .join(ranked_tokens, "token_no", "inner"))
+
+
+def pace_requests(assigned: DataFrame, spacing_ms: int = settings.SPACING_MS) -> DataFrame:
+    """``execute_at = last_execute + n x spacing``: each token's requests follow its last slot."""
+    return assigned.withColumn(
+        "execute_at", add_ms(F.col("last_execute"), F.col("n") * F.lit(spacing_ms)))
+
+
+def derive_requests(paced: DataFrame, suffix: str = settings.COMMENTS_SUFFIX) -> DataFrame:
+    """First-page request rows for issue URLs: collection URL, type, retry count, state,
+    the first-page params and empty headers."""
+    return paced.select(
+        F.col("url").alias("base_object_url"),
+        "token_id",
+        F.concat(F.col("url"), F.lit(suffix)).alias("url"),
+        F.lit(suffix.strip("/")).alias("object_type"),
+        F.lit(0).alias("retry_count"),
+        F.lit(settings.STATE_UNPROCESSED).alias("state"),
+        F.lit(FIRST_PAGE_PARAMS).alias("params"),
+        F.lit(EMPTY_HEADERS).alias("headers"),
+        "execute_at",
+        "rn",
+    )
+
+
 def plan_requests(issues: DataFrame, tokens: DataFrame, queue: DataFrame | None,
                   as_of=settings.AS_OF, threshold: int = settings.QUEUE_THRESHOLD,
                   per_token: int = settings.PER_TOKEN,
@@ -87,24 +123,9 @@ def plan_requests(issues: DataFrame, tokens: DataFrame, queue: DataFrame | None,
     eligible = capacity.count()
     ranked_tokens = broadcast_if_small(
         number_rows(capacity, "token_id", limit=eligible, rank_col="token_no"), known_rows=eligible)
-    pending = pending_backlog(issues, queue)
-    ranked = number_rows(pending, "url", limit=eligible * per_token)
-    block = F.expr(f"(rn - 1) div {int(per_token)} + 1")
-    position = F.expr(f"(rn - 1) % {int(per_token)} + 1")
-    assigned = ranked.withColumn("token_no", block).withColumn("n", position)
-    planned = assigned.join(ranked_tokens, "token_no", "inner")
-    return planned.select(
-        F.col("url").alias("base_object_url"),
-        "token_id",
-        F.concat(F.col("url"), F.lit(suffix)).alias("url"),
-        F.lit(suffix.strip("/")).alias("object_type"),
-        F.lit(0).alias("retry_count"),
-        F.lit(settings.STATE_UNPROCESSED).alias("state"),
-        F.lit(FIRST_PAGE_PARAMS).alias("params"),
-        F.lit(EMPTY_HEADERS).alias("headers"),
-        add_ms(F.col("last_execute"), F.col("n") * F.lit(spacing_ms)).alias("execute_at"),
-        "rn",
-    )
+    ranked = number_rows(pending_backlog(issues, queue), "url", limit=eligible * per_token)
+    return derive_requests(pace_requests(assign_tokens(ranked, ranked_tokens, per_token),
+                                         spacing_ms), suffix)
 
 
 def as_queue_rows(planned: DataFrame, first_id, as_of=settings.AS_OF) -> DataFrame:

@@ -92,3 +92,18 @@ def next_page_requests(responses: DataFrame, per_page: int = settings.PER_PAGE)
                 F.lit(0).alias("retry_count"),
                 F.lit(settings.STATE_UNPROCESSED).alias("state"),
             ))
+
+
+def explode_payload(responses: DataFrame, schema=None) -> DataFrame:
+    """One row per element of each usable body, with its URL, page and position.
+
+    ``item`` is the element's JSON text, or, with ``schema`` (a DDL string or
+    ``StructType``), the element parsed into it. Bodies are parsed map-side, so a large
+    collection is exploded by the tasks that read it.
+    """
+    rows = (responses.filter(ok_col())
+            .select("id", "url", page_of(F.col("params")).alias("page"), "begin_timestamp",
+                    F.posexplode(F.from_json(F.col("resp_text"), "array<string>")).alias("position", "item")))
+    if schema is not None:
+        rows = rows.withColumn("item", F.from_json(F.col("item"), schema))
+    return rows

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crawlkit import settings
 from crawlkit.functions import to_millis
 from crawlkit.operators import planning as ops
+from crawlkit.operators.queue import write_queue
 from crawlkit.sources import TableStore, read_table
 
 PLAN_COLUMNS = ["base_object_url", "token_id", "url", "object_type", "retry_count",
@@ -56,8 +57,7 @@ def refill_queue(spark: SparkSession, folder: str, as_of=settings.AS_OF,
     old = queue if queue is not None else read_table(spark, "object_queue", folder)
     planned = ops.plan_requests(issues, tokens, old, as_of, threshold, per_token)
     new_rows = ops.as_queue_rows(planned, ops.next_free_id(old), as_of)
-    new_queue = old.unionByName(new_rows).sortWithinPartitions("execute_at")
-    return store.write_version(new_queue, "object_queue", to_millis(as_of))
+    return write_queue(store, old, new_rows, to_millis(as_of))
 
 
 def restart_queue(spark: SparkSession, folder: str, as_of=settings.AS_OF,
@@ -69,8 +69,8 @@ def restart_queue(spark: SparkSession, folder: str, as_of=settings.AS_OF,
     tokens = read_table(spark, "api_tokens", folder)
     planned = ops.plan_requests(issues, tokens, None, as_of,
                                 threshold=2 ** 31 - 1, per_token=per_token)
-    stored = store.write_version(ops.as_queue_rows(planned, 1, as_of), "object_queue",
-                                 to_millis(as_of))
+    stored = write_queue(store, None, ops.as_queue_rows(planned, 1, as_of), to_millis(as_of),
+                         reset=True)
     return stored.select("base_object_url", "token_id", "url", "retry_count", "state",
                          "execute_at")
 

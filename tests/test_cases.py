@@ -184,3 +184,40 @@ def test_leaked_header_is_removed_ignoring_case(spark):
     out = quality.redact_table(make_queue(spark, rows)).select("headers", "_changed").collect()[0]
     assert out.headers == '{"a":1}' and out._changed
     assert responses is not None and F is not None
+
+
+def test_explode_payload_round_trip(spark):
+    rows = [response_row(1, 1, 200, page(3)), response_row(2, 1, 200, "[]"),
+            response_row(3, 1, 200, '[{"id": 1'), response_row(4, 1, 500, page(2)),
+            response_row(5, 1, 200, '[{"id": 7, "body": "a\\tb"}, 5, "x"]')]
+    df = spark.createDataFrame(rows, schemas.RESPONSES)
+    items = responses.explode_payload(df).collect()
+    by_id = {}
+    for r in items:
+        by_id.setdefault(r.id, []).append((r.position, r.item))
+    assert sorted(by_id) == [1, 5]
+    assert [p for p, _ in sorted(by_id[1])] == [0, 1, 2]
+    assert sorted(by_id[5])[0][1] == '{"id":7,"body":"a\\tb"}'
+    typed = (responses.explode_payload(df, "id bigint, body string")
+             .filter((F.col("id") == 5) & (F.col("position") == 0)).collect())
+    assert typed[0].item.body == "a\tb" and typed[0].item.id == 7
+
+
+def test_refill_appends_once(spark):
+    import tempfile
+
+    from conftest import data_dir
+    from crawlkit.plans import planning as plans
+    from crawlkit.sources import TableStore, read_table
+    folder = data_dir("sf0.01")
+    old = read_table(spark, "object_queue", folder)
+    first = plans.refill_queue(spark, folder, store=TableStore(spark, tempfile.mkdtemp(prefix="crawlkit-refill-")))
+    planned = plans.plan_requests(spark, folder).count()
+    assert first.count() == old.count() + planned
+    assert first.select("id").distinct().count() == first.count()
+    assert old.exceptAll(first.select(*old.columns)).count() == 0
+    top = old.agg(F.max("id")).first()[0]
+    assert first.filter(F.col("id") > top).count() == planned
+    again = plans.refill_queue(spark, folder, queue=first,
+                               store=TableStore(spark, tempfile.mkdtemp(prefix="crawlkit-refill-")))
+    assert again.count() == first.count()
