@@ -221,3 +221,14 @@ def test_refill_appends_once(spark):
     again = plans.refill_queue(spark, folder, queue=first,
                                store=TableStore(spark, tempfile.mkdtemp(prefix="crawlkit-refill-")))
     assert again.count() == first.count()
+
+
+def test_credentials_for_ids_and_batches(spark):
+    from crawlkit.operators.queue import attach_credentials
+    queue = make_queue(spark, [queue_row(1, 1, "u/1", 0, state="to_process", uuid="b1"),
+                               queue_row(2, 1, "u/2", 0), queue_row(3, 9, "u/3", 0, uuid="b1")])
+    tokens = spark.createDataFrame([(1, "tok", False)], schemas.TOKENS)
+    assert sorted(r.id for r in attach_credentials(queue, tokens).collect()) == [1, 2]
+    ids = spark.createDataFrame([(2,), (3,)], "id long")
+    assert [r.id for r in attach_credentials(queue, tokens, ids=ids).collect()] == [2]
+    assert [r.id for r in attach_credentials(queue, tokens, batch_id="b1").collect()] == [1]
