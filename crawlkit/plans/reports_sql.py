@@ -9,7 +9,7 @@ from crawlkit.plans.sql_views import (
 )
 from crawlkit.plans.settlement_sql import strip_auth_sql
 
-HOUR = "make_timestamp(epoch_us(begin_timestamp) // 3600000000 * 3600000000)"
+HOUR = "to_timestamp(epoch_us(begin_timestamp) // 3600000000 * 3600)"
 
 
 def day_of(col: str) -> str:

@@ -20,7 +20,7 @@ FROM {DISTINCT_RESPONSES} WHERE {REMAINING_SQL} <= 0
 """
 
 TOKEN_MINUTE_COUNTS_STREAM_SQL = f"""
-SELECT token_id, make_timestamp(epoch_us(begin_timestamp) // 60000000 * 60000000) AS window_start,
+SELECT token_id, to_timestamp(epoch_us(begin_timestamp) // 60000000 * 60) AS window_start,
        count(*) AS attempts, count(*) FILTER (WHERE coalesce(resp_status IN (403, 429), false)) AS throttled,
        count(*) FILTER (WHERE NOT {OK_SQL}) AS failures, count(*) FILTER (WHERE {OK_SQL}) AS ok_count
 FROM {DISTINCT_RESPONSES} GROUP BY ALL
