@@ -55,7 +55,7 @@ def fetch_pages(spark: SparkSession, folder: str, as_of=settings.AS_OF,
 
 
 def _note_body(row, answer):
-    """After-hook of the hooked fetch: a one-word verdict on the body."""
+    """After-hook of the hooked fetch: a one-word note on the body."""
     import json
     try:
         body = json.loads(answer.text) if answer.text else None
