@@ -265,3 +265,43 @@ def walk_collections(seeds: DataFrame, transport, clock=None,
         yield _frame(out, WALKED)
 
     return ordered.mapInPandas(run, WALKED)
+
+
+def collection_pages_udtf(transport, token_value: str | None = None,
+                          per_page: int = settings.PER_PAGE, max_pages: int | None = None):
+    """A table function walking one collection's pages, for ``LATERAL`` use in SQL.
+
+    ``transport`` must answer a request row on its own (``executor().call(row)``), as
+    the live ``HttpTransport`` does. For each input ``url`` the function yields
+    ``(page, resp_status, item_count, is_last)`` for page 1 and each following page
+    while the previous one was a full successful page; ``max_pages`` optionally stops
+    a walk early. Register it with ``spark.udtf.register(name, collection_pages_udtf(...))``.
+    """
+    from pyspark.sql.functions import udtf
+    from crawlkit.workers import ship
+    ship()
+    caller = transport.executor()
+    headers = {} if token_value is None else {"Authorization": f"token {token_value}"}
+
+    @udtf(returnType="page int, resp_status int, item_count int, is_last boolean")
+    class CollectionPages:
+        def eval(self, url: str):
+            page = 1
+            while True:
+                row = {"id": 0, "token_id": 0, "url": url, "page": page, "per_page": per_page,
+                       "params": json.dumps({"per_page": per_page, "page": page}),
+                       "request_url": f"{url}?per_page={per_page}&page={page}",
+                       "request_headers": headers}
+                try:
+                    answer = caller.call(row)
+                    status, text = answer.status, answer.text
+                except Exception:
+                    status, text = 0, None
+                n = _json_array_length(text) if 1 <= status <= 399 else None
+                going_on = n is not None and n == per_page and (max_pages is None or page < max_pages)
+                yield page, status, n or 0, not going_on
+                if not going_on:
+                    return
+                page += 1
+
+    return CollectionPages

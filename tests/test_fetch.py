@@ -88,3 +88,21 @@ def test_recorded_api_answers_latest_or_404(spark):
                              clock=VirtualClock(START_US)).collect()}
     assert got[100][0] in (200, 500)
     assert got[101] == (404, '{"message": "Not Found"}')
+
+
+class PagedTransport:
+    """Made-up API for the test: a collection of 250 items in pages of 100."""
+
+    def executor(self):
+        return self
+
+    def call(self, row):
+        left = max(0, 250 - (row["page"] - 1) * 100)
+        return Answer(200, "{}", "[" + ",".join("{}" for _ in range(min(100, left))) + "]")
+
+
+def test_collection_pages_table_function(spark):
+    spark.udtf.register("collection_pages", fetch.collection_pages_udtf(PagedTransport()))
+    spark.createDataFrame([("u/1/comments",)], "url string").createOrReplaceTempView("seeds")
+    got = spark.sql("SELECT s.url, p.* FROM seeds s, LATERAL collection_pages(s.url) p").collect()
+    assert [(r.page, r.item_count, r.is_last) for r in got] == [(1, 100, False), (2, 100, False), (3, 50, True)]
