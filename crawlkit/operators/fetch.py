@@ -174,7 +174,8 @@ def fetch_pages(requests: DataFrame, transport, clock=None, spacing_ms: int = se
             if len(out) >= batch_rows:
                 yield _frame(out, FETCHED)
                 out = []
-        yield _frame(out, FETCHED)
+        if out:
+            yield _frame(out, FETCHED)
 
     return ordered.mapInPandas(run, FETCHED)
 
@@ -262,7 +263,8 @@ def walk_collections(seeds: DataFrame, transport, clock=None,
                 out = []
         if last_row is not None and not stopped:
             finish(last_row)
-        yield _frame(out, WALKED)
+        if out:
+            yield _frame(out, WALKED)
 
     return ordered.mapInPandas(run, WALKED)
 

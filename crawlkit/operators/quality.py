@@ -281,7 +281,8 @@ def token_mentions(df: DataFrame, table_name: str, token_values, chunk: int = 10
                         for v in hits:
                             found_table.append(table_name)
                             found_value.append(v)
-                yield pd.DataFrame({"table_name": found_table, "value": found_value})
+                if found_value:
+                    yield pd.DataFrame({"table_name": found_table, "value": found_value})
 
         found = df.select(*cols).mapInPandas(scan, "table_name string, value string")
         out = found if out is None else out.unionByName(found)

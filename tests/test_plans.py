@@ -38,7 +38,9 @@ def test_jobs_stay_in_the_jvm_without_cross_joins(spark, job):
 
 
 def test_credential_scan_uses_arrow_batches_and_no_cross_join(spark):
-    plan = _plan(reports.find_leaked_credentials(spark, data_dir("sf0.001")))
+    found = reports.find_leaked_credentials(spark, data_dir("sf0.001"))
+    found.write.format("noop").mode("overwrite").save()
+    plan = _plan(found)
     assert "MapInPandas" in plan or "MapInArrow" in plan
     assert not any(node in plan for node in CROSS_NODES)
 
