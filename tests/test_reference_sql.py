@@ -4,7 +4,7 @@ import pytest
 
 from conftest import assert_same_rows, data_dir, duck
 from crawlkit.plans import (
-    fetching, fetching_sql, maintenance, planning, planning_sql, reports, reports_sql,
+    fetching, fetching_sql, maintenance, maintenance_sql, planning, planning_sql, reports, reports_sql,
     responses, responses_sql, settlement, settlement_sql, streams, streams_sql,
 )
 
@@ -54,6 +54,9 @@ PAIRS = [
     (maintenance.dedupe_responses, reports_sql.DEDUPE_RESPONSES_SQL),
     (maintenance.rebuild_issue_state, reports_sql.REBUILD_ISSUE_STATE_SQL),
     (maintenance.redact_stored_headers, reports_sql.REDACT_STORED_HEADERS_SQL),
+    (maintenance.claim_due_requests, maintenance_sql.CLAIM_DUE_REQUESTS_SQL),
+    (maintenance.expire_stale_rows, maintenance_sql.EXPIRE_STALE_ROWS_SQL),
+    (maintenance.load_comments, maintenance_sql.LOAD_COMMENTS_SQL),
     (fetching.fetch_pages, fetching_sql.FETCH_PAGES_SQL),
     (fetching.fetch_all_pages, fetching_sql.FETCH_ALL_PAGES_SQL),
     (streams.stream_request_log, streams_sql.STREAM_REQUEST_LOG_SQL),
