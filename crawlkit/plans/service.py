@@ -66,7 +66,7 @@ def settle_stream(spark: SparkSession, folder: str, available_now: bool = True)
 
     Batch ``n`` reads the tables of batch ``n - 1`` (the stored tables for the first) and
     writes versions labelled ``n``, so a replayed batch rewrites the same versions.
-    Returns the queue after the last batch.
+    Returns the queue after the last batch (the stored queue when no file has arrived).
     """
     store = _store(spark, "settle", folder)
     issues0 = read_table(spark, "issue_backlog", folder)
@@ -85,7 +85,8 @@ def settle_stream(spark: SparkSession, folder: str, available_now: bool = True)
 
     _run(response_stream(spark, folder).writeStream.foreachBatch(process),
          f"{store.root}/_checkpoint", available_now)
-    return store.read_version("object_queue", store.latest_version("object_queue"))
+    last = store.latest_version("object_queue")
+    return queue0 if last is None else store.read_version("object_queue", last)
 
 
 def run_cycle(spark: SparkSession, folder: str, as_of=settings.AS_OF, periods: int = 4,
