@@ -147,3 +147,29 @@ def next_free_id(queue: DataFrame):
     """One more than the largest queue id (1 for an empty queue)."""
     top = queue.agg(F.max("id")).first()[0]
     return 1 if top is None else int(top) + 1
+
+
+def rebalance_orphans(queue: DataFrame, tokens: DataFrame, as_of=settings.AS_OF,
+                      threshold: int = settings.QUEUE_THRESHOLD,
+                      per_token: int = settings.PER_TOKEN,
+                      spacing_ms: int = settings.SPACING_MS) -> DataFrame:
+    """Moves unclaimed queue rows of disabled or unknown tokens to tokens that can serve them.
+
+    Such rows are never fetched. They are numbered by id and dealt to the enabled tokens
+    with spare capacity in contiguous blocks, exactly as planning deals new issues, each
+    paced after its new token's last slot. Returns ``id``, ``old_token_id``, ``token_id``
+    and the new ``execute_at``; rows beyond the tokens' capacity wait for the next run.
+    """
+    enabled = (tokens.filter(F.col("is_enable") == F.lit(True))
+               .select(F.col("id").alias("token_id")))
+    orphans = (queue.filter((F.col("state") == F.lit(settings.STATE_UNPROCESSED))
+                            & F.col("uuid").isNull())
+               .join(enabled, "token_id", "left_anti")
+               .select("id", F.col("token_id").alias("old_token_id")))
+    capacity = token_capacity(tokens, queue, as_of, threshold)
+    eligible = capacity.count()
+    ranked_tokens = broadcast_if_small(
+        number_rows(capacity, "token_id", limit=eligible, rank_col="token_no"), known_rows=eligible)
+    ranked = number_rows(orphans, "id", limit=eligible * per_token)
+    moved = pace_requests(assign_tokens(ranked, ranked_tokens, per_token), spacing_ms)
+    return moved.select("id", "old_token_id", "token_id", "execute_at")

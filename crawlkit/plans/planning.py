@@ -81,3 +81,11 @@ def refill_summary(spark: SparkSession, folder: str, **kwargs) -> DataFrame:
         "id", "token_id", "url", "base_object_url", "retry_count", "state", "execute_at",
         "created_at")
 
+
+
+def rebalance_orphans(spark: SparkSession, folder: str, as_of=settings.AS_OF,
+                      threshold: int = settings.QUEUE_THRESHOLD,
+                      per_token: int = settings.PER_TOKEN) -> DataFrame:
+    """Unclaimed rows of disabled or unknown tokens, moved to tokens with spare capacity."""
+    return ops.rebalance_orphans(read_table(spark, "object_queue", folder),
+                                 read_table(spark, "api_tokens", folder), as_of, threshold, per_token)

@@ -52,3 +52,21 @@ RESTART_QUEUE_SQL = f"""
 SELECT base_object_url, token_id, url, retry_count, state, execute_at FROM ({_plan_sql(
     "SELECT * FROM object_queue WHERE false", "")})
 """
+
+REBALANCE_ORPHANS_SQL = f"""
+WITH cap AS (
+  SELECT t.id AS token_id, coalesce(a.tail, {AS_OF_SQL} + INTERVAL 3 SECOND) AS last_execute,
+         row_number() OVER (ORDER BY t.id) AS token_no
+  FROM api_tokens t
+  LEFT JOIN (SELECT token_id, count(*) AS n, max(execute_at) AS tail FROM object_queue GROUP BY token_id) a
+    ON a.token_id = t.id
+  WHERE t.is_enable = true AND coalesce(a.n, 0) <= 50),
+orphans AS (
+  SELECT id, token_id AS old_token_id, row_number() OVER (ORDER BY id) AS rn FROM object_queue
+  WHERE state = 'unprocessed' AND uuid IS NULL
+    AND token_id NOT IN (SELECT id FROM api_tokens WHERE is_enable = true))
+SELECT o.id, o.old_token_id, c.token_id,
+       c.last_execute + to_milliseconds(((o.rn - 1) % 150 + 1) * 720) AS execute_at
+FROM orphans o JOIN cap c ON c.token_no = (o.rn - 1) // 150 + 1
+WHERE o.rn <= (SELECT count(*) FROM cap) * 150
+"""

@@ -10,7 +10,7 @@ PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas"
 CROSS_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 JVM_ONLY = [
-    planning.plan_requests, planning.token_capacity, planning.pending_backlog,
+    planning.plan_requests, planning.token_capacity, planning.pending_backlog, planning.rebalance_orphans,
     responses.classify_responses, responses.response_summary, responses.next_page_requests,
     settlement.apply_retry_policy, settlement.remove_settled, settlement.shift_throttled,
     settlement.requeue_failed,

@@ -14,6 +14,7 @@ PAIRS = [
     (planning.token_capacity, planning_sql.TOKEN_CAPACITY_SQL),
     (planning.pending_backlog, planning_sql.PENDING_BACKLOG_SQL),
     (planning.queue_tails, planning_sql.QUEUE_TAILS_SQL),
+    (planning.rebalance_orphans, planning_sql.REBALANCE_ORPHANS_SQL),
     (responses.classify_responses, responses_sql.CLASSIFY_RESPONSES_SQL),
     (responses.response_summary, responses_sql.RESPONSE_SUMMARY_SQL),
     (responses.next_page_requests, responses_sql.NEXT_PAGE_REQUESTS_SQL),
