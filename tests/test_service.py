@@ -42,3 +42,15 @@ def test_ingest_stream_logs_each_request_once(spark):
     assert log.select("queue_id").distinct().count() == served
     text = " ".join(str(v) for r in log.select("req_headers").collect() for v in r)
     assert "token tkn_" not in text
+
+
+def test_run_cycle_accounts_for_every_dispatched_row(spark):
+    from crawlkit.sources import TableStore
+    folder = data_dir("sf0.001")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="crawlkit-cycle-"))
+    periods = service.run_cycle(spark, folder, periods=2, store=store).orderBy("period").collect()
+    assert [p.period for p in periods] == [0, 1]
+    assert periods[0].planned > 0
+    for p in periods:
+        assert p.ok + p.retried + p.dead == p.dispatched
+    assert periods[1].queued <= periods[0].queued + periods[1].planned
