@@ -13,14 +13,14 @@ _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     """Spreads every bit of a 64-bit value over all others, one to one."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE = _mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 
@@ -46,7 +46,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     place = np.arange(int(solid.sum())) - np.repeat(begins, np.diff(np.append(begins, int(solid.sum()))))
     power = np.cumprod(np.full(int(place.max(initial=0)) + 1, _STEP))
     hashes = np.add.reduceat(_BYTE[_FOLD[data[solid]]] * power[place], begins) if len(begins) else np.zeros(0, np.uint64)
-    return _mix(hashes), np.concatenate([[0], np.cumsum(opens)])[offsets]
+    return mix(hashes), np.concatenate([[0], np.cumsum(opens)])[offsets]
 
 
 def shingle_sets(texts: pa.Array, size: int = 3) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +62,7 @@ def shingle_sets(texts: pa.Array, size: int = 3) -> tuple[np.ndarray, np.ndarray
     value = np.zeros(len(first), np.uint64)
     for k in range(size):
         inside = first + k < offsets[1:][owner]
-        value[inside] = _mix(value[inside] + words[first[inside] + k] + np.uint64(k + 1))
+        value[inside] = mix(value[inside] + words[first[inside] + k] + np.uint64(k + 1))
     order = np.lexsort((value, owner))
     value, owner = value[order], owner[order]
     new = np.ones(len(value), bool)
