@@ -51,7 +51,7 @@ class LineRuns:
         for run in [run for level in self.levels[1:] for run in level]:
             settled = run.filter(F.col("docs") >= self.min_docs)
             places = places.join(settled.hint("merge"), KEY, "left_anti")
-        counted = places.select(*KEY, "doc_id").distinct().groupBy(*KEY).agg(F.count(F.lit(1)).alias("docs"))
+        counted = places.select(*KEY, "doc_id").distinct().groupBy(*KEY).agg(F.count(F.lit(1)).alias("docs"), F.min("doc_id").alias("keeper"))
         self._put(counted, 0)
 
     def _put(self, run: DataFrame, level: int) -> None:
@@ -65,18 +65,19 @@ class LineRuns:
 
     @staticmethod
     def _merged(runs: list[DataFrame]) -> DataFrame:
-        return functools.reduce(DataFrame.unionByName, runs).groupBy(*KEY).agg(F.sum("docs").alias("docs"))
+        return functools.reduce(DataFrame.unionByName, runs).groupBy(*KEY).agg(F.sum("docs").alias("docs"), F.min("keeper").alias("keeper"))
 
     def common(self) -> DataFrame:
-        """Hashes of the lines found in at least ``min_docs`` documents."""
-        return self._merged([run for level in self.levels for run in level]).filter(F.col("docs") >= self.min_docs).select(*KEY)
+        """Hashes of the lines found in at least ``min_docs`` documents, each with one of these (``keeper``)."""
+        return self._merged([run for level in self.levels for run in level]).filter(F.col("docs") >= self.min_docs).drop("docs")
 
 
-def drop_common_lines(documents: DataFrame, min_docs: int = 10, min_chars: int = 1, batches: int = 4) -> DataFrame:
+def drop_common_lines(documents: DataFrame, min_docs: int = 10, min_chars: int = 1, batches: int = 4,
+                      keep_one: bool = False) -> DataFrame:
     """``documents`` without the lines that at least ``min_docs`` of them hold.
 
     Lines are equal if they differ only in white space at their ends and in the case of
-    A-Z. Such a line goes from every document, also from the first; lines with a key under
+    A-Z. Such a line goes from every document, or with ``keep_one`` from all but one; lines with a key under
     ``min_chars`` characters stay. The other lines are joined as they were. Adds ``n_lines``
     (before dropping) and ``n_dropped``; a null text becomes empty. Every row stays, rows
     without ``doc_id`` as one document.
@@ -85,7 +86,8 @@ def drop_common_lines(documents: DataFrame, min_docs: int = 10, min_chars: int =
     runs = LineRuns(min_docs)
     for batch in range(batches):
         runs.add(places.filter(F.col("batch") == batch).drop("batch"))
-    marked = (places.join(runs.common(), KEY, "left_semi")
+    common = places.join(runs.common(), KEY)
+    marked = (common.filter(~F.col("doc_id").eqNullSafe(F.col("keeper")) if keep_one else F.lit(True))
               .groupBy("doc_id").agg(F.collect_set("pos").alias("drop")))
     joined = (documents.select(F.struct("*").alias("doc"))
               .join(marked, F.col("doc.doc_id").eqNullSafe(marked["doc_id"]), "left"))
