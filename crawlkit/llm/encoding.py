@@ -7,7 +7,7 @@ cut there, each different piece is encoded once, and the ids are put together ag
 from __future__ import annotations
 
 import os
-from array import array
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,13 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def slices(texts: pa.Array, most: int = 4_000_000) -> list[pa.Array]:
+    """``texts`` in runs of about ``most`` bytes; a longer text is a run of its own."""
+    ends = np.cumsum(np.diff(utf8(texts)[1]))
+    cuts = [0, *(np.flatnonzero(np.diff(ends // most)) + 1), len(texts)]
+    return [texts.slice(a, b - a) for a, b in zip(cuts[:-1], cuts[1:]) if b > a]
+
+
 def pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Offsets that cut ``data`` at the texts' ends and before single spaces between words."""
     space = np.flatnonzero(data[1:-1] == 32) + 1
@@ -42,18 +49,38 @@ def pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class Encoder:
     """Encodes batches of texts; ``definition`` is the content of a tokenizer's JSON file."""
 
-    def __init__(self, definition: str, end_id: int, keep: int = 1_000_000):
+    def __init__(self, definition: str, end_id: int, keep: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        specials = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
+        self.divider, self.divider_id = max(specials.items(), key=lambda t: t[1])
+        self.special = re.compile("|".join(map(re.escape, specials)))
         self.end_id, self.keep = end_id, keep
         self._clear()
 
     def _clear(self) -> None:
         self.known: dict[str, int] = {}
-        self.ids, self.starts = array("I"), array("q", [0])
+        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def _learn(self, new: list[str], group: int = 500) -> None:
+        """Encodes unknown pieces, many in one call: a special token between them keeps them apart."""
+        marked = self.divider.join(new)
+        if marked.count("<") == len(new) - 1 or len(self.special.findall(marked)) == len(new) - 1:
+            texts = [self.divider.join(new[i:i + group]) + self.divider for i in range(0, len(new), group)]
+            self.tokenizer.encode_special_tokens = False
+            ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+            ends = np.flatnonzero(ids == self.divider_id)
+            sizes = np.diff(ends, prepend=-1) - 1
+            ids = ids[ids != self.divider_id]
+        else:  # some piece spells a special token, which is ordinary text here
+            self.tokenizer.encode_special_tokens = True
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            sizes = np.array([len(f) for f in found])
+            ids = np.array([i for f in found for i in f], np.uint32)
+        self.known.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
+        self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by the end id, and the offsets of each text's ids."""
@@ -63,20 +90,32 @@ class Encoder:
         if len(self.known) > self.keep:
             self._clear()
         words = parts.dictionary.to_pylist()
-        new = [w for w in words if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = len(self.starts) - 1
-            self.ids.extend(found.ids)
-            self.starts.append(len(self.ids))
-        ids, starts = np.array(self.ids, np.uint32), np.array(self.starts, np.int64)
-        at = np.fromiter((self.known[w] for w in words), np.int64, len(words))[parts.indices.to_numpy(zero_copy_only=False).astype(np.int64)]
-        sizes = starts[at + 1] - starts[at]
+        if new := [w for w in words if w not in self.known]:
+            self._learn(new)
+        starts = np.cumsum(self.sizes) - self.sizes
+        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[parts.indices.to_numpy(zero_copy_only=False).astype(np.int64)]
+        sizes = self.sizes[at]
         before = np.concatenate([[0], np.cumsum(sizes)])
-        flat = ids[np.repeat(starts[at] - before[:-1], sizes) + np.arange(before[-1])]
+        flat = self.ids[np.repeat(starts[at] - before[:-1], sizes) + np.arange(before[-1])]
         ends = before[np.searchsorted(cuts, offsets)]
         return np.insert(flat, ends[1:], np.uint32(self.end_id)), ends + np.arange(len(ends))
 
 
+def encoder(definition: str, end_id: int) -> Encoder:
+    """The worker process's encoder for a tokenizer, with the pieces that earlier tasks met.
+
+    Spark ships this package's functions by value, so their own globals end with a task; the
+    tokenizer library stays loaded and holds the encoders.
+    """
+    import tokenizers
+
+    held = tokenizers.__dict__.setdefault("_encoders", {})
+    key = (hash(definition), end_id)
+    if key not in held:
+        held[key] = Encoder(definition, end_id)
+    return held[key]
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Content of a tokenizer file in ``folder``, by default the one in TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:

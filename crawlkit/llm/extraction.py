@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from crawlkit.llm import dom
 from crawlkit.llm.text import stored
+from crawlkit.operators.common import broadcast_if_small
 from crawlkit.workers import ship
 
 
@@ -77,7 +78,7 @@ def extract(pages: DataFrame, constant: float = 0.5, min_pages: int = 10) -> Dat
     outlines = _broadcast_if_light(_outlines(named), "outline")
     slots = stored(_slots(named.join(outlines, "host")).distinct())
     totals = slots.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    template = (slots.groupBy("host", "node", "text").agg(F.count(F.lit(1)).alias("n")).join(totals, "host")
+    template = (slots.groupBy("host", "node", "text").agg(F.count(F.lit(1)).alias("n")).join(broadcast_if_small(totals), "host")
                 .filter((F.col("pages") >= min_pages) & (F.col("n") > constant * F.col("pages")))
                 .groupBy("host").agg(F.collect_set(F.concat_ws(" ", "node", "text")).alias("template")))
     wrappers = _broadcast_if_light(stored(outlines.join(template, "host", "left")), "outline")

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlkit.llm.shingles import shingle_sets, slices
+from crawlkit.llm.encoding import slices
+from crawlkit.llm.shingles import shingle_sets
 from crawlkit.llm.text import stored
 from crawlkit.operators.common import broadcast_if_small
 from crawlkit.workers import ship

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlkit.llm.encoding import Encoder, tokenizer_file
+from crawlkit.llm.encoding import encoder, slices, tokenizer_file
 from crawlkit.workers import ship
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -102,12 +102,14 @@ def pack(documents: DataFrame, definition: str, window: int = 4096, end_id: int
     shards = max(1, -(-documents.count() // shard_documents))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition, end_id)
+        encode_texts = encoder(definition, end_id)
         for batch in batches:
-            for small in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
-                ids, ends = encoder(small.column(2))
-                packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(small), [None, pa.py_buffer(ends * 4), pa.py_buffer(ids.astype("<u4"))])
-                yield pa.RecordBatch.from_arrays([small.column(0), small.column(1), packed.cast(pa.binary())], ["shard", "doc_id", "ids"])
+            at = 0
+            for texts in slices(batch.column(2)):
+                ids, ends = encode_texts(texts)
+                found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends * 4), pa.py_buffer(ids.astype("<u4"))])
+                yield pa.RecordBatch.from_arrays([*(c.slice(at, len(texts)) for c in batch.columns[:2]), found.cast(pa.binary())], ["shard", "doc_id", "ids"])
+                at += len(texts)
 
     def packed(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("doc_id")

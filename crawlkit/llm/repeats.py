@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlkit.llm.encoding import utf8
-from crawlkit.llm.shingles import mix, slices
+from crawlkit.llm.encoding import slices, utf8
+from crawlkit.llm.shingles import mix
 from crawlkit.llm.suffixes import common_prefixes, suffix_order
 from crawlkit.llm.text import stored
 from crawlkit.operators.common import broadcast_if_small

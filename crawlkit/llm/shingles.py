@@ -24,13 +24,6 @@ _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 
-def slices(texts: pa.Array, most: int = 4_000_000) -> list[pa.Array]:
-    """``texts`` in runs of about ``most`` bytes; a longer text is a run of its own."""
-    ends = np.cumsum(np.diff(utf8(texts)[1]))
-    cuts = [0, *(np.flatnonzero(np.diff(ends // most)) + 1), len(texts)]
-    return [texts.slice(a, b - a) for a, b in zip(cuts[:-1], cuts[1:]) if b > a]
-
-
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and the offsets of each text's words.
 

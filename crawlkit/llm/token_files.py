@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crawlkit.llm.encoding import Encoder, tokenizer_file
+from crawlkit.llm.encoding import encoder, slices, tokenizer_file
 from crawlkit.llm.text import stored
 from crawlkit.operators.common import broadcast_if_small
 from crawlkit.workers import ship
@@ -131,7 +131,7 @@ def write_ids(documents: DataFrame, definition: str, end_id: int = 2) -> DataFra
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, part = Encoder(definition, end_id), TaskContext.get().partitionId()
+        encode_texts, part = encoder(definition, end_id), TaskContext.get().partitionId()
         held, count, done = [], 0, 0
 
         def flush() -> pa.RecordBatch:
@@ -143,9 +143,11 @@ def write_ids(documents: DataFrame, definition: str, end_id: int = 2) -> DataFra
             return pa.RecordBatch.from_pylist([row], schema=arrow)
 
         for batch in batches:
-            for small in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
-                ids, offsets = encoder(small.column(1))
-                held.append((small.column(0).cast(pa.int64()), np.diff(offsets), ids))
+            at = 0
+            for texts in slices(batch.column(1)):
+                ids, offsets = encode_texts(texts)
+                held.append((batch.column(0).slice(at, len(texts)).cast(pa.int64()), np.diff(offsets), ids))
+                at += len(texts)
                 count += len(ids)
                 if count >= SEGMENT:
                     yield flush()
