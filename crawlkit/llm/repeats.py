@@ -76,18 +76,28 @@ def _pieces(marked: DataFrame, length: int) -> DataFrame:
     """``anchor``, ``doc_id``, ``start``, ``piece``: the bytes around each document's marked anchors."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(len(batch)):
-                data, offsets = utf8(batch.column(1).slice(i, 1))
+            at = 0
+            for texts in slices(batch.column(1)):
+                data, offsets = utf8(texts)
                 anchors, first, last = stretches(data, offsets, length)
-                wanted = np.isin(anchors, batch.column(2)[i].values.to_numpy(zero_copy_only=False))
+                owner = np.searchsorted(offsets, first, side="right") - 1
+                marks = batch.column(2).slice(at, len(texts))
+                marked_by = np.repeat(np.arange(len(texts)), marks.value_lengths().to_numpy(zero_copy_only=False))
+                wanted = np.isin(_pair(anchors, owner), _pair(marks.flatten().to_numpy(), marked_by))
                 text, first, last = data.tobytes(), first[wanted], last[wanted]
-                yield pa.RecordBatch.from_arrays([pa.array(anchors[wanted]), pa.array(np.full(len(first), batch.column(0)[i].as_py())), pa.array(first),
-                                                  pa.array([text[a:b + length] for a, b in zip(first, last)], pa.binary())],
+                yield pa.RecordBatch.from_arrays([pa.array(anchors[wanted]), batch.column(0).slice(at, len(texts)).take(pa.array(owner[wanted])),
+                                                  pa.array(first - offsets[owner[wanted]]), pa.array([text[a:b + length] for a, b in zip(first, last)], pa.binary())],
                                                  ["anchor", "doc_id", "start", "piece"])
+                at += len(texts)
 
     return marked.select("doc_id", "text", "anchors").mapInArrow(rows, "anchor long, doc_id long, start long, piece binary")
 
 
+def _pair(anchors: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """One 64-bit value for an anchor of a document within a batch."""
+    return mix(anchors.view(np.uint64) + mix(owner.astype(np.uint64) + np.uint64(1)))
+
+
 def earliest(pieces: list[bytes], owners: np.ndarray, length: int) -> list[np.ndarray]:
     """For each piece, the smallest owner of each of its ``length``-byte strings among all pieces."""
     data, sizes = np.frombuffer(b"".join(pieces), np.uint8), np.array([len(p) for p in pieces])
@@ -141,25 +151,48 @@ def _covered(found: DataFrame, length: int) -> DataFrame:
     return found.select("doc_id", "start", "firsts").mapInArrow(rows, "doc_id long, `from` long, `to` long")
 
 
+def _joined(spans: DataFrame) -> DataFrame:
+    """Each document's spans as maximal runs: ``doc_id``, ``begins``, ``ends``."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            begins, ends = [], []
+            for row in batch.column(1):
+                begin, end = (row.values.field(k).to_numpy() for k in (0, 1))
+                order = np.argsort(begin)
+                begin, end = begin[order], np.maximum.accumulate(end[order])
+                new = np.append(True, begin[1:] > end[:-1])
+                begins.append(begin[new])
+                ends.append(end[np.append(new[1:], True)])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(begins, pa.list_(pa.int64())), pa.array(ends, pa.list_(pa.int64()))], ["doc_id", "begins", "ends"])
+
+    grouped = spans.groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
+    return grouped.mapInArrow(rows, "doc_id long, begins array<long>, ends array<long>")
+
+
 def repeated_spans(documents: DataFrame, length: int = 50, crowd: int = 1000) -> DataFrame:
-    """``doc_id``, ``spans``: byte runs covered by a ``length``-byte string of an earlier document.
+    """``doc_id``, ``begins``, ``ends``: byte runs covered by ``length``-byte strings of earlier documents.
 
-    An anchor with over ``crowd`` different stretches has them cut into single strings, which
-    are dealt out by their content, so that no anchor fills a task.
+    An anchor around which all documents have the same bytes needs no comparison. One with
+    over ``crowd`` different stretches has them cut into single strings, which are dealt out
+    by their content, so that no anchor fills a task.
     """
     anchors = _anchors(documents, length)
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("anchor")
     marks = anchors.join(shared, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    pieces = stored(_pieces(documents.join(marks, "doc_id"), length))
-    crowded = pieces.groupBy("anchor").agg(F.approx_count_distinct("piece").alias("n")).filter(F.col("n") > crowd).select("anchor", F.lit(True).alias("crowded"))
-    steps = F.explode(F.when(F.col("crowded"), F.sequence(F.lit(0), F.length("piece") - length)).otherwise(F.array(F.lit(0))))
-    cut = (pieces.join(broadcast_if_small(crowded), "anchor", "left").withColumn("step", steps)
-           .withColumn("piece", F.when(F.col("crowded"), F.expr(f"substring(piece, step + 1, {length})")).otherwise(F.col("piece")))
-           .select(F.when(F.col("crowded"), F.xxhash64("piece", "anchor")).otherwise(F.col("anchor")).alias("key"), F.xxhash64("piece").alias("id"),
+    pieces = stored(_pieces(documents.join(marks, "doc_id"), length).withColumns({"id": F.xxhash64("piece"), "size": F.length("piece")}))
+    groups = stored(pieces.groupBy("anchor", "id").agg(F.min("doc_id").alias("first")).groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("first")))
+    same = (pieces.select("anchor", "doc_id", "start", "size").join(groups.filter("n = 1"), "anchor").filter(F.col("doc_id") > F.col("first"))
+            .select("doc_id", F.col("start").alias("from"), (F.col("start") + F.col("size")).alias("to")))
+
+    crowded = F.col("n") > crowd
+    steps = F.explode(F.when(crowded, F.sequence(F.lit(0), F.col("size") - length)).otherwise(F.array(F.lit(0))))
+    cut = (pieces.join(groups.filter("n > 1").select("anchor", "n"), "anchor").withColumn("step", steps)
+           .withColumn("piece", F.when(crowded, F.expr(f"substring(piece, step + 1, {length})")).otherwise(F.col("piece")))
+           .select(F.when(crowded, F.xxhash64("piece", "anchor")).otherwise(F.col("anchor")).alias("key"), F.xxhash64("piece").alias("id"),
                    "doc_id", (F.col("start") + F.col("step")).alias("start"), "piece"))
     different = cut.groupBy("key", "id").agg(F.min("doc_id").alias("first"), F.first("piece").alias("piece"))
     found = cut.drop("piece").join(_earliest(different, length), ["key", "id"]).filter(F.col("least") < F.col("doc_id"))
-    return _covered(found, length).groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("from", "to"))).alias("spans"))
+    return _joined(same.unionByName(_covered(found, length)))
 
 
 def drop_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
@@ -184,19 +217,15 @@ def drop_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc_id, text, copy, spans in zip(*(c for c in batch.columns)):
-                text, kept, at, n = (text.as_py() or "").encode(), [], 0, 0
-                runs = [(0, len(text))] if copy.as_py() and len(text) >= length else [tuple(s.values()) for s in spans.as_py() or []]
-                for begin, end in runs:
-                    n += begin > at or not n
-                    kept.append(text[at:begin])
-                    at = max(at, end)
-                kept = b"".join(kept) + text[at:]
-                out.append((doc_id.as_py(), len(text), len(text) - len(kept), n, kept))
+            for doc_id, text, copy, begins, ends in zip(*(c.to_pylist() for c in batch.columns)):
+                text = text.encode()
+                runs = [(0, len(text))] if copy and len(text) >= length else list(zip(begins or [], ends or []))
+                kept = b"".join(text[a:b] for a, b in zip([0] + [end for _, end in runs], [begin for begin, _ in runs] + [len(text)]))
+                out.append((doc_id, len(text), len(text) - len(kept), len(runs), kept))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 4 + [pa.binary()])],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = rows.join(copies, "doc_id", "left").join(spans, "doc_id", "left").select("doc_id", "text", "copy", "spans")
+    joined = rows.join(copies, "doc_id", "left").join(spans, "doc_id", "left").select("doc_id", "text", "copy", "begins", "ends")
     return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
