@@ -52,7 +52,7 @@ def phrase_places(words: Column, phrases: dict[str, str]) -> Column:
     return let(words, places)
 
 
-def matching_blocks(documents: DataFrame, notices: DataFrame, threshold: float = 0.8, separator: str = "\n") -> DataFrame:
+def matching_blocks(documents: DataFrame, notices: DataFrame, threshold: float = 0.9, separator: str = "\n") -> DataFrame:
     """``doc_id``, ``block``, ``label``, ``containment`` of all blocks holding a notice.
 
     A block is a piece of a text between separators (a pattern); it matches if it has at
@@ -83,7 +83,7 @@ def matching_blocks(documents: DataFrame, notices: DataFrame, threshold: float =
 
 
 def scan(documents: DataFrame, notices: DataFrame | None = None, phrases: dict[str, str] | None = None,
-         threshold: float = 0.8) -> DataFrame:
+         threshold: float = 0.9) -> DataFrame:
     """License labels of every document row.
 
     ``n_base`` counts the places of the phrases, ``first_word`` and ``last_word`` are the

@@ -2,9 +2,11 @@
 
 A document's sketch is the k smallest hashes of its word shingles. Documents with equal
 shingle sets form a class with one representative. An inverted list per retained value names
-the representatives that hold it; each is compared with two fixed members of its list, so
-that lists of any length give few pairs. Pairs pass if their sizes allow the similarity and
-the sketch of their union estimates it; the full shingle sets then decide exactly.
+the representatives that hold it. First each is compared with the smallest member of its
+lists, which joins most groups; then members of different groups are compared in blocks, all
+pairs of a list that fits one block, until nothing more is linked. Pairs pass if their lists
+overlap enough and the sketch of their union estimates the similarity; the full shingle sets
+then decide exactly.
 """
 
 from __future__ import annotations
@@ -22,19 +24,22 @@ from crawlkit.llm.text import stored
 from crawlkit.operators.common import broadcast_if_small
 from crawlkit.workers import ship
 
-SETS = "doc_id long, n_shingles long, shingles binary"
+SETS = "doc_id long, n_shingles long, shingles binary, lowest array<long>"
 
 
-def _sets(documents: DataFrame, size: int) -> DataFrame:
-    """``doc_id`` and the whole set of shingle hashes, ascending, as bytes."""
+def _sets(documents: DataFrame, size: int, indexed: int = 0) -> DataFrame:
+    """``doc_id``, its whole set of shingle hashes, ascending, as bytes, and the ``indexed`` smallest."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for texts in slices(batch.column(1)):
                 values, offsets = shingle_sets(texts, size)
                 found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets * 8), pa.py_buffer(values)])
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), pa.array(np.diff(offsets), pa.int64()), found.cast(pa.binary())],
-                                                 ["doc_id", "n_shingles", "shingles"])
+                some = np.minimum(np.diff(offsets), indexed)
+                ends = np.concatenate([[0], np.cumsum(some)])
+                lowest = pa.array(values[np.repeat(offsets[:-1] - ends[:-1], some) + np.arange(ends[-1])].view(np.int64))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), pa.array(np.diff(offsets), pa.int64()), found.cast(pa.binary()),
+                                                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), lowest)], ["doc_id", "n_shingles", "shingles", "lowest"])
                 at += len(texts)
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, SETS)
@@ -95,7 +100,30 @@ def components(edges: DataFrame) -> DataFrame:
         before = after
 
 
-def near_duplicate_groups(documents: DataFrame, size: int = 5, threshold: float = 0.8, k: int = 64, indexed: int = 12) -> DataFrame:
+def _first_pairs(lists: DataFrame, threshold: float) -> DataFrame:
+    """Each representative with the smallest member of each of its lists."""
+    member = F.struct("doc_id", "n_shingles", "lowest")
+    centres = lists.groupBy("value").agg(F.min(member).alias("o"), F.count(F.lit(1)).alias("size")).filter("size > 1").select("value", "o")
+    return lists.join(centres, "value").filter((F.col("doc_id") != F.col("o.doc_id")) & _may_match(threshold)).select(F.col("doc_id").alias("a"), F.col("o.doc_id").alias("b")).distinct()
+
+
+def _block_pairs(lists: DataFrame, roots: DataFrame, threshold: float, block: int, turn: int) -> DataFrame:
+    """All pairs of different groups within blocks of about ``block`` members of a list."""
+    grouped = lists.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    mixed = grouped.groupBy("value").agg(F.count(F.lit(1)).alias("size"), F.min("root").alias("x"), F.max("root").alias("y")).filter("x < y").select("value", "size")
+    dealt = grouped.join(mixed, "value").withColumn("block", F.pmod(F.xxhash64("doc_id", "value", F.lit(turn)), F.ceil(F.col("size") / block)))
+    others = dealt.select("value", "block", F.struct("doc_id", "n_shingles", "lowest", "root").alias("o"))
+    differ = (F.col("doc_id") > F.col("o.doc_id")) & (F.col("root") != F.col("o.root"))
+    return dealt.join(others, ["value", "block"]).filter(differ & _may_match(threshold)).select(F.col("doc_id").alias("a"), F.col("o.doc_id").alias("b")).distinct()
+
+
+def _may_match(threshold: float):
+    """True if a row and its other member ``o`` have sizes and shared values that allow the similarity."""
+    sizes = F.least("n_shingles", "o.n_shingles") >= F.greatest("n_shingles", "o.n_shingles") * (threshold - 1e-9)
+    return sizes & (F.size(F.array_intersect("lowest", "o.lowest")) >= F.least(F.lit(3), F.size("lowest") / 2, F.size("o.lowest") / 2))
+
+
+def near_duplicate_groups(documents: DataFrame, size: int = 5, threshold: float = 0.8, k: int = 64, indexed: int = 12, block: int = 32) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` of every document row.
 
     Documents whose sets of ``size``-word shingles have a Jaccard similarity of ``threshold``
@@ -105,31 +133,35 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, threshold: float
     a row without ``doc_id`` is kept.
 
     The ``indexed`` smallest values of each sketch have inverted lists: two documents at the
-    threshold share none of them with a chance of ``(1 - threshold) ** indexed``.
+    threshold share none of them with a chance of ``(1 - threshold) ** indexed``. Lists of
+    more than ``block`` members are compared in random blocks, dealt anew for each list and
+    turn, as long as a turn finds links.
     """
     ship()
-    sets = _sets(documents, size)
+    sets = _sets(documents, size, indexed)
     whole = F.struct(F.xxhash64("shingles").alias("x"), F.xxhash64(F.lit("set"), "shingles").alias("y"), F.col("n_shingles").alias("n"))
-    sketches = stored(sets.select("doc_id", "n_shingles", whole.alias("same"), F.expr(f"substring(shingles, 1, {8 * k})").alias("sketch")))
+    sketches = stored(sets.select("doc_id", "n_shingles", whole.alias("same"), F.expr(f"substring(shingles, 1, {8 * k})").alias("sketch"), "lowest"))
     full = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = stored(full.groupBy("same").agg(F.min("doc_id").alias("first")))
     heads = full.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    lists = stored(heads.select("doc_id", "n_shingles", "lowest", F.explode("lowest").alias("value")))
 
-    lists = stored(heads.select("doc_id", "n_shingles", F.explode(F.expr(
-        f"transform(sequence(1, int(least({indexed}, n_shingles))), i -> substring(sketch, 8 * i - 7, 8))")).alias("value")))
-    member = F.struct(F.col("doc_id").alias("b"), F.col("n_shingles").alias("m"))
-    centres = (lists.groupBy("value").agg(F.min(member).alias("low"), F.min_by(member, F.xxhash64("doc_id")).alias("any"), F.count(F.lit(1)).alias("size"))
-               .filter("size > 1").select("value", F.explode(F.array_distinct(F.array("low", "any"))).alias("c")).select("value", "c.*"))
-    sizes = F.least("n_shingles", "m") >= F.greatest("n_shingles", "m") * (threshold - 1e-9)
-    pairs = (lists.join(centres, "value").filter((F.col("doc_id") != F.col("b")) & sizes)
-             .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct())
-    likely = stored(_similar(_with_values(pairs, heads, "sketch"), threshold, exact=False, k=k))
-    involved = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    wholes = stored(_sets(documents.join(broadcast_if_small(involved), "doc_id", "left_semi"), size).dropDuplicates(["doc_id"]))
-    links = _similar(_with_values(likely, wholes, "shingles"), threshold, exact=True, k=k)
-
-    roots = components(links).withColumnRenamed("node", "first")
-    groups = classes.join(roots, "first", "left").select("same", F.coalesce("root", "first").alias("component"))
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        likely = stored(_similar(_with_values(pairs, heads, "sketch"), threshold, exact=False, k=k))
+        involved = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        wholes = stored(_sets(documents.join(broadcast_if_small(involved), "doc_id", "left_semi"), size).dropDuplicates(["doc_id"]))
+        return stored(_similar(_with_values(likely, wholes, "shingles"), threshold, exact=True, k=k))
+
+    links, turn = confirmed(_first_pairs(lists, threshold)), 0
+    while True:
+        roots = components(links)
+        pairs = stored(_block_pairs(lists, roots, threshold, block, turn))
+        more = None if pairs.isEmpty() else confirmed(pairs)
+        if more is None or more.isEmpty():
+            break
+        links, turn = links.unionByName(more), turn + 1
+
+    groups = classes.join(roots.withColumnRenamed("node", "first"), "first", "left").select("same", F.coalesce("root", "first").alias("component"))
     component = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("component")), F.col("doc_id"))
     return (sketches.join(groups, "same", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")))
