@@ -30,14 +30,12 @@ def per_page_of(params: Column, default: int = settings.PER_PAGE) -> Column:
 def body_is_array(text: Column) -> Column:
     """True when the text is one well-formed JSON array.
 
-    ``json_array_length`` walks the whole array and rejects broken syntax; the
-    closing-bracket test rejects text trailing after the array.
+    The text must parse strictly as the value of an object's key, and must be exactly one
+    element when put into an array: that rejects closing brackets and values after its end.
     """
-    return (
-        text.isNotNull()
-        & F.json_array_length(text).isNotNull()
-        & text.rlike(r"\]\s*$")
-    )
+    strict = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit("}"))).isNotNull()
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(text.rlike(r"^\s*\[") & alone & strict, F.lit(False))
 
 
 def response_ok(status: Column, text: Column) -> Column:
@@ -84,13 +82,17 @@ def strip_authorization(headers: Column) -> Column:
     return F.when(has_authorization(headers), F.to_json(kept)).otherwise(headers)
 
 
+def _percent_encoded(text: Column) -> Column:
+    return F.replace(F.url_encode(text), F.lit("+"), F.lit("%20"))
+
+
 def query_string(params: Column) -> Column:
     """``?k=v&...`` of a params object in stored key order, percent-encoded; '' when empty."""
     m = F.from_json(params, _TEXT_MAP)
     pairs = F.transform(
         F.map_entries(m),
-        lambda e: F.concat(F.url_encode(e["key"]), F.lit("="),
-                           F.url_encode(F.coalesce(e["value"], F.lit("")))),
+        lambda e: F.concat(_percent_encoded(e["key"]), F.lit("="),
+                           _percent_encoded(F.coalesce(e["value"], F.lit("")))),
     )
     return F.when(F.coalesce(F.size(m), F.lit(0)) > 0,
                   F.concat(F.lit("?"), F.array_join(pairs, "&"))).otherwise(F.lit(""))

@@ -87,16 +87,18 @@ def _attempt(transport, row, pacer, clock, before, after, on_error):
     """One paced call with hooks; every outcome becomes a response row."""
     import pandas as pd
     begin = pacer.start(row["token_id"], row.get("_slot_us"))
-    status, resp_headers, text, error, note = 0, None, None, None, None
+    status, resp_headers, text, error, note, answered = 0, None, None, None, None, False
     try:
         if before is not None:
             row = before(dict(row)) or row
         answer = transport.call(row)
         status, resp_headers, text = answer.status, answer.headers, answer.text
+        answered = True
         if after is not None:
             note = after(row, answer)
     except Exception as exc:
-        status, resp_headers, text = 0, None, None
+        if not answered:
+            status, resp_headers, text = 0, None, None
         error = f"{type(exc).__name__}: {exc}"
         if on_error is not None:
             try:

@@ -289,12 +289,8 @@ def token_mentions(df: DataFrame, table_name: str, token_values, chunk: int = 10
     return out
 
 
-def find_leaked_credentials(tables: dict[str, DataFrame], tokens: DataFrame,
-                            max_values: int = settings.BROADCAST_MAX_ROWS) -> DataFrame:
+def find_leaked_credentials(tables: dict[str, DataFrame], tokens: DataFrame) -> DataFrame:
     """Per table and token id: rows whose text holds the token's value (repeats counted)."""
-    count = tokens.select("value").distinct().count()
-    if count > max_values:
-        raise ValueError(f"{count} token values exceed the scan limit of {max_values}")
     values = [r[0] for r in tokens.select("value").distinct().collect() if r[0]]
     mentions = None
     for name, df in tables.items():

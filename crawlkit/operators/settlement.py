@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crawlkit import settings
 from crawlkit.functions import add_ms, cut, page_of, per_page_of, strip_authorization, timestamp_of
+from crawlkit.operators.common import number_rows
 from crawlkit.operators.responses import items_col, ok_col, throttled_col
 
 
@@ -172,16 +173,11 @@ def params_text(per_page, page):
                     F.lit(', "page": '), page.cast("string"), F.lit("}"))
 
 
-def next_page_queue_rows(new_pages: DataFrame, first_id, low_id: int = 0) -> DataFrame:
-    """Next-page requests as full queue rows with fresh ids.
-
-    Parent ids are unique queue ids of at least ``low_id``, so
-    ``first_id + parent_id - low_id`` gives unique ids above every existing one without
-    ranking the rows in one task.
-    """
-    low = low_id
-    return new_pages.select(
-        (F.lit(first_id).cast("long") + F.col("parent_id") - F.lit(low)).alias("id"),
+def next_page_queue_rows(new_pages: DataFrame, first_id) -> DataFrame:
+    """Next-page requests as full queue rows, numbered from ``first_id`` in parent order."""
+    numbered = number_rows(new_pages, "parent_id", rank_col="_new")
+    return numbered.select(
+        (F.lit(first_id).cast("long") + F.col("_new") - F.lit(1)).alias("id"),
         "token_id", "url", "base_object_url", "object_type",
         F.col("retry_count").cast("int"), "created_at", "updated_at",
         F.lit(None).cast("timestamp").alias("closed_at"), "execute_at", "state",
@@ -203,10 +199,10 @@ def settle_responses(issues: DataFrame, queue: DataFrame, responses: DataFrame,
     remaining = remove_settled(queue, batch)
     requeued = requeue_failed(remaining, batch, as_of)
     new_pages = append_next_pages(requeued, batch, as_of)
-    low, top = queue.agg(F.min("id"), F.max("id")).first()
+    top = queue.agg(F.max("id")).first()[0]
     if first_new_id is None:
         first_new_id = 1 if top is None else int(top) + 1
-    grown = requeued.unionByName(next_page_queue_rows(new_pages, first_new_id, low or 0))
+    grown = requeued.unionByName(next_page_queue_rows(new_pages, first_new_id))
     return {
         "issues": mark_done(issues, batch),
         "queue": shift_throttled(grown, batch),

@@ -135,12 +135,13 @@ def fetch_all_pages(spark: SparkSession, folder: str, as_of=settings.AS_OF,
 def crawl_until_done(spark: SparkSession, folder: str, as_of=settings.AS_OF,
                      threshold: int = settings.QUEUE_THRESHOLD,
                      per_token: int = settings.PER_TOKEN, round_secs: int = 600,
-                     max_rounds: int = 10_000, store: TableStore | None = None) -> DataFrame:
+                     store: TableStore | None = None) -> DataFrame:
     """Plan, fetch and settle in rounds until no issue is left to do or queued.
 
     Each round plans new requests, fetches every queued row once against the recorded
     API, settles the answers, and stores the issue, queue and history tables of the
-    round. A run that finds stored rounds resumes after the last one. Returns one row
+    round. A run that finds stored rounds resumes after the last one, with the issues that the
+    backlog has gained since. Returns one row
     per TO_DO issue: ``complete`` or ``dead``, its successful pages and items.
     """
     store = store or TableStore.default(spark, "crawl", _label(folder))
@@ -156,9 +157,10 @@ def crawl_until_done(spark: SparkSession, folder: str, as_of=settings.AS_OF,
         queue = plan_ops.empty_queue(spark)
     else:
         k = int(last)
-        issues = store.read_version("round_issues", last)
+        stored = store.read_version("round_issues", last)
+        issues = stored.unionByName(backlog.select(*stored.columns).join(stored.select("url"), "url", "left_anti").select(*stored.columns))
         queue = store.read_version("round_queue", last)
-    while k < max_rounds:
+    while True:
         todo = issues.filter(F.col("comment_state") == F.lit(settings.ISSUE_TODO)).limit(1).count()
         if todo == 0 and queue.limit(1).count() == 0:
             break

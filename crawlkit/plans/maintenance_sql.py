@@ -3,8 +3,7 @@
 from crawlkit.plans.reports_sql import COMMENTS_CTE
 from crawlkit.plans.sql_views import AS_OF_SQL
 
-# URL encoding with spaces as '+', as Spark's url_encode writes them.
-_ENC = "replace(url_encode({x}), '%20', '+')"
+_ENC = "url_encode({x})"
 
 CLAIM_DUE_REQUESTS_SQL = f"""
 WITH q AS (

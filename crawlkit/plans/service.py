@@ -25,7 +25,7 @@ from crawlkit.plans.maintenance import append_request_log
 from crawlkit.schemas import QUEUE
 from crawlkit.sources import TableStore, read_table
 from crawlkit.sources.transport import RecordedApi, VirtualClock
-from crawlkit.streaming.responses import _run, response_stream
+from crawlkit.streaming.responses import _run, new_attempts, response_stream
 
 
 def _store(spark, job, folder):
@@ -43,8 +43,7 @@ def ingest_stream(spark: SparkSession, folder: str, available_now: bool = True)
     store = _store(spark, "ingest", folder)
     tokens = read_table(spark, "api_tokens", folder)
     api = RecordedApi(read_table(spark, "fetch_responses", folder))
-    requests = (spark.readStream.schema(QUEUE).option("pathGlobFilter", "object_queue*.parquet")
-                .parquet(folder))
+    requests = spark.readStream.schema(QUEUE).parquet(f"{folder.rstrip('/')}/object_queue*.parquet")
 
     def process(batch: DataFrame, epoch: int):
         built = qops.build_requests(qops.attach_credentials(batch, tokens))
@@ -65,7 +64,8 @@ def settle_stream(spark: SparkSession, folder: str, available_now: bool = True)
     """Settle each micro-batch of arriving responses into new issue, queue and history tables.
 
     Batch ``n`` reads the tables of batch ``n - 1`` (the stored tables for the first) and
-    writes versions labelled ``n``, so a replayed batch rewrites the same versions.
+    writes versions labelled ``n``, so a replayed batch rewrites the same versions. An
+    attempt that arrives again in a later file changes nothing.
     Returns the queue after the last batch (the stored queue when no file has arrived).
     """
     store = _store(spark, "settle", folder)
@@ -75,6 +75,7 @@ def settle_stream(spark: SparkSession, folder: str, available_now: bool = True)
     def process(batch: DataFrame, epoch: int):
         issues = issues0 if epoch == 0 else store.read_version("issue_backlog", epoch - 1)
         queue = queue0 if epoch == 0 else store.read_version("object_queue", epoch - 1)
+        batch = new_attempts(batch, store, epoch)
         last = batch.agg(F.max("begin_timestamp")).first()[0]
         as_of = settings.AS_OF if last is None else last
         out = settle_ops.settle_responses(issues, queue, batch, as_of)
@@ -82,6 +83,7 @@ def settle_stream(spark: SparkSession, folder: str, available_now: bool = True)
         store.write_version(out["queue"], "object_queue", epoch)
         store.write_version(out["issues"], "issue_backlog", epoch)
         out["batch"].unpersist()
+        batch.unpersist()
 
     _run(response_stream(spark, folder).writeStream.foreachBatch(process),
          f"{store.root}/_checkpoint", available_now)

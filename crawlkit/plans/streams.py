@@ -38,7 +38,7 @@ def quota_exhaustion_stream(spark: SparkSession, folder: str) -> DataFrame:
     store = _store(spark, "quota_alerts", folder)
     sink = f"{store.root}/alerts"
     sr.quota_exhaustion_stream(sr.response_stream(spark, folder), sink, f"{store.root}/_checkpoint")
-    return spark.read.parquet(sink)
+    return spark.read.parquet(sink).drop("batch")
 
 
 def token_minute_counts_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Parquet tables take no ``UPDATE``: every job writes the new state of a table as a new
 version folder and never overwrites the version it reads. Versions are labelled by the
-caller (for example by the snapshot time), so rerunning a job with the same label
-replaces its own output instead of adding to it. Append-only tables (request log,
+caller (for example by the snapshot time). Every write of a label is a new copy below it and
+readers take the newest complete copy, so a job may read the very version it writes anew;
+older copies stay until their owner removes them. Append-only tables (request log,
 history, comments) are folders of batches, one sub-folder per batch id, with the same
 replace-on-rerun rule. A small manifest records the order in which versions were written.
 
@@ -77,14 +78,23 @@ class TableStore:
         ``record=False`` leaves the manifest alone, for callers that address versions
         by label themselves (such as per-batch stream state).
         """
-        path = self.version_path(name, version)
-        df.write.mode("overwrite").parquet(path)
+        path = f"{self.version_path(name, version)}/{time.time_ns():020d}"
+        df.write.parquet(path)
         if record:
             self._record(name, str(version))
         return self.spark.read.parquet(path)
 
     def read_version(self, name: str, version) -> DataFrame:
-        return self.spark.read.parquet(self.version_path(name, version))
+        return self.spark.read.parquet(self._newest_copy(self.version_path(name, version)))
+
+    def _newest_copy(self, path: str) -> str:
+        """The copy below ``path`` that was completed last."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        done = files.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS"))
+        if not done:
+            raise FileNotFoundError(f"no complete copy of {path}")
+        return max(status.getPath().getParent().toString() for status in done)
 
     def latest_version(self, name: str) -> str | None:
         """Label of the version of ``name`` written last, or None."""
@@ -102,6 +112,11 @@ class TableStore:
         """Store one batch of an append-only table; a rerun replaces the batch."""
         df.write.mode("overwrite").parquet(self.batch_path(name, batch_id))
 
+    def has_batches(self, name: str) -> bool:
+        """True when the append-only table ``name`` has a batch."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/batch=*")
+        return bool(pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern))
+
     def read_batches(self, name: str, schema=None) -> DataFrame:
         """All batches of an append-only table, with the batch id as column ``batch``."""
         reader = self.spark.read

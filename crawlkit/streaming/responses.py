@@ -1,20 +1,17 @@
 """Structured Streaming over arriving response files.
 
-Responses arrive as Parquet files in a folder. Exact repeats are dropped with a
-watermark on ``begin_timestamp`` and ``dropDuplicates`` on the attempt key (id, begin
-time and a fingerprint of the whole row), so the dedup state is evicted once the
-watermark passes and rows up to ``lateness`` late are still handled like any other.
-
-Append-only results use the Parquet file sink, which with its checkpoint writes each
-row exactly once across restarts. Results that are updated over time (counts per
-window, latest comment versions, retry labels) are written by ``foreachBatch`` into a
-changelog with one folder per batch id: a replayed batch overwrites its own folder,
-and readers merge the changelog (``read_*`` functions below).
+Responses arrive as Parquet files or tables in a folder. Every batch is compared with the
+stored keys of the attempts seen before, within its own time range, so exact repeats count
+once and a row counts however late it comes.
+
+Results are written by ``foreachBatch``, one folder per batch id: a replayed batch overwrites
+its own folder. Readers merge results that are updated over time (counts per window, latest
+comment versions, retry labels) with the ``read_*`` functions below.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,24 +24,43 @@ from crawlkit.operators.responses import ok_col, throttled_col
 from crawlkit.schemas import RESPONSES
 from crawlkit.sources.store import TableStore
 
-LATENESS = "72 hours"
+SEEN = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("begin_timestamp", T.TimestampType()),
+    T.StructField("_h64", T.LongType()),
+    T.StructField("_h32", T.IntegerType()),
+])
 
 
 def response_stream(spark: SparkSession, folder: str, pattern: str = "fetch_responses*.parquet",
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of response rows from the Parquet files in ``folder`` matching ``pattern``."""
-    reader = spark.readStream.schema(RESPONSES).option("pathGlobFilter", pattern)
+    """A stream of response rows from the Parquet files or tables in ``folder`` matching ``pattern``.
+
+    A table stored as a folder of part files is read like a single file.
+    """
+    reader = spark.readStream.schema(RESPONSES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
-def distinct_stream(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """The stream without exact repeats; rows more than ``lateness`` late are dropped."""
-    fp = response_fingerprint(stream)
-    return (stream.withColumn("_h64", fp["h64"]).withColumn("_h32", fp["h32"])
-            .withWatermark("begin_timestamp", lateness)
-            .dropDuplicates(["id", "begin_timestamp", "_h64", "_h32"]))
+def new_attempts(batch: DataFrame, store: TableStore, epoch: int) -> DataFrame:
+    """The distinct rows of a batch that no earlier batch held, however late they are.
+
+    The keys of every batch are stored; only those within the batch's time range are read.
+    The result is persisted and the caller releases it.
+    """
+    fp = response_fingerprint(batch)
+    keys = [f.name for f in SEEN.fields]
+    rows = batch.withColumn("_h64", fp["h64"]).withColumn("_h32", fp["h32"]).dropDuplicates(keys)
+    low, high = batch.agg(F.min("begin_timestamp"), F.max("begin_timestamp")).first()
+    if low is not None and store.has_batches("seen"):
+        held = store.read_batches("seen", SEEN).filter(
+            (F.col("batch") != str(epoch)) & F.col("begin_timestamp").between(F.lit(low), F.lit(high)))
+        rows = rows.join(held.select(*keys), keys, "left_anti")
+    rows = rows.persist()
+    store.write_batch(rows.select(*keys).sortWithinPartitions("begin_timestamp"), "seen", epoch)
+    return rows.drop("_h64", "_h32")
 
 
 def _run(writer, checkpoint: str, available_now: bool = True):
@@ -57,24 +73,32 @@ def _run(writer, checkpoint: str, available_now: bool = True):
     return query
 
 
+def _append_new(stream: DataFrame, sink: str, checkpoint: str, rows_of, available_now: bool):
+    """Writes ``rows_of(new attempts)`` of each batch to its own folder below ``sink``."""
+    store = TableStore(stream.sparkSession, f"{checkpoint}_seen")
+
+    def write(batch: DataFrame, epoch: int):
+        fresh = new_attempts(batch, store, epoch)
+        rows_of(fresh).write.mode("overwrite").parquet(f"{sink}/batch={epoch}")
+        fresh.unpersist()
+
+    return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
+
+
 def stream_request_log(stream: DataFrame, sink: str, checkpoint: str,
                        available_now: bool = True):
     """Append request-log rows for distinct attempts to the Parquet folder ``sink``."""
-    rows = request_log_rows(distinct_stream(stream).drop("_h64", "_h32"),
-                            dedupe=False).drop("log_id")
-    return _run(rows.writeStream.format("parquet").option("path", sink).outputMode("append"),
-                checkpoint, available_now)
+    return _append_new(stream, sink, checkpoint, lambda rows: request_log_rows(rows, dedupe=False).drop("log_id"), available_now)
 
 
 def quota_exhaustion_stream(stream: DataFrame, sink: str, checkpoint: str,
                             available_now: bool = True):
     """Append an alert per distinct attempt reporting no remaining quota."""
-    alerts = (distinct_stream(stream)
-              .withColumn("remaining", remaining_quota(F.col("resp_headers")))
-              .filter(F.col("remaining") <= 0)
-              .select("token_id", "id", "begin_timestamp", "resp_status", "remaining"))
-    return _run(alerts.writeStream.format("parquet").option("path", sink).outputMode("append"),
-                checkpoint, available_now)
+    def alerts(rows: DataFrame) -> DataFrame:
+        return (rows.withColumn("remaining", remaining_quota(F.col("resp_headers"))).filter(F.col("remaining") <= 0)
+                .select("token_id", "id", "begin_timestamp", "resp_status", "remaining"))
+
+    return _append_new(stream, sink, checkpoint, alerts, available_now)
 
 
 def token_minute_counts_stream(stream: DataFrame, store: TableStore, checkpoint: str,
@@ -84,19 +108,20 @@ def token_minute_counts_stream(stream: DataFrame, store: TableStore, checkpoint:
     Each batch's partial counts go to the changelog ``minute_counts``;
     ``read_minute_counts`` sums them.
     """
-    facts = distinct_stream(stream).select(
-        "token_id", utc_trunc(F.col("begin_timestamp"), "minute").alias("window_start"),
-        ok_col().alias("ok"), throttled_col().alias("throttled"))
-
     def write(batch: DataFrame, epoch: int):
-        counts = batch.groupBy("token_id", "window_start").agg(
+        fresh = new_attempts(batch, store, epoch)
+        facts = fresh.select(
+            "token_id", utc_trunc(F.col("begin_timestamp"), "minute").alias("window_start"),
+            ok_col().alias("ok"), throttled_col().alias("throttled"))
+        counts = facts.groupBy("token_id", "window_start").agg(
             F.count(F.lit(1)).alias("attempts"),
             F.count(F.when(F.col("throttled"), 1)).alias("throttled"),
             F.count(F.when(~F.col("ok"), 1)).alias("failures"),
             F.count(F.when(F.col("ok"), 1)).alias("ok_count"))
         store.write_batch(counts, "minute_counts", epoch)
+        fresh.unpersist()
 
-    return _run(facts.writeStream.foreachBatch(write), checkpoint, available_now)
+    return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_minute_counts(store: TableStore) -> DataFrame:
@@ -126,112 +151,59 @@ def read_comment_table(store: TableStore) -> DataFrame:
     return com.latest_versions(changes)
 
 
-PENDING = T.StructType([
+ATTEMPT = ["id", "begin_timestamp", "end_timestamp", "h64", "resp_status", "ok"]
+LABELS = T.StructType([
     T.StructField("id", T.LongType()),
-    T.StructField("begin_us", T.LongType()),
-    T.StructField("end_us", T.LongType()),
+    T.StructField("begin_timestamp", T.TimestampType()),
+    T.StructField("end_timestamp", T.TimestampType()),
     T.StructField("h64", T.LongType()),
     T.StructField("resp_status", T.IntegerType()),
-    T.StructField("ok", T.BooleanType()),
+    T.StructField("outcome", T.StringType()),
+    T.StructField("failures", T.IntegerType()),
+    T.StructField("_epoch", T.LongType()),
 ])
-# Stream state rows: "pending" attempts, "carried" counts and the "clock" (latest start).
-STATE = T.StructType([T.StructField("kind", T.StringType())] + list(PENDING.fields) + [
-    T.StructField("base", T.IntegerType()), T.StructField("max_us", T.LongType())])
 
 
-def label_attempts(work: DataFrame, carried: DataFrame, max_retries: int) -> DataFrame:
-    """Labels for each id's attempts in time order, starting from its carried count.
+def label_attempts(attempts: DataFrame, max_retries: int) -> DataFrame:
+    """Adds ``outcome`` and ``failures`` to each id's attempts, in time order.
 
     A success resets the count; every ``max_retries``-th failure since the last reset is
-    dead and resets it too. Adds ``outcome``, ``failures`` and ``after`` (the count after
-    the attempt).
+    dead and resets it too.
     """
-    from pyspark.sql import Window
-    order = [F.col("begin_us"), F.col("end_us").asc_nulls_last(), F.col("h64")]
+    order = [F.col("begin_timestamp"), F.col("end_timestamp").asc_nulls_last(), F.col("h64")]
     running = Window.partitionBy("id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    seg = F.sum(F.col("ok").cast("int")).over(running)
-    tagged = work.join(carried, "id", "left").withColumn("_seg", seg)
-    in_seg = Window.partitionBy("id", "_seg").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    n = F.sum((~F.col("ok")).cast("int")).over(in_seg)
-    count = n + F.when(F.col("_seg") == 0, F.coalesce(F.col("base"), F.lit(0))).otherwise(F.lit(0))
-    tagged = tagged.withColumn("_c", count)
-    dead = ~F.col("ok") & (F.col("_c") % max_retries == 0)
-    return tagged.select(
-        *[f.name for f in PENDING.fields],
+    since = Window.partitionBy("id", "_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    counted = (attempts.withColumn("_run", F.sum(F.col("ok").cast("int")).over(running))
+               .withColumn("_n", F.sum((~F.col("ok")).cast("int")).over(since)))
+    dead = ~F.col("ok") & (F.col("_n") % max_retries == 0)
+    return counted.select(
+        *ATTEMPT,
         F.when(F.col("ok"), F.lit("ok")).when(dead, F.lit("dead")).otherwise(F.lit("retry")).alias("outcome"),
         F.when(F.col("ok"), F.lit(0)).when(dead, F.lit(max_retries))
-        .otherwise(F.col("_c") % max_retries).cast("int").alias("failures"),
-        F.when(F.col("ok") | dead, F.lit(0)).otherwise(F.col("_c") % max_retries).cast("int").alias("after"))
+        .otherwise(F.col("_n") % max_retries).cast("int").alias("failures"))
 
 
 def retry_state_stream(stream: DataFrame, store: TableStore, checkpoint: str,
-                       max_retries: int = settings.MAX_RETRIES, lateness_hours: int = 72,
-                       available_now: bool = True):
+                       max_retries: int = settings.MAX_RETRIES, available_now: bool = True):
     """Label each attempt ok, retry or dead, keeping a failure count per request id.
 
-    The state is two small tables, versioned per micro-batch: the attempts of each id
-    that the watermark (latest start seen minus ``lateness_hours``) has not passed, and
-    the count carried from its final attempts. Each batch adds its new attempts to the
-    state, relabels every id in time order with window functions, so a late attempt
-    corrects the labels after it, and emits the labels of the ids it touched. Attempts
-    behind the watermark fold into the carried count; an id whose count is back to zero
-    with nothing pending leaves the state. Batch ``n`` reads the state of batch
-    ``n - 1``, so a replayed batch rewrites the same versions and labels. Labels go to
-    the changelog ``retry_labels``; ``read_retry_labels`` keeps the last one per attempt.
+    The labels written so far are the state. A batch reads the earlier attempts of its own
+    ids only, adds its new ones and labels them anew in time order, so an attempt that comes
+    late by any time corrects the labels after it, and one that comes twice counts once.
+    Labels go to the changelog ``retry_labels``; ``read_retry_labels`` keeps the last one per
+    attempt. A replayed batch rewrites its own labels.
     """
-    spark = stream.sparkSession
-    lateness_us = lateness_hours * 3_600_000_000
-    fp = response_fingerprint(stream)
-    attempts = stream.select(
-        "id", F.unix_micros("begin_timestamp").alias("begin_us"),
-        F.unix_micros("end_timestamp").alias("end_us"), fp["h64"].alias("h64"),
-        fp["h32"].alias("_h32"), "resp_status", ok_col().alias("ok"))
-
-    def previous(epoch):
-        """The state written by the batch before ``epoch``: one table, three kinds of row."""
-        if epoch == 0:
-            return spark.createDataFrame([], STATE)
-        return store.read_version("retry_state", epoch - 1)
+    attempts = stream.select("id", "begin_timestamp", "end_timestamp", response_fingerprint(stream)["h64"].alias("h64"),
+                             "resp_status", ok_col().alias("ok"))
 
     def process(batch: DataFrame, epoch: int):
-        prev = previous(epoch).persist()
-        pending = prev.filter(F.col("kind") == "pending").select(*[f.name for f in PENDING.fields])
-        carried = prev.filter(F.col("kind") == "carried").select("id", "base")
-        old_max = prev.filter(F.col("kind") == "clock").agg(F.max("max_us")).first()[0]
-        old_mark = None if old_max is None else old_max - lateness_us
-        fresh = batch.dropDuplicates(["id", "begin_us", "end_us", "h64", "_h32"]).drop("_h32")
-        if old_mark is not None:
-            fresh = fresh.filter(F.col("begin_us") >= old_mark)
-        fresh = fresh.join(pending.select("id", "begin_us", "end_us", "h64"),
-                           ["id", "begin_us", "end_us", "h64"], "left_anti").persist()
-        batch_max = fresh.agg(F.max("begin_us")).first()[0]
-        new_max = max(x for x in (old_max, batch_max, 0) if x is not None)
-        mark = new_max - lateness_us
-        labelled = label_attempts(pending.unionByName(fresh), carried, max_retries).persist()
-        touched = fresh.select("id").distinct()
-        (store.write_batch(labelled.join(touched, "id", "left_semi").select(
-            "id", F.timestamp_micros("begin_us").alias("begin_timestamp"),
-            F.timestamp_micros("end_us").alias("end_timestamp"), "h64", "resp_status",
-            "outcome", "failures", F.lit(epoch).cast("long").alias("_epoch")),
-            "retry_labels", epoch))
-        final = labelled.filter(F.col("begin_us") < mark)
-        last_final = final.groupBy("id").agg(F.max(F.struct(
-            "begin_us", F.col("end_us").isNotNull().alias("_e"), "end_us", "h64", "after")).alias("_l"))
-        keep = labelled.filter(F.col("begin_us") >= mark).select(*[f.name for f in PENDING.fields])
-        new_carried = (carried.join(last_final, "id", "full_outer")
-                       .select("id", F.coalesce(F.col("_l.after"), F.col("base")).cast("int").alias("base")))
-        still = keep.select("id").distinct()
-        new_carried = new_carried.filter((F.col("base") != 0)).unionByName(
-            new_carried.filter(F.col("base") == 0).join(still, "id", "left_semi"))
-        rows = (keep.withColumn("kind", F.lit("pending"))
-                .unionByName(new_carried.withColumn("kind", F.lit("carried")), allowMissingColumns=True)
-                .unionByName(spark.range(1).select(F.lit("clock").alias("kind"),
-                                                   F.lit(new_max).cast("long").alias("max_us")),
-                             allowMissingColumns=True))
-        store.write_version(rows.select(*[f.name for f in STATE.fields]), "retry_state", epoch,
-                            record=False)
-        for df in (labelled, fresh, prev):
-            df.unpersist()
+        work = batch
+        if store.has_batches("retry_labels"):
+            earlier = (store.read_batches("retry_labels", LABELS).filter(F.col("batch") != str(epoch))
+                       .join(batch.select("id").distinct(), "id", "left_semi").withColumn("ok", F.col("outcome") == "ok"))
+            work = batch.unionByName(earlier.select(*ATTEMPT))
+        labelled = label_attempts(work.dropDuplicates(["id", "begin_timestamp", "end_timestamp", "h64"]), max_retries)
+        store.write_batch(labelled.drop("ok").withColumn("_epoch", F.lit(epoch).cast("long")), "retry_labels", epoch)
 
     return _run(attempts.writeStream.foreachBatch(process), checkpoint, available_now)
 

@@ -153,7 +153,7 @@ def test_request_url_and_headers(spark):
     built = {r.id: r for r in qops.build_requests(qops.attach_credentials(queue, tokens)).collect()}
     assert built[1].request_url == "u/1/comments"
     assert built[2].request_url == "u/2/comments?per_page=100&page=1"
-    assert built[3].request_url == "u/3/comments?q=a+b%26c"
+    assert built[3].request_url == "u/3/comments?q=a%20b%26c"
     assert dict(built[3].request_headers) == {"Accept": "x", "Authorization": "token tok"}
 
 

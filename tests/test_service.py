@@ -1,6 +1,7 @@
 """The service streams agree with their batch forms."""
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -12,10 +13,10 @@ from crawlkit.sources import read_table
 
 
 def _folder_with(names):
-    """A folder holding hard links to the sf0.01 tables ``names``."""
+    """A folder holding copies of the sf0.01 tables ``names``."""
     folder = tempfile.mkdtemp(prefix="crawlkit-service-")
     for name in names:
-        os.link(os.path.join(data_dir("sf0.01"), f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+        shutil.copy(os.path.join(data_dir("sf0.01"), f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     return folder
 
 
