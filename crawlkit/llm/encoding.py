@@ -57,6 +57,12 @@ class Encoder:
         specials = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
         self.divider, self.divider_id = max(specials.items(), key=lambda t: t[1])
         self.special = re.compile("|".join(map(re.escape, specials)))
+        # How much of a piece a token covers: its bytes, or with end-of-word tokens, words that it ends.
+        self.suffix = self.tokenizer.model.end_of_word_suffix
+        vocabulary = self.tokenizer.get_vocab()
+        self.covers = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():
+            self.covers[i] = token.endswith(self.suffix) if self.suffix else len(token)
         self.end_id, self.keep = end_id, keep
         self._clear()
 
@@ -64,21 +70,41 @@ class Encoder:
         self.known: dict[str, int] = {}
         self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
+    def _plain(self, piece: str) -> int:
+        """What the tokens of a space, a word and its punctuation cover in all; 0 for other pieces."""
+        word = piece[1:].rstrip(".,;:!?")
+        if piece[0] != " " or not word.lower().isalpha():
+            return 0
+        return 1 + (len(word) + 1 < len(piece)) if self.suffix else len(piece.encode())
+
     def _learn(self, new: list[str], group: int = 500) -> None:
-        """Encodes unknown pieces, many in one call: a special token between them keeps them apart."""
-        marked = self.divider.join(new)
-        if marked.count("<") == len(new) - 1 or len(self.special.findall(marked)) == len(new) - 1:
-            texts = [self.divider.join(new[i:i + group]) + self.divider for i in range(0, len(new), group)]
-            self.tokenizer.encode_special_tokens = False
-            ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
-            ends = np.flatnonzero(ids == self.divider_id)
-            sizes = np.diff(ends, prepend=-1) - 1
-            ids = ids[ids != self.divider_id]
-        else:  # some piece spells a special token, which is ordinary text here
+        """Encodes unknown pieces, many in one call; plain words are told apart by what their tokens cover."""
+        covered = np.fromiter(map(self._plain, new), np.int64, len(new))
+        plain = [w for w, c in zip(new, covered) if c]
+        if plain:
+            self.tokenizer.encode_special_tokens = True
+            ids = self._encoded(["".join(plain[i:i + group]) for i in range(0, len(plain), group)])
+            ends = np.searchsorted(np.cumsum(self.covers[ids]), np.cumsum(covered[covered > 0])) + 1
+            self._keep(plain, ids, np.diff(ends, prepend=0))
+        if rest := [w for w, c in zip(new, covered) if not c]:
+            self._learn_apart(rest)
+
+    def _learn_apart(self, new: list[str], group: int = 20) -> None:
+        """Encodes pieces of any kind: a special token between them keeps them apart."""
+        if self.special.search("\n".join(new)):  # some piece spells a special token, which is ordinary text here
             self.tokenizer.encode_special_tokens = True
             found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            sizes = np.array([len(f) for f in found])
-            ids = np.array([i for f in found for i in f], np.uint32)
+            self._keep(new, np.array([i for f in found for i in f], np.uint32), np.array([len(f) for f in found]))
+            return
+        self.tokenizer.encode_special_tokens = False
+        ids = self._encoded([self.divider.join(new[i:i + group]) + self.divider for i in range(0, len(new), group)])
+        ends = np.flatnonzero(ids == self.divider_id)
+        self._keep(new, ids[ids != self.divider_id], np.diff(ends, prepend=-1) - 1)
+
+    def _encoded(self, texts: list[str]) -> np.ndarray:
+        return np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def _keep(self, new: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
         self.known.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
         self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
 
