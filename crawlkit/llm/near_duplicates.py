@@ -148,6 +148,8 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, threshold: float
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         likely = stored(_similar(_with_values(pairs, heads, "sketch"), threshold, exact=False, k=k))
+        if likely.isEmpty():
+            return likely
         involved = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         wholes = stored(_sets(documents.join(broadcast_if_small(involved), "doc_id", "left_semi"), size).dropDuplicates(["doc_id"]))
         return stored(_similar(_with_values(likely, wholes, "shingles"), threshold, exact=True, k=k))
