@@ -24,6 +24,11 @@ from crawlkit.operators.common import broadcast_if_small
 from crawlkit.workers import ship
 
 GRAM = 16
+PACKED = ["bucket", "anchors", "doc_ids"]
+#: Stands for the documents of an anchor that several documents of a batch have.
+SHARED = np.iinfo(np.int64).min
+#: Bytes of text whose anchors share a bucket: about a sixth of that in memory.
+BUCKET_BYTES = 64_000_000
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -53,23 +58,66 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return anchors[first].view(np.int64), first, ends
 
 
-def _anchors(documents: DataFrame, length: int) -> DataFrame:
-    """``anchor``, ``doc_id``: the different anchors of each document."""
+def _anchors(documents: DataFrame, length: int, buckets: int) -> DataFrame:
+    """``bucket``, ``anchors``, ``doc_ids``: the anchors of many documents, packed by bucket.
+
+    An anchor that several documents of one batch have is known to be shared: it goes to the
+    bucket once, and its documents to rows without a bucket. So a bucket never gets more
+    entries for an anchor than there are batches.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for texts in slices(batch.column(1)):
                 data, offsets = utf8(texts)
                 anchors, first, _ = stretches(data, offsets, length)
-                owner = np.searchsorted(offsets, first, side="right") - 1
-                order = np.lexsort((anchors, owner))
-                anchors, owner = anchors[order], owner[order]
-                new = np.ones(len(anchors), bool)
-                new[1:] = (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1])
-                yield pa.RecordBatch.from_arrays([pa.array(anchors[new]), batch.column(0).slice(at, len(texts)).take(pa.array(owner[new]))], ["anchor", "doc_id"])
+                doc_ids = batch.column(0).slice(at, len(texts)).to_numpy()[np.searchsorted(offsets, first, side="right") - 1]
                 at += len(texts)
+                order = np.lexsort((doc_ids, anchors))
+                anchors, doc_ids = anchors[order], doc_ids[order]
+                opens = np.append(True, anchors[1:] != anchors[:-1])[:len(anchors)]
+                new = opens | np.append(True, doc_ids[1:] != doc_ids[:-1])[:len(anchors)]
+                anchors, doc_ids, opens = anchors[new], doc_ids[new], opens[new]
+                shared = np.repeat(np.diff(np.flatnonzero(np.append(opens, True))) > 1, np.diff(np.flatnonzero(np.append(opens, True))))
+                bucket = (anchors[opens].view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                sent, owners = anchors[opens][order], np.where(shared[opens], SHARED, doc_ids[opens])[order]
+                ends = np.searchsorted(bucket[order], np.arange(buckets + 1)) if buckets < len(sent) else np.arange(len(sent) + 1)
+                packed = [(int(bucket[order[i]]), sent[i:j].tobytes(), owners[i:j].tobytes()) for i, j in zip(ends[:-1], ends[1:]) if i < j]
+                if shared.any():
+                    packed.append((None, anchors[shared].tobytes(), doc_ids[shared].tobytes()))
+                if packed:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*packed), [pa.int64(), pa.binary(), pa.binary()])], PACKED)
+
+    return documents.select("doc_id", "text").mapInArrow(rows, "bucket long, anchors binary, doc_ids binary")
+
+
+def _marks(packed: DataFrame) -> DataFrame:
+    """``doc_id``, ``anchors``: the anchors of each document that other documents have too."""
+    def by_document(anchors: np.ndarray, doc_ids: np.ndarray) -> pa.Table:
+        order = np.argsort(doc_ids, kind="stable")
+        anchors, doc_ids = anchors[order], doc_ids[order]
+        starts = np.flatnonzero(np.append(True, doc_ids[1:] != doc_ids[:-1])[:len(doc_ids)])
+        lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(doc_ids)), pa.int32()), pa.array(anchors))
+        return pa.table([pa.array(doc_ids[starts]), lists], names=["doc_id", "anchors"])
+
+    def within_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for anchors, doc_ids in zip(batch.column(0), batch.column(1)):
+                yield from by_document(*(np.frombuffer(x.as_buffer(), np.int64) for x in (anchors, doc_ids))).to_batches()
+
+    def across_batches(bucket: pa.Table) -> pa.Table:
+        anchors, doc_ids = (np.frombuffer(b"".join(bucket[c].to_pylist()), np.int64) for c in PACKED[1:])
+        order = np.argsort(anchors, kind="stable")
+        anchors, doc_ids = anchors[order], doc_ids[order]
+        bounds = np.flatnonzero(np.append(np.append(True, anchors[1:] != anchors[:-1]), True))
+        kept = np.repeat(np.diff(bounds) > 1, np.diff(bounds)) & (doc_ids != SHARED)
+        return by_document(anchors[kept], doc_ids[kept])
 
-    return documents.select("doc_id", "text").mapInArrow(rows, "anchor long, doc_id long")
+    types = "doc_id long, anchors array<long>"
+    near = packed.filter("bucket IS NULL").select("anchors", "doc_ids").mapInArrow(within_batch, types)
+    far = packed.filter("bucket IS NOT NULL").groupBy("bucket").applyInArrow(across_batches, types)
+    return near.unionByName(far).groupBy("doc_id").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
 
 
 def _pieces(marked: DataFrame, length: int) -> DataFrame:
@@ -176,9 +224,8 @@ def repeated_spans(documents: DataFrame, length: int = 50, crowd: int = 1000) ->
     over ``crowd`` different stretches has them cut into single strings, which are dealt out
     by their content, so that no anchor fills a task.
     """
-    anchors = _anchors(documents, length)
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("anchor")
-    marks = anchors.join(shared, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    marks = _marks(stored(_anchors(documents, length, 16 + size // BUCKET_BYTES)))
     pieces = stored(_pieces(documents.join(marks, "doc_id"), length).withColumns({"id": F.xxhash64("piece"), "size": F.length("piece")}))
     groups = stored(pieces.groupBy("anchor", "id").agg(F.min("doc_id").alias("first")).groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("first")))
     same = (pieces.select("anchor", "doc_id", "start", "size").join(groups.filter("n = 1"), "anchor").filter(F.col("doc_id") > F.col("first"))
