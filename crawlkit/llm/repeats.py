@@ -23,12 +23,13 @@ from crawlkit.llm.text import stored
 from crawlkit.operators.common import broadcast_if_small
 from crawlkit.workers import ship
 
+#: Bytes of an anchor, a multiple of 8. Longer ones are more numerous, and hardly fewer of them are shared.
 GRAM = 16
 PACKED = ["bucket", "anchors", "doc_ids"]
 #: Stands for the documents of an anchor that several documents of a batch have.
 SHARED = np.iinfo(np.int64).min
 #: Bytes of text whose anchors share a bucket: about a sixth of that in memory.
-BUCKET_BYTES = 64_000_000
+BUCKET_BYTES = 32_000_000
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,10 +41,12 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     if n <= 0:
         return (np.zeros(0, np.int64),) * 3
     wide = np.concatenate([data, np.zeros(GRAM, np.uint8)]).astype(np.uint64)
-    half = np.zeros(len(data) + GRAM // 2, np.uint64)
-    for k in range(GRAM // 2):
-        half |= wide[k:k + len(half)] << np.uint64(8 * k)
-    grams = mix(mix(half[:len(data)]) + half[GRAM // 2:])
+    eight = np.zeros(len(data) + GRAM - 8, np.uint64)
+    for k in range(8):
+        eight |= wide[k:k + len(eight)] << np.uint64(8 * k)
+    grams = np.zeros(len(data), np.uint64)
+    for k in range(0, GRAM, 8):
+        grams = mix(grams + eight[k:k + len(data)])
     width, reach = length - GRAM + 1, 1
     while 2 * reach <= width:
         grams = np.minimum(grams[:-reach], grams[reach:])
@@ -62,7 +65,7 @@ def _anchors(documents: DataFrame, length: int, buckets: int) -> DataFrame:
     """``bucket``, ``anchors``, ``doc_ids``: the anchors of many documents, packed by bucket.
 
     An anchor that several documents of one batch have is known to be shared: it goes to the
-    bucket once, and its documents to rows without a bucket. So a bucket never gets more
+    bucket once, and its documents to a negative bucket, one for each batch. So a bucket never gets more
     entries for an anchor than there are batches.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,6 +75,7 @@ def _anchors(documents: DataFrame, length: int, buckets: int) -> DataFrame:
                 data, offsets = utf8(texts)
                 anchors, first, _ = stretches(data, offsets, length)
                 doc_ids = batch.column(0).slice(at, len(texts)).to_numpy()[np.searchsorted(offsets, first, side="right") - 1]
+                batch_id = mix(batch.column(0).slice(at, 1).to_numpy().view(np.uint64))[0]
                 at += len(texts)
                 order = np.lexsort((doc_ids, anchors))
                 anchors, doc_ids = anchors[order], doc_ids[order]
@@ -85,7 +89,7 @@ def _anchors(documents: DataFrame, length: int, buckets: int) -> DataFrame:
                 ends = np.searchsorted(bucket[order], np.arange(buckets + 1)) if buckets < len(sent) else np.arange(len(sent) + 1)
                 packed = [(int(bucket[order[i]]), sent[i:j].tobytes(), owners[i:j].tobytes()) for i, j in zip(ends[:-1], ends[1:]) if i < j]
                 if shared.any():
-                    packed.append((None, anchors[shared].tobytes(), doc_ids[shared].tobytes()))
+                    packed.append((-1 - int(batch_id % np.uint64(buckets)), anchors[shared].tobytes(), doc_ids[shared].tobytes()))
                 if packed:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*packed), [pa.int64(), pa.binary(), pa.binary()])], PACKED)
 
@@ -101,23 +105,18 @@ def _marks(packed: DataFrame) -> DataFrame:
         lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(doc_ids)), pa.int32()), pa.array(anchors))
         return pa.table([pa.array(doc_ids[starts]), lists], names=["doc_id", "anchors"])
 
-    def within_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for anchors, doc_ids in zip(batch.column(0), batch.column(1)):
-                yield from by_document(*(np.frombuffer(x.as_buffer(), np.int64) for x in (anchors, doc_ids))).to_batches()
-
-    def across_batches(bucket: pa.Table) -> pa.Table:
+    def shared(bucket: pa.Table) -> pa.Table:
         anchors, doc_ids = (np.frombuffer(b"".join(bucket[c].to_pylist()), np.int64) for c in PACKED[1:])
+        if bucket["bucket"][0].as_py() < 0:
+            return by_document(anchors, doc_ids)
         order = np.argsort(anchors, kind="stable")
         anchors, doc_ids = anchors[order], doc_ids[order]
         bounds = np.flatnonzero(np.append(np.append(True, anchors[1:] != anchors[:-1]), True))
         kept = np.repeat(np.diff(bounds) > 1, np.diff(bounds)) & (doc_ids != SHARED)
         return by_document(anchors[kept], doc_ids[kept])
 
-    types = "doc_id long, anchors array<long>"
-    near = packed.filter("bucket IS NULL").select("anchors", "doc_ids").mapInArrow(within_batch, types)
-    far = packed.filter("bucket IS NOT NULL").groupBy("bucket").applyInArrow(across_batches, types)
-    return near.unionByName(far).groupBy("doc_id").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
+    found = packed.groupBy("bucket").applyInArrow(shared, "doc_id long, anchors array<long>")
+    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
 
 
 def _pieces(marked: DataFrame, length: int) -> DataFrame:
@@ -225,8 +224,8 @@ def repeated_spans(documents: DataFrame, length: int = 50, crowd: int = 1000) ->
     by their content, so that no anchor fills a task.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    marks = _marks(stored(_anchors(documents, length, 16 + size // BUCKET_BYTES)))
-    pieces = stored(_pieces(documents.join(marks, "doc_id"), length).withColumns({"id": F.xxhash64("piece"), "size": F.length("piece")}))
+    marks = _marks(_anchors(documents, length, 16 + size // BUCKET_BYTES))
+    pieces = stored(_pieces(documents.join(marks, "doc_id"), length)).withColumns({"id": F.xxhash64("piece"), "size": F.length("piece")})
     groups = stored(pieces.groupBy("anchor", "id").agg(F.min("doc_id").alias("first")).groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("first")))
     same = (pieces.select("anchor", "doc_id", "start", "size").join(groups.filter("n = 1"), "anchor").filter(F.col("doc_id") > F.col("first"))
             .select("doc_id", F.col("start").alias("from"), (F.col("start") + F.col("size")).alias("to")))

@@ -56,5 +56,5 @@ def stored(df: DataFrame, *partitions: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{work_root(spark)}/corpus/{uuid.uuid4().hex}"
     writer = df.write.partitionBy(*partitions) if partitions else df.write
-    writer.parquet(path)
+    writer.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
