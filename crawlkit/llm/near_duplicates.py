@@ -3,10 +3,9 @@
 A document's sketch is the k smallest hashes of its word shingles. Documents with equal
 shingle sets form a class with one representative. An inverted list per retained value names
 the representatives that hold it. First each is compared with the smallest member of its
-lists, which joins most groups; then members of different groups are compared in blocks, all
-pairs of a list that fits one block, until nothing more is linked. Pairs pass if their lists
-overlap enough and the sketch of their union estimates the similarity; the full shingle sets
-then decide exactly.
+lists, which joins most groups; then all members of different groups are compared. Pairs pass
+if their lists overlap enough and the sketch of their union estimates the similarity; the full
+shingle sets then decide exactly. Long lists are compared block by block.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawlkit.llm.encoding import slices
@@ -107,14 +106,77 @@ def _first_pairs(lists: DataFrame, threshold: float) -> DataFrame:
     return lists.join(centres, "value").filter((F.col("doc_id") != F.col("o.doc_id")) & _may_match(threshold)).select(F.col("doc_id").alias("a"), F.col("o.doc_id").alias("b")).distinct()
 
 
-def _block_pairs(lists: DataFrame, roots: DataFrame, threshold: float, block: int, turn: int) -> DataFrame:
-    """All pairs of different groups within blocks of about ``block`` members of a list."""
+def _mixed(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """``lists`` with each member's group as ``root``, without lists of one group only; ``size`` and ``volume`` count a list's members and their shingles."""
     grouped = lists.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-    mixed = grouped.groupBy("value").agg(F.count(F.lit(1)).alias("size"), F.min("root").alias("x"), F.max("root").alias("y")).filter("x < y").select("value", "size")
-    dealt = grouped.join(mixed, "value").withColumn("block", F.pmod(F.xxhash64("doc_id", "value", F.lit(turn)), F.ceil(F.col("size") / block)))
-    others = dealt.select("value", "block", F.struct("doc_id", "n_shingles", "lowest", "root").alias("o"))
+    totals = grouped.groupBy("value").agg(F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("volume"), F.min("root").alias("x"), F.max("root").alias("y"))
+    return grouped.join(totals.filter("x < y").drop("x", "y"), "value")
+
+
+def _short_pairs(mixed: DataFrame, threshold: float, block: int) -> DataFrame:
+    """All pairs of different groups within lists of up to ``block`` members."""
+    short = mixed.filter(F.col("size") <= block)
+    others = short.select("value", F.struct("doc_id", "n_shingles", "lowest", "root").alias("o"))
     differ = (F.col("doc_id") > F.col("o.doc_id")) & (F.col("root") != F.col("o.root"))
-    return dealt.join(others, ["value", "block"]).filter(differ & _may_match(threshold)).select(F.col("doc_id").alias("a"), F.col("o.doc_id").alias("b")).distinct()
+    return short.join(others, "value").filter(differ & _may_match(threshold)).select(F.col("doc_id").alias("a"), F.col("o.doc_id").alias("b"))
+
+
+def _rare_lists(lists: DataFrame, heads: DataFrame, threshold: float, k: int, block: int) -> DataFrame:
+    """Lists of the rarest sketch values, for documents that may share only long lists.
+
+    Such documents have several values with long lists among their lowest ones. Similar
+    documents share at least ``least`` values of their sketches, so they also share one
+    that is not among the ``least - 1`` most frequent of either; passages that many
+    unlike documents quote are frequent and make no list here.
+    """
+    long = lists.groupBy("value").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > block).select("value")
+    several = F.col("found") >= F.least(F.lit(3), F.col("held") * threshold / 2)
+    crowded = lists.join(long, "value").groupBy("doc_id").agg(F.count(F.lit(1)).alias("found"), F.first(F.size("lowest")).alias("held")).filter(several)
+    each = F.expr("transform(sequence(0, cast(length(sketch) / 8 as int) - 1), i -> substring(sketch, 8 * i + 1, 8))")
+    values = stored(heads.join(crowded, "doc_id", "left_semi").select("doc_id", "n_shingles", "lowest", F.explode(each).alias("value")))
+    least = F.ceil(F.least(F.col("n_shingles") * (threshold - 1e-9), F.lit(k * max(0.0, threshold - 6 * (threshold * (1 - threshold) / k) ** 0.5))))
+    rarest = Window.partitionBy("doc_id").orderBy("count", "value")
+    ranked = values.join(values.groupBy("value").count(), "value").withColumn("rank", F.row_number().over(rarest))
+    return ranked.filter((F.col("count") > 1) & (F.col("rank") <= F.least(F.col("n_shingles"), F.lit(k)) - F.greatest(least, F.lit(1)) + 1)).select(*values.columns)
+
+
+def _long_links(mixed: DataFrame, wholes, threshold: float, block: int, members: int = 512, volume: int = 2_000_000) -> DataFrame:
+    """Links between different groups within lists of more than ``block`` members.
+
+    A list is dealt into blocks of about ``members`` documents and ``volume`` shingles, and
+    every two blocks meet in a task of their own, which compares whole shingle sets and
+    returns one link for each two groups.
+    """
+    blocks = F.greatest(F.ceil(F.col("size") / members), F.ceil(F.col("volume") / volume)).cast("int")
+    long = stored(mixed.filter(F.col("size") > block).select("value", "doc_id", "root", blocks.alias("blocks"), F.pmod(F.xxhash64("doc_id"), blocks).cast("int").alias("own")))
+    if long.isEmpty():
+        return long.select(F.col("doc_id").alias("a"), F.col("root").alias("b"))
+    met = long.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, roots, own = (table[name].to_numpy() for name in ("doc_id", "root", "own"))
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
+        sizes = np.array([len(s) for s in sets])
+        _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = count[column] > 1
+        row, column = np.repeat(np.arange(len(sets)), sizes)[shared], (np.cumsum(count > 1) - 1)[column[shared]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        left, right = np.flatnonzero(own == own.min()), np.flatnonzero(own == own.max())
+        common = np.zeros((len(left), len(right)), np.float32)
+        for start in range(0, int(column.max(initial=-1)) + 1, 4096):
+            some = slice(*np.searchsorted(column, [start, start + 4096]))
+            holds = np.zeros((len(sets), 4096), np.float32)
+            holds[row[some], column[some] - start] = 1
+            common += holds[left] @ holds[right].T
+        union = sizes[left][:, None] + sizes[right] - common.astype(np.int64)
+        x, y = np.nonzero((common.astype(np.int64) * 100 >= round(threshold * 100) * union) & (roots[left][:, None] != roots[right]))
+        x, y = left[x], right[y]
+        groups = np.stack([np.minimum(roots[x], roots[y]), np.maximum(roots[x], roots[y])], axis=1)
+        one = np.unique(groups, axis=0, return_index=True)[1]
+        return pa.table({"a": ids[x[one]], "b": ids[y[one]]})
+
+    return met.join(wholes(long.select("doc_id").distinct()), "doc_id").select("value", "low", "high", "doc_id", "root", "own", "shingles").groupBy("value", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def _may_match(threshold: float):
@@ -133,9 +195,9 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, threshold: float
     a row without ``doc_id`` is kept.
 
     The ``indexed`` smallest values of each sketch have inverted lists: two documents at the
-    threshold share none of them with a chance of ``(1 - threshold) ** indexed``. Lists of
-    more than ``block`` members are compared in random blocks, dealt anew for each list and
-    turn, as long as a turn finds links.
+    threshold share none of them with a chance of ``(1 - threshold) ** indexed``. Documents
+    that may meet only in lists of more than ``block`` members are compared in the lists of
+    their rarest sketch values, whole sets against whole sets.
     """
     ship()
     sets = _sets(documents, size, indexed)
@@ -146,22 +208,21 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, threshold: float
     heads = full.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     lists = stored(heads.select("doc_id", "n_shingles", "lowest", F.explode("lowest").alias("value")))
 
+    def wholes(involved: DataFrame) -> DataFrame:
+        return stored(_sets(documents.join(broadcast_if_small(involved), "doc_id", "left_semi"), size).dropDuplicates(["doc_id"]).select("doc_id", "shingles"))
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         likely = stored(_similar(_with_values(pairs, heads, "sketch"), threshold, exact=False, k=k))
         if likely.isEmpty():
             return likely
         involved = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        wholes = stored(_sets(documents.join(broadcast_if_small(involved), "doc_id", "left_semi"), size).dropDuplicates(["doc_id"]))
-        return stored(_similar(_with_values(likely, wholes, "shingles"), threshold, exact=True, k=k))
+        return stored(_similar(_with_values(likely, wholes(involved), "shingles"), threshold, exact=True, k=k))
 
-    links, turn = confirmed(_first_pairs(lists, threshold)), 0
-    while True:
-        roots = components(links)
-        pairs = stored(_block_pairs(lists, roots, threshold, block, turn))
-        more = None if pairs.isEmpty() else confirmed(pairs)
-        if more is None or more.isEmpty():
-            break
-        links, turn = links.unionByName(more), turn + 1
+    links = confirmed(_first_pairs(lists, threshold))
+    roots = components(links)
+    rare = stored(_mixed(_rare_lists(lists, heads, threshold, k, block), roots))
+    short = _short_pairs(_mixed(lists, roots), threshold, block).unionByName(_short_pairs(rare, threshold, block)).distinct()
+    roots = components(links.unionByName(confirmed(short)).unionByName(_long_links(rare, wholes, threshold, block)))
 
     groups = classes.join(roots.withColumnRenamed("node", "first"), "first", "left").select("same", F.coalesce("root", "first").alias("component"))
     component = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("component")), F.col("doc_id"))
