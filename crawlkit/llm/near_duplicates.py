@@ -205,7 +205,7 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, threshold: float
     sketches = stored(sets.select("doc_id", "n_shingles", whole.alias("same"), F.expr(f"substring(shingles, 1, {8 * k})").alias("sketch"), "lowest"))
     full = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = stored(full.groupBy("same").agg(F.min("doc_id").alias("first")))
-    heads = full.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    heads = stored(full.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     lists = stored(heads.select("doc_id", "n_shingles", "lowest", F.explode("lowest").alias("value")))
 
     def wholes(involved: DataFrame) -> DataFrame:
