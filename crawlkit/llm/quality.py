@@ -17,6 +17,9 @@ from crawlkit.llm.text import BLANKS, let, tokens
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
+#: Characters of scripts that set no spaces between words, with their punctuation.
+UNSPACED = (r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+            r"\x{3000}-\x{303F}\x{30FC}\x{FF00}-\x{FFEF}]")
 
 
 def repeated_words(words: Column, n: int = WINDOW) -> Column:
@@ -68,16 +71,25 @@ def _letters(cls: str) -> Column:
     return F.regexp_count("text", F.lit(cls))
 
 
+def _exceeds_words(count: Column) -> Column:
+    """True if ``count`` is over the number of words; two characters without spaces make a word.
+
+    The characters are only counted if the white-space words are too few.
+    """
+    return (count > F.col("n_words")) & (count > F.col("n_words") + F.coalesce(_letters(UNSPACED), F.lit(0)) / 2)
+
+
 def default_rules() -> list[Rule]:
     """Rules that clean prose in any script passes with a wide margin."""
+    long_words = (F.col("word_chars") > 25 * F.col("n_words")) & (F.col("word_chars") - _letters(UNSPACED) > 25 * F.col("n_words"))
     return [
-        Rule("word length", ~F.col("word_chars").between(2 * F.col("n_words"), 25 * F.col("n_words"))),
-        Rule("symbols", 3 * F.col("n_symbols") > F.col("n_words")),
+        Rule("word length", (F.col("word_chars") < 2 * F.col("n_words")) | long_words),
+        Rule("symbols", _exceeds_words(3 * F.col("n_symbols"))),
         Rule("repeated lines", 10 * F.col("n_dup_lines") > 3 * F.regexp_count("text", F.lit("\n")) + 3),
-        Rule("few letters", 2 * _letters(r"\p{L}") < F.col("word_chars")),
+        Rule("few letters", 2 * _letters(r"[\p{L}\p{M}]") < F.col("word_chars")),
         Rule("capitals", 2 * _letters(r"\p{Lu}") > F.col("word_chars")),
         Rule("cut lines", 10 * F.regexp_count("text", F.lit(r"(\.\.\.|…)\s*(\n|$)")) > 3 * F.regexp_count("text", F.lit("\n")) + 3),
-        Rule("exclamation", 3 * F.regexp_count("text", F.lit("!")) > F.col("n_words")),
+        Rule("exclamation", _exceeds_words(3 * F.regexp_count("text", F.lit("!")))),
     ]
 
 
@@ -101,14 +113,14 @@ def judge(documents: DataFrame, rules: list[Rule] | None = None, sample_rows: in
     """``documents`` with the measures, ``base_failed`` and ``kept``.
 
     The base test fails texts under 10 words and texts with over 20 % of their words in
-    repeated windows; texts that pass it are kept unless a rule of the cascade rejects them.
+    repeated windows; two characters of a script without spaces count as a word. Texts that pass it are kept unless a rule of the cascade rejects them.
     Every row stays, repeated rows too. Columns of the added names are replaced. The rule
     order is measured on at most ``sample_rows`` rows.
     """
     rules = default_rules() if rules is None else rules
     added = {name: value.cast("long") for name, value in measures(F.col("text")).items()}
     measured = documents.withColumns(added)
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    failed = _exceeds_words(F.lit(9.5)) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     sample = sampled(measured.select("doc_id", "text", *added), sample_rows)
     verdict = F.when(failed, False)
     for rule in order_rules(sample, rules):

@@ -147,6 +147,15 @@ def test_quality_measures_and_rules(spark):
     assert got[4][0].kept and not got[10][0].kept
 
 
+def test_clean_prose_without_spaces_is_kept(spark):
+    letters = {1: [0x4E00 + 37 * i for i in range(400)], 2: [0x0E01 + i * i % 46 for i in range(400)], 3: [0x3042 + 2 * (i * i % 37) for i in range(400)]}
+    texts = {i: "".join(map(chr, codes)) for i, codes in letters.items()}
+    texts |= {10 + i: "\n".join(t[k:k + 33] + "。" for k in range(0, 396, 33)) for i, t in texts.items()}
+    texts |= {20: "x" * 400, 21: " ".join("abcdefghij" * 4 + str(i) for i in range(20)), 22: "好"}
+    got = by_id(quality.judge(frame(spark, texts)))
+    assert {i for i in texts if got[i][0].kept} == {1, 2, 3, 11, 12, 13}
+
+
 def test_rule_order_follows_rejections_per_second(spark):
     sample = spark.range(50)
     rules = [quality.Rule("never", F.lit(False)), quality.Rule("always", F.lit(True))]
