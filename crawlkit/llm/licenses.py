@@ -1,6 +1,7 @@
 """License scan: which license notices stand in a text.
 
 Notices are found by an exact set-similarity join of text blocks with notice templates. The
+blocks are overlapping runs of words, so a notice may be wrapped over several lines. The
 tokens are ordered by how rare they are in the whole corpus; a block can only hold enough of
 a template if it shares one of the template's rarest tokens (prefix filter), has enough
 tokens (length filter) and has enough tokens left after the first shared one (positional
@@ -52,33 +53,44 @@ def phrase_places(words: Column, phrases: dict[str, str]) -> Column:
     return let(words, places)
 
 
-def matching_blocks(documents: DataFrame, notices: DataFrame, threshold: float = 0.9, separator: str = "\n") -> DataFrame:
+def matching_blocks(documents: DataFrame, notices: DataFrame, threshold: float = 0.9, separator: str | None = "\n") -> DataFrame:
     """``doc_id``, ``block``, ``label``, ``containment`` of all blocks holding a notice.
 
     A block is a piece of a text between separators (a pattern); it matches if it has at
-    least ``threshold`` of the different words of a notice (``label``, ``text``).
+    least ``threshold`` of the different words of a notice (``label``, ``text``). Without a
+    separator, blocks are overlapping runs of words across line breaks, and the words must
+    stand within the length of the notice, divided by ``threshold``.
     """
-    worded = notices.select(F.monotonically_increasing_id().alias("template"), "label", F.array_distinct(terms(F.col("text"))).alias("words"))
-    templates = stored(worded.select("template", "label", F.size("words").alias("size"), F.ceil(F.size("words") * F.lit(threshold)).alias("needed"),
+    notice = terms(F.col("text"))
+    worded = notices.select(F.monotonically_increasing_id().alias("template"), "label", F.array_distinct(notice).alias("words"),
+                            F.ceil(F.size(notice) / F.lit(threshold)).alias("span"))
+    templates = stored(worded.select("template", "label", "span", F.size("words").alias("size"), F.ceil(F.size("words") * F.lit(threshold)).alias("needed"),
                                      F.explode("words").alias("term")))
     vocab = broadcast_if_small(templates.select("term").distinct())
-    blocks = documents.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), separator)).alias("block", "line"))
-    worded = blocks.select("doc_id", "block", F.array_distinct(terms(F.col("line"))).alias("words"))
-    hits = stored(worded.select("doc_id", "block", F.size("words").alias("n"), F.explode("words").alias("term")).join(vocab, "term"))
+    documents = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
+    if separator is None:
+        step = templates.agg(F.max("span")).first()[0] or 1
+        placed = documents.select("doc_id", "row", F.posexplode(terms(F.col("text"))).alias("pos", "term"))
+        first = F.floor(F.col("pos") / step)
+        hits = stored(placed.join(vocab, "term")).withColumn("block", F.explode(F.array(first - 1, first))).filter("block >= 0")
+    else:
+        blocks = documents.select("doc_id", "row", F.posexplode(F.split(F.coalesce("text", F.lit("")), separator)).alias("block", "line"))
+        placed = blocks.select("doc_id", "row", "block", F.lit(0).alias("pos"), F.explode(F.array_distinct(terms(F.col("line")))).alias("term"))
+        hits = stored(placed.join(vocab, "term"))
 
     counts = hits.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     rarity = F.struct(F.coalesce("df", F.lit(0)), F.col("term"))
     ordered = stored(templates.join(counts, "term", "left").withColumn("rarity", rarity)
                      .withColumn("rank", F.row_number().over(Window.partitionBy("template").orderBy("rarity"))))
     prefix = ordered.filter(F.col("rank") <= F.col("size") - F.col("needed") + 1)
-    candidates = (hits.join(broadcast_if_small(prefix.select("term", "template", "needed")), "term")
-                  .filter(F.col("n") >= F.col("needed")).select("doc_id", "block", "template").distinct())
-    candidates = stored(candidates)
-    shared = (hits.join(broadcast_if_small(candidates), ["doc_id", "block"])
-              .join(broadcast_if_small(ordered.select("template", "term", "label", "size", "needed", "rank")), ["template", "term"]))
-    found = shared.groupBy("doc_id", "block", "template", "label", "size", "needed").agg(
-        F.min("rank").alias("first"), F.count(F.lit(1)).alias("common"))
-    return (found.filter((F.col("size") - F.col("first") + 1 >= F.col("needed")) & (F.col("common") >= F.col("needed")))
+    candidates = stored(hits.join(broadcast_if_small(prefix.select("term", "template")), "term").select("row", "block", "template").distinct())
+    shared = (hits.join(broadcast_if_small(candidates), ["row", "block"])
+              .join(broadcast_if_small(ordered.select("template", "term", "label", "span", "size", "needed", "rank")), ["template", "term"]))
+    found = shared.groupBy("doc_id", "row", "block", "template", "label", "span", "size", "needed").agg(
+        F.min("rank").alias("first"), F.sort_array(F.collect_list(F.struct("pos", "term"))).alias("places"))
+    near = lambda p: F.size(F.array_distinct(F.filter("places", lambda q: (q["pos"] >= p) & (q["pos"] < p + F.col("span")))["term"]))
+    return (found.filter((F.col("size") - F.col("first") + 1 >= F.col("needed")) & (F.size("places") >= F.col("needed")))
+            .withColumn("common", F.array_max(F.transform(F.array_distinct("places.pos"), near))).filter("common >= needed")
             .select("doc_id", "block", "label", F.least(F.lit(1.0), F.col("common") / F.col("size")).alias("containment")))
 
 
@@ -94,7 +106,7 @@ def scan(documents: DataFrame, notices: DataFrame | None = None, phrases: dict[s
     """
     phrases = PHRASES if phrases is None else phrases
     notices = documents.sparkSession.createDataFrame(NOTICES, "label string, text string") if notices is None else notices
-    matched = matching_blocks(documents, notices, threshold).groupBy("doc_id").agg(
+    matched = matching_blocks(documents, notices, threshold, separator=None).groupBy("doc_id").agg(
         F.collect_set("label").alias("more"), F.max("containment").alias("best"))
     gap = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     named = F.col("text").rlike("(?i)" + "|".join(gap.join(phrase.split()) for phrase in phrases))

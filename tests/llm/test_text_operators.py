@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import pytest
@@ -189,6 +190,19 @@ def test_matching_blocks_equal_counting_all_pairs(spark):
     assert {(r.doc_id, r.block, r.label) for r in licenses.matching_blocks(docs, notices).collect()} == want
 
 
+def test_wrapped_notices_are_found(spark):
+    notices = dict(reversed(licenses.NOTICES))
+    texts = {label: "int x;\n" + "".join(f" * {line}\n" for line in textwrap.wrap(notice, 40)) + "int y;" for label, notice in notices.items()}
+    texts["none"] = "all " + "word " * 30 + "rights " + "word " * 30 + "reserved"
+    ids = dict(enumerate(texts))
+    docs = frame(spark, {i: texts[label] for i, label in ids.items()}, (99, "all rights"), (99, "reserved"))
+    got = by_id(licenses.scan(docs))
+    for i, label in ids.items():
+        assert (label in got[i][0].labels) == (label != "none"), label
+        assert (got[i][0].score == 1) == (label != "none")
+    assert got[99][0].labels == []
+
+
 def test_digest_of_kept_text_is_over_utf8(spark):
     row = lines.drop_common_lines(frame(spark, {1: "é\nb"})).select(F.sha2("text", 256).alias("s")).first()
     assert row.s == hashlib.sha256("é\nb".encode()).hexdigest()
