@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 _TOKEN = re.compile(
@@ -17,7 +17,11 @@ BLOCKS = frozenset(
 #: Elements that end when one of the same kind begins beside them.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _SCOPES = {"ul", "ol", "menu", "dl", "table"}
+#: Elements that hold one piece of a longer text.
+_PIECES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote td th tr".split())
 #: Elements that never hold main text.
+_NEVER = frozenset("head nav footer menu dialog".split())
+#: Elements that hold no main text unless they are wrapped around all of it.
 CHROME = frozenset("head nav footer aside form fieldset dialog menu".split())
 #: Words in class, id or role names of parts that are not main text.
 _CHROME_NAME = re.compile(
@@ -42,7 +46,10 @@ class Node:
         return f"{self.tag} {self.names}"
 
     def chrome(self, inside_article: bool) -> bool:
-        """True if the element's tag or names say that it is not main text."""
+        """True if the element's tag or names hint that it is not main text."""
+        return self.tag not in ("html", "body") and self._hinted(inside_article)
+
+    def _hinted(self, inside_article: bool) -> bool:
         return self.tag in CHROME or (self.tag == "header" and not inside_article) or bool(self.names and _CHROME_NAME.search(self.names))
 
     def shape(self) -> str:
@@ -84,6 +91,8 @@ def parse(page: str) -> Node:
             continue
         if stack[-1].tag == "p":
             stack.pop()
+        if tag == "body":
+            del stack[next((i for i, n in enumerate(stack) if n.tag == "head"), len(stack)):]
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].tag in _SCOPES or tag not in _SIBLINGS:
                 break
@@ -150,12 +159,41 @@ def align(node: Node, wrapper: list) -> None:
         number(node, wrapper)
 
 
-def texts(node: Node, inside_article: bool = False) -> Iterator[tuple[int, str]]:
-    """The blocks outside parts marked as chrome, in page order, with their nodes' numbers."""
+def blocks(node: Node, inside_article: bool = False) -> Iterator[tuple[int, str, bool]]:
+    """All blocks of text in page order: their nodes' numbers, texts, and if they lie in an article."""
     inside_article = inside_article or node.tag in ("article", "main")
     for part in node.parts:
         if isinstance(part, Node):
-            if not part.chrome(inside_article):
-                yield from texts(part, inside_article)
+            yield from blocks(part, inside_article)
         elif block := clean(part):
-            yield node.number, block
+            yield node.number, block, inside_article
+
+
+def texts(tree: Node, template: Callable[[int, str], bool] = lambda number, block: False) -> list[str]:
+    """The blocks of the main text in page order.
+
+    Blocks that ``template`` knows go first. Tags and names then hint at other parts that are
+    not main text; parts around the article stay, whatever they are called. The article is
+    the element with most of the text left, where each hint around it divides by ten; if
+    there are ``article`` or ``main`` elements with text, it lies in one of them.
+    """
+    found: list[tuple[str, tuple[int, ...]]] = []
+    sizes: dict[int, float] = {}
+    around: dict[int, tuple[bool, tuple[int, ...]]] = {}
+
+    def walk(node: Node, unit: Node, hints: tuple[int, ...], inside_article: bool) -> None:
+        inside_article = inside_article or node.tag in ("article", "main")
+        unit = unit if node.tag in _PIECES else node
+        for part in node.parts:
+            if isinstance(part, Node):
+                if part.tag not in _NEVER:
+                    walk(part, unit, (*hints, id(part)) if part.chrome(inside_article) else hints, inside_article)
+            elif (block := clean(part)) and not template(node.number, block):
+                found.append((block, hints))
+                sizes[id(unit)] = sizes.get(id(unit), 0) + len(block) / 10 ** len(hints)
+                around.setdefault(id(unit), (inside_article, hints))
+
+    walk(tree, tree, (), False)
+    article = max(sizes, key=lambda unit: (around[unit][0], sizes[unit]), default=None)
+    wrappers = set(around[article][1]) if article else set()
+    return [block for block, hints in found if wrappers.issuperset(hints)]

@@ -47,16 +47,15 @@ def _outlines(pages: DataFrame) -> DataFrame:
 
 
 def _slots(pages: DataFrame) -> DataFrame:
-    """``host``, ``page`` (hash of its blocks), ``node``, ``text`` (hash) of every aligned node with text."""
+    """``host``, ``page`` (hash of its main text), ``node``, ``text`` (hash) of every aligned node with text."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for name, page, outline in zip(*(c.to_pylist() for c in batch.columns)):
                 tree = dom.parse(page or "")
                 dom.align(tree, json.loads(outline))
-                blocks = list(dom.texts(tree))
-                whole = _hash("\n".join(t for _, t in blocks))
-                out += {(name, whole, node, _hash(text)) for node, text in blocks if node >= 0}
+                whole = _hash("\n".join(dom.texts(tree)))
+                out += {(name, whole, node, _hash(text)) for node, text, _ in dom.blocks(tree) if node >= 0}
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.string(), pa.int64(), pa.int32(), pa.int64()])],
                                                  ["host", "page", "node", "text"])
@@ -68,7 +67,7 @@ def extract(pages: DataFrame, constant: float = 0.5, min_pages: int = 10) -> Dat
     """``page_id``, ``url``, ``text`` of every page row.
 
     The text has the page's blocks in order, joined by an empty line, without template texts
-    and without parts whose tag or names mark them as menu, header, footer, sidebar, notice,
+    and without parts beside the article whose tag or names mark them as menu, header, footer, sidebar, notice,
     advert, form or comments. A text is template if it stands in the same node on over
     ``constant`` of the host's different pages, ``min_pages`` at least; equal pages count
     once. Null pages have an empty text; pages without a host are read without a template.
@@ -90,7 +89,7 @@ def extract(pages: DataFrame, constant: float = 0.5, min_pages: int = 10) -> Dat
                 tree, template = dom.parse(page or ""), set(template or ())
                 if template:
                     dom.align(tree, json.loads(outline))
-                found.append("\n\n".join(t for node, t in dom.texts(tree) if not template or f"{node} {_hash(t)}" not in template))
+                found.append("\n\n".join(dom.texts(tree, lambda node, text: bool(template) and f"{node} {_hash(text)}" in template)))
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(found, pa.string())], ["page_id", "url", "text"])
 
     kind = dict(pages.dtypes)

@@ -161,6 +161,12 @@ def test_template_text_is_learned_from_the_pages_of_a_host(spark):
     assert (texts[51], texts[52], texts[53]) == ("", "", "plain < text")
 
 
+@pytest.mark.parametrize("wrapper", ['<body class="has-sidebar">%s</body>', '<body class="comments-open">%s', "<body><form>%s</form></body>", '<head><title>T</title><body><div class="no-sidebar">%s</div>'])
+def test_parts_around_the_article_stay(wrapper):
+    page = '<div class="menu">Home</div><div class=post><h2>Title</h2><p>A long enough text.</p></div><div class="comments"><p>Nice</p></div>'
+    assert dom.texts(dom.parse(wrapper % page)) == ["Title", "A long enough text."]
+
+
 def test_alignment_pairs_equal_labels_in_order():
     wrapper = dom.outline(dom.parse("<body><div class=a>1</div><p>2</p><p>3</p><h2>4</h2></body>"))
     page = dom.parse("<body><p>x<section>new</section><p>y<h2>z</h2></body>")
