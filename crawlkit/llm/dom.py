@@ -17,6 +17,8 @@ BLOCKS = frozenset(
 #: Elements that end when one of the same kind begins beside them.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _SCOPES = {"ul", "ol", "menu", "dl", "table"}
+#: Elements that arrange a page; text, lists and tables stand in them.
+_FRAMES = frozenset("#page html body div section main article aside nav header footer form".split())
 #: Elements that hold one piece of a longer text.
 _PIECES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote td th tr".split())
 #: Elements that never hold main text.
@@ -56,6 +58,11 @@ class Node:
         """The structure of the element; like elements in a row count once."""
         return f"{self.label}({','.join(s for s, _ in groupby(c.shape() for c in self.children))})"
 
+    def layout(self) -> str:
+        """The elements that arrange the page, down to the article; like elements in a row count once."""
+        frames = [] if self.tag in ("article", "main") else [c.layout() for c in self.children if c.tag in _FRAMES]
+        return f"{self.label}({','.join(s for s, _ in groupby(frames))})"
+
     def own_text(self) -> str:
         return "\n".join(filter(None, (clean(p) for p in self.parts if isinstance(p, str))))
 

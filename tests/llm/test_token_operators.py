@@ -167,6 +167,15 @@ def test_parts_around_the_article_stay(wrapper):
     assert dom.texts(dom.parse(wrapper % page)) == ["Title", "A long enough text."]
 
 
+def test_every_layout_of_a_small_host_has_a_template(spark):
+    first = "<body><div class=top>Follow us</div><div class=post><p>First story %d</p></div></body>"
+    second = "<body><article><h1>News</h1><p>Story number %d</p></article><section class=end><p>Call us today</p></section></body>"
+    pages = [None, "", "<h1>Not found</h1>", *(first % i for i in range(3)), *(second % i for i in range(2))]
+    rows = [(i, f"https://a.example/{i}", page) for i, page in enumerate(pages)]
+    got = {r.page_id: r.text for r in extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(8)] == ["", "", "Not found", *(f"First story {i}" for i in range(3)), *(f"News\n\nStory number {i}" for i in range(2))]
+
+
 def test_alignment_pairs_equal_labels_in_order():
     wrapper = dom.outline(dom.parse("<body><div class=a>1</div><p>2</p><p>3</p><h2>4</h2></body>"))
     page = dom.parse("<body><p>x<section>new</section><p>y<h2>z</h2></body>")
