@@ -39,13 +39,14 @@ def prefixes(turns: DataFrame) -> DataFrame:
     narrow = turns.select("conv_id", "turn", role.alias("role"), F.length(text).cast("long").alias("chars"),
                           F.sha2(F.concat(F.length(role).cast("string"), F.lit(":"), role, text), 256).alias("print"))
     order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_first(), "role", "print")
+    down = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = narrow.withColumn("depth", F.row_number().over(order))
     for lane, name in enumerate("ab"):
         # The depth is hashed with the turn, so that the same turns in another order give another key.
-        placed = placed.withColumn(name, F.expr(f"bit_xor(xxhash64({lane}, depth, print))").over(order))
+        placed = placed.withColumn(name, F.expr(f"bit_xor(xxhash64({lane}, depth, print))").over(down))
     keyed = placed.withColumn("key", F.struct("a", "b"))
     return keyed.select("conv_id", F.col("depth").cast("long"), "key", F.coalesce(F.lag("key").over(order), _root()).alias("parent"),
-                        "chars", F.sum("chars").over(order).alias("upto"))
+                        "chars", F.sum("chars").over(down).alias("upto"))
 
 
 def id_digests(ends: DataFrame) -> DataFrame:
