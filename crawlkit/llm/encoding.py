@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -71,9 +72,12 @@ class Encoder:
         self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def _plain(self, piece: str) -> int:
-        """What the tokens of a space, a word and its punctuation cover in all; 0 for other pieces."""
+        """What the tokens of a space, a word and its punctuation cover in all; 0 for other pieces.
+
+        A letter that its normal form splits makes more words than it seems to, so such pieces aren't plain.
+        """
         word = piece[1:].rstrip(".,;:!?")
-        if piece[0] != " " or not word.lower().isalpha():
+        if piece[0] != " " or not (word if word.isascii() else unicodedata.normalize("NFC", word)).lower().isalpha():
             return 0
         return 1 + (len(word) + 1 < len(piece)) if self.suffix else len(piece.encode())
 

@@ -93,14 +93,23 @@ def default_rules() -> list[Rule]:
     ]
 
 
-def order_rules(sample: DataFrame, rules: list[Rule]) -> list[Rule]:
-    """``rules`` by rejected rows per second of running time on ``sample``, best first."""
-    def gain(rule: Rule) -> float:
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rule.rejects)).first()[0]
-        return rejected / (time.perf_counter() - began)
+def order_rules(sample: DataFrame, rules: list[Rule], runs: int = 2) -> list[Rule]:
+    """``rules`` by rejected rows of ``sample`` per second of their own running time, best first.
 
-    return sorted(rules, key=gain, reverse=True)
+    A job takes time before it reads a text, so the time of a rule without any test is taken off.
+    """
+    def measured(rejects: Column) -> tuple[float, int]:
+        times = []
+        for _ in range(runs):
+            began = time.perf_counter()
+            rejected = sample.agg(F.count_if(rejects)).first()[0]
+            times.append(time.perf_counter() - began)
+        return min(times), rejected
+
+    measured(F.lit(False))
+    idle = measured(F.lit(False))[0]
+    costs = {rule.name: measured(rule.rejects) for rule in rules}
+    return sorted(rules, key=lambda r: costs[r.name][1] / max(costs[r.name][0] - idle, 1e-3), reverse=True)
 
 
 def sampled(measured: DataFrame, rows: int) -> DataFrame:
@@ -109,18 +118,21 @@ def sampled(measured: DataFrame, rows: int) -> DataFrame:
     return measured.sparkSession.createDataFrame(picked.take(rows), measured.schema)
 
 
-def judge(documents: DataFrame, rules: list[Rule] | None = None, sample_rows: int = 200) -> DataFrame:
+def judge(documents: DataFrame, rules: list[Rule] | None = None, sample_rows: int = 1000,
+          unspaced_words: bool = False) -> DataFrame:
     """``documents`` with the measures, ``base_failed`` and ``kept``.
 
     The base test fails texts under 10 words and texts with over 20 % of their words in
-    repeated windows; two characters of a script without spaces count as a word. Texts that pass it are kept unless a rule of the cascade rejects them.
+    repeated windows. With ``unspaced_words``, two characters of a script without spaces count
+    as one of the 10 words. Texts that pass it are kept unless a rule of the cascade rejects them.
     Every row stays, repeated rows too. Columns of the added names are replaced. The rule
     order is measured on at most ``sample_rows`` rows.
     """
     rules = default_rules() if rules is None else rules
     added = {name: value.cast("long") for name, value in measures(F.col("text")).items()}
     measured = documents.withColumns(added)
-    failed = _exceeds_words(F.lit(9.5)) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    short = _exceeds_words(F.lit(9.5)) if unspaced_words else F.col("n_words") < 10
+    failed = short | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     sample = sampled(measured.select("doc_id", "text", *added), sample_rows)
     verdict = F.when(failed, False)
     for rule in order_rules(sample, rules):

@@ -153,14 +153,18 @@ def test_clean_prose_without_spaces_is_kept(spark):
     texts = {i: "".join(map(chr, codes)) for i, codes in letters.items()}
     texts |= {10 + i: "\n".join(t[k:k + 33] + "。" for k in range(0, 396, 33)) for i, t in texts.items()}
     texts |= {20: "x" * 400, 21: " ".join("abcdefghij" * 4 + str(i) for i in range(20)), 22: "好"}
-    got = by_id(quality.judge(frame(spark, texts)))
+    got = by_id(quality.judge(frame(spark, texts), unspaced_words=True))
     assert {i for i in texts if got[i][0].kept} == {1, 2, 3, 11, 12, 13}
+    assert by_id(quality.judge(frame(spark, texts)))[1][0].base_failed
 
 
 def test_rule_order_follows_rejections_per_second(spark):
     sample = spark.range(50)
     rules = [quality.Rule("never", F.lit(False)), quality.Rule("always", F.lit(True))]
     assert [r.name for r in quality.order_rules(sample, rules)] == ["always", "never"]
+    texts = spark.createDataFrame([("word and word " * 2000,)] * 300, "text string")
+    rules = [quality.Rule("slow", F.regexp_count("text", F.lit(r"(\w+ )+?and")) > 0), quality.Rule("quick", F.length("text") > 0)]
+    assert [r.name for r in quality.order_rules(texts, rules)] == ["quick", "slow"]
 
 
 def test_license_phrases_and_notices(spark):

@@ -3,16 +3,18 @@
 import datetime
 import random
 import re
+import unicodedata
 import zlib
 from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from crawlkit.llm import dom, extraction, near_duplicates, packing, repeats, revisits, suffixes, token_files
-from crawlkit.llm.encoding import tokenizer_file
+from crawlkit.llm.encoding import Encoder, tokenizer_file
 
 RANDOM = random.Random(5)
 WORDS = ["the", "of", "naïve", "Straße", "don't", "x1", "42", "überall", "—", "日本語", "running", "tests,"]
@@ -58,6 +60,17 @@ def test_token_files_hold_all_ids_in_order(spark):
     assert token_files.read_ids(token_files.write_ids(frame(spark).limit(0), tokenizer_file("byte_bpe_50k.json"))).count() == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_of_letters_that_normalizers_change(name):
+    """Letters that fall apart or change when normalized leave the ids of the texts beside them right."""
+    changed = [c for c in map(chr, range(0x80, 0x30000)) if unicodedata.normalize("NFC", c) != c or c.isalpha() and not c.lower().isalpha()]
+    texts = ["plain English words, then more."] + [f"the word {c} and a{c}b or {c * 2}. end" for c in changed]
+    tokenizer = Tokenizer.from_str(tokenizer_file(name))
+    ids, ends = Encoder(tokenizer_file(name), 2)(pa.array(texts))
+    for text, start, end in zip(texts, ends[:-1], ends[1:]):
+        assert ids[start:end].tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [2], text
+
+
 def test_packing_places_every_id_once(spark):
     want = expected_ids("word_bpe_49k.json")
     rows = packing.pack(frame(spark), tokenizer_file("word_bpe_49k.json"), window=64, shard_documents=5).collect()
