@@ -22,7 +22,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Rejects documents that fail a quality rule."""
-    return quality.judge(docs).filter("kept").select(*docs.columns)
+    return quality.judge(docs, unspaced_words=True).filter("kept").select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
