@@ -19,6 +19,7 @@ from crawlkit.functions.json import (
     body_is_array,
     has_authorization,
     header_value_ci,
+    is_json,
     item_count,
     json_int,
     page_of,
@@ -37,7 +38,7 @@ from crawlkit.functions.urls import (
 
 __all__ = [
     "add_ms", "cut", "fingerprint", "null_if_empty", "timestamp_of", "to_millis", "utc_day", "utc_trunc", "millis_between",
-    "body_is_array", "has_authorization", "header_value_ci", "item_count", "json_int",
+    "body_is_array", "has_authorization", "header_value_ci", "is_json", "item_count", "json_int",
     "page_of", "per_page_of", "query_string", "remaining_quota", "response_ok",
     "strip_authorization", "collection_base", "issue_url_of", "object_type_of", "repo_of",
 ]

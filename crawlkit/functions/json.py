@@ -27,15 +27,24 @@ def per_page_of(params: Column, default: int = settings.PER_PAGE) -> Column:
     return F.coalesce(json_int(params, "per_page"), F.lit(default))
 
 
-def body_is_array(text: Column) -> Column:
-    """True when the text is one well-formed JSON array.
+def _well_formed(text: Column, array: Column) -> Column:
+    """True when ``text`` is exactly one value and ``array`` parses by the strict rules of JSON.
 
-    The text must parse strictly as the value of an object's key, and must be exactly one
-    element when put into an array: that rejects closing brackets and values after its end.
+    Put before another element in an array, ``text`` must leave two elements: that rejects
+    closing brackets and values after its end.
     """
-    strict = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit("}"))).isNotNull()
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.coalesce(text.rlike(r"^\s*\[") & alone & strict, F.lit(False))
+    return alone & F.from_json(array, "array<string>", {"allowSingleQuotes": "false"}).isNotNull()
+
+
+def is_json(text: Column) -> Column:
+    """True when the text is one well-formed JSON value of any type."""
+    return F.coalesce(_well_formed(text, F.concat(F.lit("["), text, F.lit("]"))), F.lit(False))
+
+
+def body_is_array(text: Column) -> Column:
+    """True when the text is one well-formed JSON array; a key may repeat in an object."""
+    return F.coalesce(text.rlike(r"^\s*\[") & _well_formed(text, text), F.lit(False))
 
 
 def response_ok(status: Column, text: Column) -> Column:
@@ -88,7 +97,10 @@ def _percent_encoded(text: Column) -> Column:
 
 def query_string(params: Column) -> Column:
     """``?k=v&...`` of a params object in stored key order, percent-encoded; '' when empty."""
-    m = F.from_json(params, _TEXT_MAP)
+    plain = F.from_json(params, _TEXT_MAP)
+    # As texts, numbers keep their digits; only numbers that follow a key are quoted.
+    quoted = F.from_json(F.regexp_replace(params, r'([{,]\s*"(?:[^"\\\\]|\\\\.)*"\s*:\s*)(-?[0-9][-+.0-9eE]*)', '$1"$2"'), _TEXT_MAP)
+    m = F.when(F.map_keys(quoted) == F.map_keys(plain), quoted).otherwise(plain)
     pairs = F.transform(
         F.map_entries(m),
         lambda e: F.concat(_percent_encoded(e["key"]), F.lit("="),

@@ -1,8 +1,8 @@
 """Fetching pages on executors.
 
 Requests are hash-partitioned by token and sorted by slot inside each partition, so a
-token's calls all run in one task, in slot order, each starting at least ``spacing_ms``
-after the token's previous call. Tokens sharing a task interleave by slot. The fetch is
+token's calls all run in one task, each starting at least ``spacing_ms`` after the token's
+previous call. Tokens sharing a task don't wait for each other (see ``pacing``). The fetch is
 a side effect inside a lazy plan: callers write its output once (see ``plans.fetching``)
 and derive everything else from the stored copy, so a retried task or a second action
 never calls the API twice for the same stored attempt.
@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import chain, groupby, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,8 @@ from pyspark.sql import types as T
 
 from crawlkit import settings
 from crawlkit.functions import page_of, per_page_of, strip_authorization
-from crawlkit.sources.transport import RealClock, VirtualClock
+from crawlkit.operators.pacing import run_walks
+from crawlkit.sources.transport import RealClock
 
 FETCHED = T.StructType([
     T.StructField("id", T.LongType()),
@@ -44,13 +47,17 @@ WALKED = T.StructType(list(FETCHED.fields) + [
 ])
 
 
+def _no_json(constant: str):
+    raise ValueError(f"{constant} is no JSON")
+
+
 def _json_array_length(text) -> int | None:
     """Length of a body that is one JSON array, else None."""
     if not isinstance(text, str) or not text:
         return None
     try:
-        value = json.loads(text)
-    except ValueError:
+        value = json.loads(text, parse_constant=_no_json)
+    except (ValueError, RecursionError):
         return None
     return len(value) if isinstance(value, list) else None
 
@@ -62,31 +69,9 @@ def _maybe(value):
     return value
 
 
-class _Pacer:
-    """Per-token pacing inside one task: a call starts at its slot and at least one
-    spacing after the token's previous call."""
-
-    def __init__(self, clock, spacing_ms: int):
-        self.clock = clock
-        self.spacing_us = spacing_ms * 1000
-        self.last: dict = {}
-
-    def start(self, token, slot_us) -> int:
-        slot_us = _maybe(slot_us)
-        target = self.clock.now_us() if slot_us is None else int(slot_us)
-        previous = self.last.get(token)
-        if previous is not None:
-            target = max(target, previous + self.spacing_us)
-        self.clock.wait_until(target)
-        begin = self.clock.now_us()
-        self.last[token] = begin
-        return begin
-
-
-def _attempt(transport, row, pacer, clock, before, after, on_error):
-    """One paced call with hooks; every outcome becomes a response row."""
+def _attempt(transport, row: dict, begin: int, clock, before, after, on_error) -> dict:
+    """One call with its hooks; every outcome becomes a response row."""
     import pandas as pd
-    begin = pacer.start(row["token_id"], row.get("_slot_us"))
     status, resp_headers, text, error, note, answered = 0, None, None, None, None, False
     try:
         if before is not None:
@@ -105,9 +90,6 @@ def _attempt(transport, row, pacer, clock, before, after, on_error):
                 note = on_error(row, exc)
             except Exception as hook_exc:
                 note = f"{type(hook_exc).__name__}: {hook_exc}"
-    if isinstance(clock, VirtualClock):
-        clock.after_call()
-    end = clock.now_us()
     return {
         "id": row["id"], "token_id": row["token_id"], "url": row["url"],
         "params": row.get("params"), "headers": row.get("stored_headers"),
@@ -116,7 +98,7 @@ def _attempt(transport, row, pacer, clock, before, after, on_error):
         "resp_status": int(status), "resp_headers": resp_headers, "resp_text": text,
         "error": error,
         "begin_timestamp": pd.Timestamp(begin, unit="us", tz="UTC"),
-        "end_timestamp": pd.Timestamp(end, unit="us", tz="UTC"),
+        "end_timestamp": pd.Timestamp(clock.end_of(begin), unit="us", tz="UTC"),
         "note": None if note is None else str(note),
     }
 
@@ -127,12 +109,37 @@ def _rows(batches) -> Iterator[dict]:
             yield {k: _maybe(v) for k, v in rec.items()}
 
 
-def _frame(records, schema):
+def _frames(records: Iterator[dict], schema, batch_rows: int):
+    """Frames of up to ``batch_rows`` records each."""
     import pandas as pd
-    cols = [f.name for f in schema.fields]
-    if not records:
-        return pd.DataFrame({c: pd.Series(dtype="object") for c in cols})
-    return pd.DataFrame.from_records(records, columns=cols)
+    while chunk := list(islice(records, batch_rows)):
+        yield pd.DataFrame.from_records(chunk, columns=[f.name for f in schema.fields])
+
+
+def _single(row: dict):
+    """A walk of one request."""
+    yield row
+
+
+def _pages(rows: Iterator[dict], per_page: int):
+    """A walk of a collection from page 1 to the first page that is not a full one.
+
+    ``rows`` holds the collection's request and may go on with its recorded pages in order;
+    a page without a row is asked for all the same. Notes items and the end in each record.
+    """
+    first = row = next(rows)
+    page, going_on = 1, True
+    while going_on:
+        while row is not None and row["page"] < page:
+            row = next(rows, None)
+        found = row is not None and row["page"] == page and row.get("_rec_found") is not None
+        record = yield dict(row if found else first) | {
+            "page": page, "params": json.dumps({"per_page": per_page, "page": page}), "_rec_found": found,
+            "request_url": f"{first['url']}?per_page={per_page}&page={page}"}
+        items = _json_array_length(record["resp_text"]) if 1 <= record["resp_status"] <= 399 else None
+        going_on = items == per_page
+        record["item_count"], record["is_last"] = items or 0, not going_on
+        page += 1
 
 
 def request_rows(requests: DataFrame) -> DataFrame:
@@ -148,7 +155,7 @@ def request_rows(requests: DataFrame) -> DataFrame:
 def fetch_pages(requests: DataFrame, transport, clock=None, spacing_ms: int = settings.SPACING_MS,
                 before: Callable | None = None, after: Callable | None = None,
                 on_error: Callable | None = None, partitions: int | None = None,
-                batch_rows: int = 256) -> DataFrame:
+                batch_rows: int = 256, in_flight: int = 32) -> DataFrame:
     """One paced GET per request row; returns one ``FETCHED`` row per attempt.
 
     ``requests`` needs ``id``, ``token_id``, ``url``, ``params``, ``headers``,
@@ -167,24 +174,16 @@ def fetch_pages(requests: DataFrame, transport, clock=None, spacing_ms: int = se
     caller = transport.executor()
 
     def run(batches):
-        task_clock = clock if not isinstance(clock, VirtualClock) else VirtualClock(
-            clock.t, clock.call_us)
-        pacer = _Pacer(task_clock, spacing_ms)
-        out = []
-        for row in _rows(batches):
-            out.append(_attempt(caller, row, pacer, task_clock, before, after, on_error))
-            if len(out) >= batch_rows:
-                yield _frame(out, FETCHED)
-                out = []
-        if out:
-            yield _frame(out, FETCHED)
+        walks = ((row["token_id"], row["_slot_us"], _single(row)) for row in _rows(batches))
+        call = partial(_attempt, caller, clock=clock, before=before, after=after, on_error=on_error)
+        yield from _frames(run_walks(walks, call, clock, spacing_ms * 1000, in_flight), FETCHED, batch_rows)
 
     return ordered.mapInPandas(run, FETCHED)
 
 
 def walk_collections(seeds: DataFrame, transport, clock=None,
                      spacing_ms: int = settings.SPACING_MS, per_page: int = settings.PER_PAGE,
-                     partitions: int | None = None, batch_rows: int = 256) -> DataFrame:
+                     partitions: int | None = None, batch_rows: int = 256, in_flight: int = 32) -> DataFrame:
     """Every page of each seed collection, up to the first short page or failure.
 
     ``seeds`` has ``id``, ``token_id``, ``url`` (the collection), ``headers``,
@@ -213,60 +212,12 @@ def walk_collections(seeds: DataFrame, transport, clock=None,
     ordered = pages.repartition(parts, "token_id").sortWithinPartitions("_slot_us", "url", "page")
     caller = transport.executor()
 
-    def page_params(p):
-        return json.dumps({"per_page": per_page, "page": p})
-
     def run(batches):
-        task_clock = clock if not isinstance(clock, VirtualClock) else VirtualClock(
-            clock.t, clock.call_us)
-        pacer = _Pacer(task_clock, spacing_ms)
-        out = []
-        current, expected, stopped = None, 1, False
-
-        def emit(row, page, found):
-            req = dict(row)
-            req["page"], req["params"] = page, page_params(page)
-            req["request_url"] = f"{row['url']}?per_page={per_page}&page={page}"
-            if not found:
-                req["_rec_found"] = False
-            rec = _attempt(caller, req, pacer, task_clock, None, None, None)
-            n = _json_array_length(rec["resp_text"]) if 1 <= rec["resp_status"] <= 399 else None
-            ok = n is not None
-            rec["item_count"] = n if ok else 0
-            going_on = ok and n == per_page
-            rec["is_last"] = not going_on
-            out.append(rec)
-            return going_on
-
-        def finish(row):
-            # The recordings ran out while the walk was still going: ask for the next page.
-            nonlocal expected
-            while emit(row, expected, False):
-                expected += 1
-
-        last_row = None
-        for row in _rows(batches):
-            if row["url"] != current:
-                if last_row is not None and not stopped:
-                    finish(last_row)
-                current, expected, stopped = row["url"], 1, False
-            last_row = row
-            if stopped or row["page"] < expected:
-                continue
-            found = row["page"] == expected and bool(row.get("_rec_found", True))
-            if emit(row, expected, found):
-                expected += 1
-                if not found:
-                    continue
-            else:
-                stopped = True
-            if len(out) >= batch_rows:
-                yield _frame(out, WALKED)
-                out = []
-        if last_row is not None and not stopped:
-            finish(last_row)
-        if out:
-            yield _frame(out, WALKED)
+        # Walks that wait beside each other must hold their recorded pages themselves.
+        collections = (list(rows) if clock.live else rows for _, rows in groupby(_rows(batches), key=lambda r: r["url"]))
+        walks = ((row["token_id"], row["_slot_us"], _pages(chain([row], rows), per_page)) for rows in map(iter, collections) for row in [next(rows)])
+        call = partial(_attempt, caller, clock=clock, before=None, after=None, on_error=None)
+        yield from _frames(run_walks(walks, call, clock, spacing_ms * 1000, in_flight), WALKED, batch_rows)
 
     return ordered.mapInPandas(run, WALKED)
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from crawlkit import settings
 from crawlkit.functions import (
-    body_is_array, cut, has_authorization, issue_url_of, json_int, null_if_empty,
+    body_is_array, cut, has_authorization, is_json, issue_url_of, json_int, null_if_empty,
     per_page_of, remaining_quota, repo_of, strip_authorization, timestamp_of,
 )
 from crawlkit.operators.common import distinct_attempts, response_fingerprint
@@ -53,7 +53,7 @@ def validate_queue(queue: DataFrame, tokens: DataFrame) -> DataFrame:
 def response_checks() -> dict:
     status = F.col("resp_status")
     text = F.col("resp_text")
-    parses = F.expr("try_parse_json(resp_text)").isNotNull()
+    parses = is_json(text)
     answered = status.between(1, 399)
     return {
         "network_error": status == 0,

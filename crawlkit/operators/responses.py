@@ -10,7 +10,9 @@ from crawlkit.functions import (
     collection_base, item_count, object_type_of, page_of, per_page_of,
     remaining_quota, response_ok,
 )
+from crawlkit.functions.arrays import split_batches
 from crawlkit.operators.common import distinct_attempts
+from crawlkit.workers import ship
 
 def ok_col():
     """Usable answer of a response row: status 1 to 399 and a JSON-array body."""
@@ -95,15 +97,16 @@ def next_page_requests(responses: DataFrame, per_page: int = settings.PER_PAGE)
 
 
 def explode_payload(responses: DataFrame, schema=None) -> DataFrame:
-    """One row per element of each usable body, with its URL, page and position.
+    """One row per element of the body of each distinct usable response.
 
-    ``item`` is the element's JSON text, or, with ``schema`` (a DDL string or
-    ``StructType``), the element parsed into it. Bodies are parsed map-side, so a large
-    collection is exploded by the tasks that read it.
+    ``item`` is the element's text as the API wrote it, so numbers keep all digits; with
+    ``schema`` (a DDL string or ``StructType``) it is parsed into that. ``item_id`` is the
+    integer under ``id`` of an object. Elements of every type give a row, ``null`` too. The
+    tasks that hold the bodies cut them, without parsing an element.
     """
-    rows = (responses.filter(ok_col())
-            .select("id", "url", page_of(F.col("params")).alias("page"), "begin_timestamp",
-                    F.posexplode(F.from_json(F.col("resp_text"), "array<string>")).alias("position", "item")))
-    if schema is not None:
-        rows = rows.withColumn("item", F.from_json(F.col("item"), schema))
-    return rows
+    ship()
+    bodies = distinct_attempts(responses.filter(ok_col()), "id", "begin_timestamp", "url", page_of(F.col("params")).alias("page"), "resp_text")
+    items = bodies.mapInArrow(split_batches, "id long, begin_timestamp timestamp, url string, page int, position int, item string")
+    item_id = F.when(F.col("item").startswith("{"), F.from_json("item", "id bigint")["id"])
+    item = F.col("item") if schema is None else F.from_json("item", schema).alias("item")
+    return items.select("id", "begin_timestamp", "url", "page", "position", item_id.alias("item_id"), item)

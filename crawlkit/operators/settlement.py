@@ -1,7 +1,7 @@
 """Settlement: apply a batch of answers to the queue, issue and history tables.
 
-"The batch" is, for each queue id, its latest answer by ``begin_timestamp`` (ties to
-the later ``end_timestamp``). It is found with one partial ``max`` aggregate over a
+"The batch" is, for each queue id, its latest answer by ``begin_timestamp`` (ties go in turn
+to the later ``end_timestamp`` and the larger status, error, body and params). It is found with one partial ``max`` aggregate over a
 struct, so an id with many attempts is combined map-side, then joined to the queue on
 ``id``. Per-token numbering windows run over queue rows only, whose depth per token is
 bounded by planning (threshold plus one block).
@@ -26,23 +26,14 @@ def latest_batch(queue: DataFrame, responses: DataFrame,
     ``page``, ``per_page``, ``attempt`` (earlier failures + 1) and ``outcome``
     (``ok``, ``retry`` or ``dead``).
     """
-    answer = F.struct(
-        F.col("begin_timestamp").alias("begin"),
-        F.col("end_timestamp").alias("end"),
-        F.col("resp_status").alias("resp_status"),
-        F.col("error").alias("resp_error"),
-        ok_col().alias("ok"),
-        throttled_col().alias("throttled"),
-        items_col().alias("item_count"),
-        page_of(F.col("params")).alias("page"),
-        per_page_of(F.col("params")).alias("per_page"),
-    )
-    latest = responses.groupBy("id").agg(F.max(answer).alias("a"))
+    answer = F.struct("begin_timestamp", "end_timestamp", "resp_status", "error", "resp_text", "params")
+    # Only answers to queued rows leave their task, and only the latest body is parsed.
+    latest = (responses.join(queue.select("id"), "id", "left_semi").groupBy("id").agg(F.max(answer).alias("a")).select("id", "a.*")
+              .select("id", "resp_status", F.col("error").alias("resp_error"), ok_col().alias("ok"), throttled_col().alias("throttled"),
+                      items_col().alias("item_count"), page_of(F.col("params")).alias("page"), per_page_of(F.col("params")).alias("per_page")))
     joined = queue.join(latest, "id", "inner")
     attempt = F.col("retry_count") + 1
-    return (joined.select(*queue.columns, "a.*")
-            .drop("begin", "end")
-            .withColumn("attempt", attempt)
+    return (joined.withColumn("attempt", attempt)
             .withColumn("outcome",
                         F.when(F.col("ok"), F.lit("ok"))
                         .when(attempt >= max_retries, F.lit("dead"))

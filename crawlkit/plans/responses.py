@@ -23,3 +23,8 @@ def response_summary(spark: SparkSession, folder: str) -> DataFrame:
 def next_page_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The request for the following page of each distinct full page."""
     return ops.next_page_requests(read_table(spark, "fetch_responses", folder))
+
+
+def explode_payload(spark: SparkSession, folder: str) -> DataFrame:
+    """Every element of every usable body with its request, page and position, as the API wrote it."""
+    return ops.explode_payload(read_table(spark, "fetch_responses", folder))

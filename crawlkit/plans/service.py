@@ -8,8 +8,6 @@ period, so one claim per period takes exactly the rows those windows would take.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,13 +21,13 @@ from crawlkit.operators.fetch import FETCHED, fetch_pages
 from crawlkit.operators.quality import request_log_rows
 from crawlkit.plans.maintenance import append_request_log
 from crawlkit.schemas import QUEUE
-from crawlkit.sources import TableStore, read_table
+from crawlkit.sources import TableStore, read_table, source_label
 from crawlkit.sources.transport import RecordedApi, VirtualClock
 from crawlkit.streaming.responses import _run, new_attempts, response_stream
 
 
 def _store(spark, job, folder):
-    return TableStore.default(spark, "service", job, hashlib.sha1(folder.encode()).hexdigest()[:12])
+    return TableStore.default(spark, "service", job, source_label(folder))
 
 
 def ingest_stream(spark: SparkSession, folder: str, available_now: bool = True) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crawlkit import settings
 from crawlkit.functions import to_millis
 from crawlkit.operators import settlement as ops
-from crawlkit.sources import TableStore, read_table
+from crawlkit.sources import TableStore, read_table, source_label
 
 
 def _batch(spark, folder, max_retries=settings.MAX_RETRIES):
@@ -26,12 +26,15 @@ def apply_retry_policy(spark: SparkSession, folder: str,
 def attempt_history(spark: SparkSession, folder: str, as_of=settings.AS_OF,
                     max_retries: int = settings.MAX_RETRIES,
                     store: TableStore | None = None) -> DataFrame:
-    """History rows of the batch, appended to the history table as batch ``as_of``."""
+    """History rows of the batch, appended to the history table.
+
+    The batch is named after ``as_of`` and its source folder, so other sources keep theirs.
+    """
     store = store or TableStore.default(spark, "settle")
     history = ops.attempt_history(_batch(spark, folder, max_retries)[1], as_of)
-    store.write_batch(history, "object_history", to_millis(as_of))
-    return store.read_batches("object_history").filter(
-        F.col("batch") == str(to_millis(as_of))).drop("batch")
+    batch = f"{to_millis(as_of)}-{source_label(folder)}"
+    store.write_batch(history, "object_history", batch)
+    return store.read_batches("object_history").filter(F.col("batch") == batch).drop("batch")
 
 
 def mark_done(spark: SparkSession, folder: str, as_of=settings.AS_OF,
@@ -89,7 +92,7 @@ def settle_responses(spark: SparkSession, folder: str, as_of=settings.AS_OF,
                                read_table(spark, "object_queue", folder),
                                read_table(spark, "fetch_responses", folder), as_of)
     store.write_version(out["issues"], "issue_backlog", label)
-    store.write_batch(out["history"], "object_history", label)
+    store.write_batch(out["history"], "object_history", f"{label}-{source_label(folder)}")
     stored = store.write_version(out["queue"], "object_queue", label)
     out["batch"].unpersist()
     return stored

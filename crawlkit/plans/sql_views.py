@@ -45,7 +45,8 @@ BATCH_CTE = f"""
 latest AS (
   SELECT * FROM (
     SELECT r.*, row_number() OVER (PARTITION BY id ORDER BY begin_timestamp DESC,
-             end_timestamp DESC NULLS LAST, resp_status DESC, error DESC NULLS LAST) AS rk
+             end_timestamp DESC NULLS LAST, resp_status DESC, error DESC NULLS LAST,
+             resp_text DESC NULLS LAST, params DESC NULLS LAST) AS rk
     FROM {DISTINCT_RESPONSES} r) WHERE rk = 1),
 batch AS (
   SELECT q.*, l.resp_status, l.error AS resp_error, {OK_SQL.replace('resp_', 'l.resp_')} AS ok,

@@ -14,6 +14,7 @@ must be shared by all executors.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import time
@@ -50,6 +51,11 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def source_label(folder: str) -> str:
+    """A short label for the source folder of a batch, so that batches of two sources stay apart."""
+    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+
+
 class TableStore:
     """Versions and batches of tables under one root folder."""
 
@@ -89,12 +95,10 @@ class TableStore:
 
     def _newest_copy(self, path: str) -> str:
         """The copy below ``path`` that was completed last."""
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        done = files.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS"))
+        done = self._complete(f"{path}/*")
         if not done:
             raise FileNotFoundError(f"no complete copy of {path}")
-        return max(status.getPath().getParent().toString() for status in done)
+        return done[-1]
 
     def latest_version(self, name: str) -> str | None:
         """Label of the version of ``name`` written last, or None."""
@@ -109,22 +113,32 @@ class TableStore:
         return f"{self.root}/{name}/batch={self._label(batch_id)}"
 
     def write_batch(self, df: DataFrame, name: str, batch_id) -> None:
-        """Store one batch of an append-only table; a rerun replaces the batch."""
-        df.write.mode("overwrite").parquet(self.batch_path(name, batch_id))
+        """Store one batch of an append-only table; a rerun replaces the batch for its readers."""
+        df.write.parquet(f"{self.batch_path(name, batch_id)}/copy={time.time_ns():020d}")
+
+    def _complete(self, pattern: str) -> list[str]:
+        """Folders that match ``pattern`` and were written completely."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return sorted(status.getPath().getParent().toString() for status in found or [])
 
     def has_batches(self, name: str) -> bool:
         """True when the append-only table ``name`` has a batch."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/batch=*")
-        return bool(pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern))
+        return bool(self._complete(f"{self.root}/{name}/batch=*/copy=*"))
 
     def read_batches(self, name: str, schema=None) -> DataFrame:
-        """All batches of an append-only table, with the batch id as column ``batch``."""
+        """All batches of an append-only table, with the batch id as column ``batch``.
+
+        Without a batch the table is empty, which needs a ``schema``.
+        """
+        newest = {path.rsplit("/", 1)[0]: path for path in self._complete(f"{self.root}/{name}/batch=*/copy=*")}
         reader = self.spark.read
         if schema is not None:
-            reader = reader.schema(T.StructType(list(schema.fields) + [
-                T.StructField("batch", T.StringType())]))
-        return reader.option("basePath", f"{self.root}/{name}").parquet(
-            f"{self.root}/{name}/batch=*")
+            schema = T.StructType([*schema.fields, T.StructField("batch", T.StringType()), T.StructField("copy", T.StringType())])
+            if not newest:
+                return self.spark.createDataFrame([], schema).drop("copy")
+            reader = reader.schema(schema)
+        return reader.option("basePath", f"{self.root}/{name}").parquet(*newest.values()).drop("copy")
 
     def _record(self, name: str, version: str) -> None:
         row = [(name, version, time.time_ns())]

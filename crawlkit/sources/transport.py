@@ -69,7 +69,7 @@ class RecordedApi:
         rec = self.recorded.select(
             "url", page_of(F.col("params")).alias("page"),
             per_page_of(F.col("params")).alias("per_page"),
-            F.struct("begin_timestamp", "resp_status", "resp_headers", "resp_text").alias("a"))
+            F.struct("begin_timestamp", "resp_status", "resp_text", "resp_headers").alias("a"))
         return (rec.groupBy("url", "page", "per_page").agg(F.max("a").alias("a"))
                 .select("url", "page", "per_page",
                         F.col("a.resp_status").alias("_rec_status"),
@@ -94,7 +94,9 @@ class RecordedAnswers:
 
 
 class RealClock:
-    """Wall-clock time in epoch microseconds; waiting sleeps."""
+    """Wall-clock time in epoch microseconds; waiting sleeps and calls overlap."""
+
+    live = True
 
     def now_us(self) -> int:
         return time.time_ns() // 1000
@@ -104,9 +106,15 @@ class RealClock:
         if delay > 0:
             time.sleep(delay)
 
+    def end_of(self, begin_us: int) -> int:
+        """When a call that began at ``begin_us`` ends, asked right after it."""
+        return self.now_us()
+
 
 class VirtualClock:
-    """Simulated time for replays: waiting moves the clock, each call takes ``call_us``."""
+    """Time of a replay: nothing waits, and each call takes ``call_us``."""
+
+    live = False
 
     def __init__(self, start_us: int = 0, call_us: int = 250_000):
         self.t = start_us
@@ -115,8 +123,5 @@ class VirtualClock:
     def now_us(self) -> int:
         return self.t
 
-    def wait_until(self, t_us: int) -> None:
-        self.t = max(self.t, t_us)
-
-    def after_call(self) -> None:
-        self.t += self.call_us
+    def end_of(self, begin_us: int) -> int:
+        return begin_us + self.call_us

@@ -189,7 +189,7 @@ def test_leaked_header_is_removed_ignoring_case(spark):
 def test_explode_payload_round_trip(spark):
     rows = [response_row(1, 1, 200, page(3)), response_row(2, 1, 200, "[]"),
             response_row(3, 1, 200, '[{"id": 1'), response_row(4, 1, 500, page(2)),
-            response_row(5, 1, 200, '[{"id": 7, "body": "a\\tb"}, 5, "x"]')]
+            response_row(5, 1, 200, '[{"id": 7, "body": "a\\tb"}, 1.10, "{\\"id\\": 5}", null, [1e2, []]]')]
     df = spark.createDataFrame(rows, schemas.RESPONSES)
     items = responses.explode_payload(df).collect()
     by_id = {}
@@ -197,7 +197,8 @@ def test_explode_payload_round_trip(spark):
         by_id.setdefault(r.id, []).append((r.position, r.item))
     assert sorted(by_id) == [1, 5]
     assert [p for p, _ in sorted(by_id[1])] == [0, 1, 2]
-    assert sorted(by_id[5])[0][1] == '{"id":7,"body":"a\\tb"}'
+    assert [i for _, i in sorted(by_id[5])] == ['{"id": 7, "body": "a\\tb"}', "1.10", '"{\\"id\\": 5}"', "null", "[1e2, []]"]
+    assert {r.item_id for r in items if r.id == 5} == {7, None}
     typed = (responses.explode_payload(df, "id bigint, body string")
              .filter((F.col("id") == 5) & (F.col("position") == 0)).collect())
     assert typed[0].item.body == "a\tb" and typed[0].item.id == 7

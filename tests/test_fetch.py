@@ -1,6 +1,7 @@
 """Fetching through injected transports and a virtual clock: no network, no sleeping."""
 
 import sys
+import time
 
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from crawlkit import schemas
 from crawlkit.operators import fetch
 from crawlkit.operators.queue import attach_credentials, build_requests
-from crawlkit.sources.transport import Answer, RecordedApi, VirtualClock
+from crawlkit.sources.transport import Answer, RecordedApi, RealClock, VirtualClock
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -91,12 +92,19 @@ def test_recorded_api_answers_latest_or_404(spark):
 
 
 class PagedTransport:
-    """Made-up API for the test: a collection of 250 items in pages of 100."""
+    """Made-up API for the test: a collection of 250 items in pages of 100, each after a moment."""
+
+    def __init__(self, seconds=0.0):
+        self.seconds = seconds
+
+    def prepare(self, requests):
+        return requests
 
     def executor(self):
         return self
 
     def call(self, row):
+        time.sleep(self.seconds)
         left = max(0, 250 - (row["page"] - 1) * 100)
         return Answer(200, "{}", "[" + ",".join("{}" for _ in range(min(100, left))) + "]")
 
@@ -106,3 +114,23 @@ def test_collection_pages_table_function(spark):
     spark.createDataFrame([("u/1/comments",)], "url string").createOrReplaceTempView("seeds")
     got = spark.sql("SELECT s.url, p.* FROM seeds s, LATERAL collection_pages(s.url) p").collect()
     assert [(r.page, r.item_count, r.is_last) for r in got] == [(1, 100, False), (2, 100, False), (3, 50, True)]
+
+
+def test_tokens_of_one_task_do_not_wait_for_each_other(spark):
+    """50 tokens with three calls each: 45 seconds one after another, under one if they overlap."""
+    got = fetch.fetch_pages(_requests(spark, 50, 3), PagedTransport(0.3), clock=RealClock(), spacing_ms=100, partitions=1, in_flight=150).collect()
+    assert len({r.id for r in got}) == len(got) == 150
+    starts = sorted(r.begin_timestamp for r in got)
+    assert (max(r.end_timestamp for r in got) - starts[0]).total_seconds() < 5
+    for token in range(1, 51):
+        own = sorted(r.begin_timestamp for r in got if r.token_id == token)
+        assert all((b - a).total_seconds() >= 0.1 for a, b in zip(own, own[1:]))
+
+
+def test_live_walks_end_with_the_first_short_page(spark):
+    seeds = spark.createDataFrame([(i, i % 3, f"u/{i}/comments", "{}", {"Authorization": "x"}) for i in range(9)],
+                                  "id long, token_id long, url string, headers string, request_headers map<string,string>")
+    seeds = seeds.withColumn("execute_at", F.lit(None).cast("timestamp"))
+    got = fetch.walk_collections(seeds, PagedTransport(0.05), clock=RealClock(), spacing_ms=20, partitions=1).collect()
+    want = [(i, p, n, last) for i in range(9) for p, n, last in [(1, 100, False), (2, 100, False), (3, 50, True)]]
+    assert sorted((r.id, r.page, r.item_count, r.is_last) for r in got) == want

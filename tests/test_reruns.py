@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from crawlkit.functions import body_is_array
 from crawlkit.operators import comments, settlement
-from crawlkit.plans import maintenance, planning
+from crawlkit.plans import fetching, maintenance, planning
+from crawlkit.plans import settlement as settlement_jobs
 from crawlkit.sources import TableStore, read_table
 from crawlkit.streaming import responses as streams
 
@@ -84,3 +85,37 @@ def test_a_comment_beside_another_value_is_kept(spark):
     row = read_table(spark, "fetch_responses", data_dir("sf0.001")).filter("resp_status = 200").limit(1)
     mixed = row.withColumn("resp_text", F.lit('[1, {"id": 7, "body": "x"}, null, "y"]'))
     assert [r.comment_id for r in comments.comment_versions(mixed).collect()] == [7]
+
+
+def test_two_sources_keep_their_log_and_history(spark, sf0001):
+    rows = read_table(spark, "fetch_responses", sf0001)
+    even = F.pmod(F.xxhash64("url"), F.lit(2)) == 0
+    tables = {"issue_backlog": read_table(spark, "issue_backlog", sf0001), "object_queue": read_table(spark, "object_queue", sf0001)}
+    a, b = _folder(fetch_responses=rows.filter(even), **tables), _folder(fetch_responses=rows.filter(~even), **tables)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="crawlkit-sources-"))
+    for folder in (a, b, a):
+        maintenance.write_request_log(spark, folder, store=store)
+        settlement_jobs.attempt_history(spark, folder, store=store)
+    assert store.read_batches("request_log").count() == rows.distinct().count()
+    answered = read_table(spark, "object_queue", sf0001).join(rows, "id", "left_semi").count()
+    assert store.read_batches("object_history").count() >= answered > 0
+
+
+def test_crawl_without_an_enabled_token(spark, sf0001):
+    """Nothing can be planned, so every issue stays pending; a walk needs no token."""
+    names = ["issue_backlog", "fetch_responses", "api_tokens"]
+    tables = {n: read_table(spark, n, sf0001) for n in names}
+    folder = _folder(**tables | {"api_tokens": tables["api_tokens"].withColumn("is_enable", F.lit(False))})
+    store = lambda: TableStore(spark, tempfile.mkdtemp(prefix="crawlkit-disabled-"))
+    got = fetching.crawl_until_done(spark, folder, store=store())
+    todo = tables["issue_backlog"].filter("comment_state = 'TO_DO'").select("url").distinct()
+    assert {(r.url, r.outcome, r.pages_ok, r.items) for r in got.collect()} == {(r.url, "pending", 0, 0) for r in todo.collect()}
+    pages = [fetching.fetch_all_pages(spark, f, store=store()).collect() for f in (folder, sf0001)]
+    assert sorted(pages[0]) == sorted(pages[1])
+
+
+def test_the_larger_body_and_params_win_a_tie(spark, sf0001):
+    queue = read_table(spark, "object_queue", sf0001).limit(1).withColumn("retry_count", F.lit(0))
+    row = read_table(spark, "fetch_responses", sf0001).filter("resp_status = 200").limit(1).drop("id").crossJoin(queue.select("id"))
+    short, broken = (row.withColumn("resp_text", F.lit(t)).select(*row.columns) for t in ("[]", "[{"))
+    assert settlement.latest_batch(queue, short.unionByName(broken)).first().outcome == "retry"
