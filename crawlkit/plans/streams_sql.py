@@ -35,10 +35,10 @@ SELECT comment_id, issue_url, user_login, updated_at, body FROM c
 RETRY_STATE_STREAM_SQL = f"""
 WITH a AS (SELECT id, begin_timestamp, end_timestamp, resp_status, {OK_SQL} AS ok FROM {DISTINCT_RESPONSES}),
 s AS (SELECT *, sum(CASE WHEN ok THEN 1 ELSE 0 END) OVER (
-                  PARTITION BY id ORDER BY begin_timestamp, end_timestamp NULLS LAST
+                  PARTITION BY id ORDER BY begin_timestamp, end_timestamp NULLS LAST, ok, resp_status
                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seg FROM a),
 c AS (SELECT *, sum(CASE WHEN ok THEN 0 ELSE 1 END) OVER (
-                  PARTITION BY id, seg ORDER BY begin_timestamp, end_timestamp NULLS LAST
+                  PARTITION BY id, seg ORDER BY begin_timestamp, end_timestamp NULLS LAST, ok, resp_status
                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n FROM s)
 SELECT id, begin_timestamp, resp_status,
        CASE WHEN ok THEN 'ok' WHEN n % 10 = 0 THEN 'dead' ELSE 'retry' END AS outcome,

@@ -170,7 +170,7 @@ def label_attempts(attempts: DataFrame, max_retries: int) -> DataFrame:
     A success resets the count; every ``max_retries``-th failure since the last reset is
     dead and resets it too.
     """
-    order = [F.col("begin_timestamp"), F.col("end_timestamp").asc_nulls_last(), F.col("h64")]
+    order = [F.col("begin_timestamp"), F.col("end_timestamp").asc_nulls_last(), F.col("ok"), F.col("resp_status"), F.col("h64")]
     running = Window.partitionBy("id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     since = Window.partitionBy("id", "_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     counted = (attempts.withColumn("_run", F.sum(F.col("ok").cast("int")).over(running))

@@ -4,7 +4,7 @@ import pytest
 
 from conftest import assert_same_rows, data_dir, duck
 from crawlkit.plans import (
-    fetching, fetching_sql, maintenance, maintenance_sql, planning, planning_sql, reports, reports_sql,
+    collections, collections_sql, fetching, fetching_sql, maintenance, maintenance_sql, planning, planning_sql, reports, reports_sql,
     responses, responses_sql, settlement, settlement_sql, streams, streams_sql,
 )
 
@@ -58,6 +58,10 @@ PAIRS = [
     (maintenance.claim_due_requests, maintenance_sql.CLAIM_DUE_REQUESTS_SQL),
     (maintenance.expire_stale_rows, maintenance_sql.EXPIRE_STALE_ROWS_SQL),
     (maintenance.load_comments, maintenance_sql.LOAD_COMMENTS_SQL),
+    (collections.collection_size_estimate, collections_sql.COLLECTION_SIZE_ESTIMATE_SQL),
+    (collections.discover_issues, collections_sql.DISCOVER_ISSUES_SQL),
+    (collections.store_bodies_once, collections_sql.STORE_BODIES_ONCE_SQL),
+    (collections.queue_versions, collections_sql.QUEUE_VERSIONS_SQL),
     (fetching.fetch_pages, fetching_sql.FETCH_PAGES_SQL),
     (fetching.fetch_all_pages, fetching_sql.FETCH_ALL_PAGES_SQL),
     (streams.stream_request_log, streams_sql.STREAM_REQUEST_LOG_SQL),
