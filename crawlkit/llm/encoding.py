@@ -12,6 +12,7 @@ import unicodedata
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32]] = True
@@ -81,9 +82,21 @@ class Encoder:
             return 0
         return 1 + (len(word) + 1 < len(piece)) if self.suffix else len(piece.encode())
 
+    def _covered(self, new: list[str]) -> np.ndarray:
+        """``_plain`` of every piece; those of ASCII letters, which most are, are found at once."""
+        texts = pa.array(new)
+        simple = pc.match_substring_regex(texts, r"^ [A-Za-z]+[.,;:!?]*$").to_numpy(zero_copy_only=False)
+        if self.suffix:
+            covered = 1 + pc.match_substring_regex(texts, r"[.,;:!?]$").to_numpy(zero_copy_only=False).astype(np.int64)
+        else:
+            covered = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+        for i in np.flatnonzero(~simple).tolist():
+            covered[i] = self._plain(new[i])
+        return covered
+
     def _learn(self, new: list[str], group: int = 500) -> None:
         """Encodes unknown pieces, many in one call; plain words are told apart by what their tokens cover."""
-        covered = np.fromiter(map(self._plain, new), np.int64, len(new))
+        covered = self._covered(new)
         plain = [w for w, c in zip(new, covered) if c]
         if plain:
             self.tokenizer.encode_special_tokens = True
@@ -119,7 +132,7 @@ class Encoder:
         parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)).dictionary_encode()
         if len(self.known) > self.keep:
             self._clear()
-        words = parts.dictionary.to_pylist()
+        words = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
         if new := [w for w in words if w not in self.known]:
             self._learn(new)
         starts = np.cumsum(self.sizes) - self.sizes
