@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 
 from crawlkit import settings
 from crawlkit.functions import add_ms, collection_base, issue_url_of, object_type_of, page_of, per_page_of, timestamp_of
-from crawlkit.operators.comments import comment_objects
+from crawlkit.operators.comments import comment_objects, comment_versions
 from crawlkit.operators.common import broadcast_if_small, number_rows
+from crawlkit.operators.graph import connected_groups
 from crawlkit.operators.responses import items_col, ok_col
 
 #: A comment of which only the id and the kind of its body matter.
@@ -25,20 +26,51 @@ def fetched_pages(responses: DataFrame) -> DataFrame:
             .groupBy("url", "per_page", "page").agg(F.max("items").alias("items")))
 
 
-def first_gaps(responses: DataFrame) -> DataFrame:
-    """Per collection and page size, the first missing ``page``, for collections without a known end.
+def unbroken_pages(responses: DataFrame) -> DataFrame:
+    """Per collection and page size: how many pages from 1 on are there without a gap, and whether one of them is the end.
 
-    A collection has ended when a page before the gap never was a full one, whatever the page size.
+    The end is a page that never was a full one.
     """
     counted = F.col("page") >= 1
     order = Window.partitionBy("url", "per_page", counted).orderBy("page")
     # Pages are numbered from 1 without a gap exactly as long as each equals its rank.
-    unbroken = counted & (F.col("page") == F.row_number().over(order))
-    sizes = fetched_pages(responses).withColumn("_unbroken", unbroken).groupBy("url", "per_page").agg(
-        (F.coalesce(F.max(F.when(F.col("_unbroken"), F.col("page"))), F.lit(0)) + 1).alias("page"),
-        F.max(F.col("_unbroken") & (F.col("items") < F.col("per_page"))).alias("_ended"))
-    ended = sizes.filter("_ended").select("url").distinct()
-    return sizes.drop("_ended").join(ended, "url", "left_anti")
+    pages = fetched_pages(responses).withColumn("_unbroken", counted & (F.col("page") == F.row_number().over(order)))
+    return pages.groupBy("url", "per_page").agg(F.count_if("_unbroken").cast("int").alias("pages"),
+                                                F.max(F.col("_unbroken") & (F.col("items") < F.col("per_page"))).alias("ended"))
+
+
+def first_gaps(responses: DataFrame) -> DataFrame:
+    """Per collection and page size, the first missing ``page``, for collections whose end isn't known by any page size."""
+    sizes = unbroken_pages(responses)
+    ended = sizes.filter("ended").select("url").distinct()
+    return sizes.join(ended, "url", "left_anti").select("url", "per_page", (F.col("pages") + 1).alias("page"))
+
+
+def assemble_threads(responses: DataFrame) -> DataFrame:
+    """One row per issue whose comments were fetched, with the whole thread in reading order.
+
+    Each comment appears once, in its latest version. ``complete`` says whether all pages up to
+    the last one are there.
+    """
+    answers = responses.filter(F.col("url").endswith(settings.COMMENTS_SUFFIX))
+    versions = comment_versions(answers).groupBy("issue_url", "comment_id").agg(
+        F.max(F.struct("updated_at", "seen_at", "body", "user_login", "created_at")).alias("v"))
+    entry = F.struct(F.col("v.created_at").isNull().alias("late"), F.col("v.created_at").alias("created_at"), F.col("comment_id").alias("id"),
+                     F.col("v.user_login").alias("login"), F.col("v.body").alias("body"))
+    threads = versions.groupBy("issue_url").agg(F.sort_array(F.collect_list(entry)).alias("thread"))
+    ends = unbroken_pages(answers).groupBy(issue_url_of(F.col("url")).alias("issue_url")).agg(F.max("ended").alias("complete"))
+    in_order = F.transform("thread", lambda c: F.struct(c["id"].alias("id"), c["login"].alias("login"), c["created_at"].alias("created_at"), c["body"].alias("body")))
+    return ends.join(threads, "issue_url", "left").select(
+        "issue_url", F.coalesce(F.size("thread"), F.lit(0)).cast("long").alias("comments"), "complete",
+        F.coalesce(in_order, F.array().cast("array<struct<id:bigint,login:string,created_at:timestamp,body:string>>")).alias("thread"))
+
+
+def linked_issue_groups(responses: DataFrame) -> DataFrame:
+    """Issues that name each other, directly or through others: each with its group's first URL and size."""
+    links = issue_mentions(responses).select(F.col("issue_url").alias("a"), F.col("url").alias("b")).filter("a <> b").distinct()
+    members = connected_groups(links)
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("issues"))
+    return members.join(sizes, "group").select(F.col("node").alias("issue_url"), F.col("group").alias("group_url"), "issues")
 
 
 def resume_collections(responses: DataFrame, queue: DataFrame, tokens: DataFrame, as_of=settings.AS_OF,

@@ -51,6 +51,13 @@ def _no_json(constant: str):
     raise ValueError(f"{constant} is no JSON")
 
 
+SERVED = T.StructType(list(FETCHED.fields) + [
+    T.StructField("item_count", T.IntegerType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("outcome", T.StringType()),
+])
+
+
 def _json_array_length(text) -> int | None:
     """Length of a body that is one JSON array, else None."""
     if not isinstance(text, str) or not text:
@@ -113,7 +120,7 @@ def _frames(records: Iterator[dict], schema, batch_rows: int):
     """Frames of up to ``batch_rows`` records each."""
     import pandas as pd
     while chunk := list(islice(records, batch_rows)):
-        yield pd.DataFrame.from_records(chunk, columns=[f.name for f in schema.fields])
+        yield pd.DataFrame(chunk, columns=[f.name for f in schema.fields])
 
 
 def _single(row: dict):
@@ -142,6 +149,34 @@ def _pages(rows: Iterator[dict], per_page: int):
         page += 1
 
 
+def _to_the_end(rows: Iterator[dict], max_retries: int):
+    """A walk from a queued request to the end of its collection, with retries of each page.
+
+    ``rows`` holds the request, once per recorded page from its own on. Notes in each record
+    how often the page has been tried and what follows: ``next``, ``complete``, ``retry`` or ``dead``.
+    """
+    first = row = next(rows)
+    page, per_page, failures, outcome, request = first["page"], first["per_page"], first["retry_count"], "next", dict(first)
+    while outcome in ("next", "retry"):
+        while row is not None and row["_rec_page"] is not None and row["_rec_page"] < page:
+            row = next(rows, None)
+        found = row is not None and row["_rec_page"] == page
+        record = yield request | {k: v for k, v in (row if found else first).items() if k.startswith("_rec_")} | {"_rec_found": found}
+        items = _json_array_length(record["resp_text"]) if 1 <= record["resp_status"] <= 399 else None
+        record["item_count"], record["attempt"] = items or 0, failures + 1
+        if items is None:
+            failures += 1
+            outcome = "dead" if failures >= max_retries else "retry"
+        else:
+            failures, outcome = 0, "next" if items >= per_page else "complete"
+            page += 1
+            request |= {"page": page, "params": json.dumps({"per_page": per_page, "page": page}),
+                        "request_url": f"{first['url']}?per_page={per_page}&page={page}"}
+        record["outcome"] = outcome
+        if record["resp_status"] in settings.THROTTLE_STATUSES:
+            record["pause_us"] = settings.THROTTLE_SHIFT_SECS * 1_000_000
+
+
 def request_rows(requests: DataFrame) -> DataFrame:
     """Adds page, page size, slot and the redacted stored headers to a request table."""
     return requests.withColumns({
@@ -222,6 +257,36 @@ def walk_collections(seeds: DataFrame, transport, clock=None,
     return ordered.mapInPandas(run, WALKED)
 
 
+def serve_requests(requests: DataFrame, transport, clock=None, spacing_ms: int = settings.SPACING_MS,
+                   max_retries: int = settings.MAX_RETRIES, partitions: int | None = None,
+                   batch_rows: int = 256, in_flight: int = 32) -> DataFrame:
+    """Works off queued requests: every attempt at each of their pages, until the last page or the last retry.
+
+    ``requests`` is what ``fetch_pages`` takes, with ``retry_count``. A failed page is asked for
+    again when its token is free; a throttled token pauses.
+    """
+    from crawlkit.workers import ship
+    ship()
+    clock = clock or RealClock()
+    rows = request_rows(requests)
+    if hasattr(transport, "latest"):
+        recorded = transport.latest().withColumnsRenamed({"url": "_rec_url", "page": "_rec_page", "per_page": "_rec_size"})
+        rows = rows.join(recorded, (F.col("url") == F.col("_rec_url")) & (F.col("per_page") == F.col("_rec_size")) & (F.col("page") <= F.col("_rec_page")), "left")
+    else:
+        rows = transport.prepare(rows).withColumn("_rec_page", F.lit(None).cast("int"))
+    parts = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartition(parts, "token_id").sortWithinPartitions("_slot_us", "id", "_rec_page")
+    caller = transport.executor()
+
+    def run(batches):
+        queued = (list(rows) if clock.live else rows for _, rows in groupby(_rows(batches), key=lambda r: r["id"]))
+        walks = ((row["token_id"], row["_slot_us"], _to_the_end(chain([row], rows), max_retries)) for rows in map(iter, queued) for row in [next(rows)])
+        call = partial(_attempt, caller, clock=clock, before=None, after=None, on_error=None)
+        yield from _frames(run_walks(walks, call, clock, spacing_ms * 1000, in_flight), SERVED, batch_rows)
+
+    return ordered.mapInPandas(run, SERVED)
+
+
 def collection_pages_udtf(transport, token_value: str | None = None,
                           per_page: int = settings.PER_PAGE, max_pages: int | None = None):
     """A table function walking one collection's pages, for ``LATERAL`` use in SQL.

@@ -22,7 +22,8 @@ def run_walks(walks: Iterator[tuple[object, int | None, Walk]], call: Callable[[
 
     ``walks`` gives (token, planned start in epoch microseconds or None, walk). A token's calls
     start ``spacing_us`` apart or more, whether or not earlier ones have ended; a walk's next
-    request starts after the answer to its last. Up to ``in_flight`` calls run at once, and up
+    request starts after the answer to its last. A walk may put ``pause_us`` into a record: the
+    token then waits that much longer. Up to ``in_flight`` calls run at once, and up
     to ``ahead`` walks wait in memory. On a clock that is not live, calls run one after another
     in their own time.
     """
@@ -35,6 +36,7 @@ def run_walks(walks: Iterator[tuple[object, int | None, Walk]], call: Callable[[
                 free[token] = begin + spacing_us
                 record = call(request, begin)
                 request = _following(walk, record)
+                free[token] += record.get("pause_us", 0)
                 yield record
         return
 
@@ -74,6 +76,7 @@ def run_walks(walks: Iterator[tuple[object, int | None, Walk]], call: Callable[[
                     token, walk = running.pop(future)
                     record = future.result()
                     request = _following(walk, record)
+                    free[token] += record.get("pause_us", 0)
                     if request is None:
                         held -= 1
                     else:

@@ -70,3 +70,16 @@ steps AS (
 SELECT day AS version, id, CASE WHEN gone THEN 'delete' ELSE 'update' END AS change, CASE WHEN NOT gone THEN retries::INTEGER END AS retry_count
 FROM steps WHERE n > 0
 """
+
+# Labels spread along the links until none changes.
+LINKED_ISSUE_GROUPS_SQL = f"""
+WITH RECURSIVE {ELEMENTS_CTE.strip()},
+named AS (
+  SELECT issue_url, unnest(regexp_extract_all(regexp_replace(' ' || body || ' ', '([^0-9A-Za-z_])', '\\1\\1', 'g'),
+                                              '[^0-9A-Za-z_]##([1-9][0-9]*)[^0-9A-Za-z_]', 1)) AS number
+  FROM comments WHERE body_type = 'VARCHAR'),
+links AS (SELECT DISTINCT issue_url AS a, regexp_replace(issue_url, '[^/]*$', '') || number AS b FROM named),
+sides AS (SELECT a, b FROM links WHERE a <> b UNION SELECT b, a FROM links WHERE a <> b),
+reached AS (SELECT a, a AS b FROM sides UNION SELECT r.a, s.b FROM reached r JOIN sides s ON r.b = s.a)
+SELECT a AS issue_url, min(b) AS group_url, count(*) AS issues FROM reached GROUP BY a
+"""

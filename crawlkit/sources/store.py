@@ -126,6 +126,10 @@ class TableStore:
         """True when the append-only table ``name`` has a batch."""
         return bool(self._complete(f"{self.root}/{name}/batch=*/copy=*"))
 
+    def has_batch(self, name: str, batch_id) -> bool:
+        """True when the append-only table ``name`` has this batch."""
+        return bool(self._complete(f"{self.batch_path(name, batch_id)}/copy=*"))
+
     def read_batches(self, name: str, schema=None) -> DataFrame:
         """All batches of an append-only table, with the batch id as column ``batch``.
 

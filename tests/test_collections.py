@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir, duck
 from crawlkit import schemas
-from crawlkit.operators.collections import discover_issues, first_gaps
+from crawlkit.operators.collections import assemble_threads, discover_issues, first_gaps
+from crawlkit.operators.graph import connected_groups
+from crawlkit.operators.payload import payload_schema
 from crawlkit.plans import collections, collections_sql
 from crawlkit.sources import TableStore, read_table
 from crawlkit.sources.keyed import KeyedTable
@@ -102,3 +104,28 @@ def test_each_day_of_the_queue_can_be_read(spark):
                 else:
                     state[c.id] = type(state[c.id])(**state[c.id].asDict() | {"retry_count": c.retry_count})
         assert {r.id: r for r in table.read(int(f"{day:%Y%m%d}")).collect()} == state
+
+
+def test_groups_of_a_long_path_and_a_star(spark):
+    path = [(f"p{i:03}", f"p{i + 1:03}") for i in range(200)]
+    star = [("s0", f"s{i}") for i in range(1, 300)]
+    links = [(b, a) if i % 3 else (a, b) for i, (a, b) in enumerate(path + star + [("x", "x")])]
+    got = {r.node: r.group for r in connected_groups(spark.createDataFrame(links, "a string, b string")).collect()}
+    assert got == {n: "p000" for link in path for n in link} | {n: "s0" for link in star for n in link}
+
+
+def test_threads_hold_the_latest_version_in_reading_order(spark):
+    first = '[{"id": 2, "created_at": "2024-01-01T00:00:00Z", "updated_at": "2024-01-02T00:00:00Z", "body": " new\\n", "user": {"login": "a"}}, {"id": 3}]'
+    again = '[{"id": 2, "created_at": "2024-01-01T00:00:00Z", "updated_at": "2024-01-01T00:00:00Z", "body": "old"}, {"id": 1, "created_at": "2024-01-01T00:00:00Z"}]'
+    got = {r.issue_url: r for r in assemble_threads(answers(spark, ("u/1/comments", 1, first), ("u/1/comments", 1, again), ("u/1/comments", 2, "[]"),
+                                                            ("u/2/comments", 2, "[]"), ("u/3/events", 1, "[]"))).collect()}
+    assert [(c.id, c.login, c.body) for c in got["u/1"].thread] == [(1, None, None), (2, "a", " new\n"), (3, None, None)]
+    assert {u: (r.comments, r.complete) for u, r in got.items()} == {"u/1": (3, True), "u/2": (0, False)}
+
+
+def test_fields_and_types_of_bodies(spark):
+    long_number = "1" * 900
+    body = '{"a": [1, 2.0, {"b": null}], "a": "x", "c d": {}, "n": %s, "e": 1e5, "t": true}' % long_number
+    got = {(r.path, r.json_type): r.occurrences for r in payload_schema(answers(spark, ("u/1/comments", 1, body), ("u/1/comments", 1, "[1"), ("u/1/comments", 1, None))).collect()}
+    assert got == {("$", "object"): 1, ("$.a", "array"): 1, ("$.a", "string"): 1, ("$.a[]", "integer"): 1, ("$.a[]", "decimal"): 1, ("$.a[]", "object"): 1,
+                   ("$.a[].b", "null"): 1, ("$.c d", "object"): 1, ("$.n", "integer"): 1, ("$.e", "decimal"): 1, ("$.t", "boolean"): 1}

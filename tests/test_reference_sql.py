@@ -5,7 +5,7 @@ import pytest
 from conftest import assert_same_rows, data_dir, duck
 from crawlkit.plans import (
     collections, collections_sql, fetching, fetching_sql, maintenance, maintenance_sql, planning, planning_sql, reports, reports_sql,
-    responses, responses_sql, settlement, settlement_sql, streams, streams_sql,
+    responses, responses_sql, service, settlement, settlement_sql, streams, streams_sql,
 )
 
 PAIRS = [
@@ -59,6 +59,8 @@ PAIRS = [
     (maintenance.expire_stale_rows, maintenance_sql.EXPIRE_STALE_ROWS_SQL),
     (maintenance.load_comments, maintenance_sql.LOAD_COMMENTS_SQL),
     (collections.collection_size_estimate, collections_sql.COLLECTION_SIZE_ESTIMATE_SQL),
+    (collections.linked_issue_groups, collections_sql.LINKED_ISSUE_GROUPS_SQL),
+    (service.drain_queue, fetching_sql.DRAIN_QUEUE_SQL),
     (collections.discover_issues, collections_sql.DISCOVER_ISSUES_SQL),
     (collections.store_bodies_once, collections_sql.STORE_BODIES_ONCE_SQL),
     (collections.queue_versions, collections_sql.QUEUE_VERSIONS_SQL),

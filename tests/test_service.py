@@ -2,14 +2,20 @@
 
 import os
 import shutil
+import sys
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark import cloudpickle
 
 from conftest import data_dir
 from crawlkit.operators import settlement
 from crawlkit.plans import service
-from crawlkit.sources import read_table
+from crawlkit.sources import TableStore, read_table
+from crawlkit.sources.transport import Answer, VirtualClock
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _folder_with(names):
@@ -45,13 +51,58 @@ def test_ingest_stream_logs_each_request_once(spark):
     assert "token tkn_" not in text
 
 
-def test_run_cycle_accounts_for_every_dispatched_row(spark):
-    from crawlkit.sources import TableStore
-    folder = data_dir("sf0.001")
-    store = TableStore(spark, tempfile.mkdtemp(prefix="crawlkit-cycle-"))
-    periods = service.run_cycle(spark, folder, periods=2, store=store).orderBy("period").collect()
-    assert [p.period for p in periods] == [0, 1]
-    assert periods[0].planned > 0
-    for p in periods:
-        assert p.ok + p.retried + p.dead == p.dispatched
-    assert periods[1].queued <= periods[0].queued + periods[1].planned
+def test_the_cycle_ends_when_every_issue_is_done(spark):
+    """Two issues a token and pass: several passes over the same tables, each attempt logged once."""
+    folder, store = data_dir("sf0.001"), TableStore(spark, tempfile.mkdtemp(prefix="crawlkit-cycle-"))
+    passes = service.run_cycle(spark, folder, store=store).collect()
+    crawl = service.Crawl(spark, folder, store)
+    assert crawl.issues().filter("comment_state = 'TO_DO'").count() == 0 == crawl.queue.read().count()
+    attempts = sum(p.attempts for p in passes)
+    assert attempts == store.read_batches("request_log").count() == store.read_batches("object_history").count() > 0
+    log = " ".join(str(r.req_headers) for r in store.read_batches("request_log").collect())
+    assert "token" not in log
+
+
+def test_a_drain_goes_on_after_a_stop_between_two_writes(spark, monkeypatch):
+    folder, store = data_dir("sf0.001"), TableStore(spark, tempfile.mkdtemp(prefix="crawlkit-drain-"))
+    write = TableStore.write_batch
+
+    def fail_at_history(self, df, name, batch):
+        if name == "object_history":
+            raise InterruptedError
+        write(self, df, name, batch)
+
+    monkeypatch.setattr(TableStore, "write_batch", fail_at_history)
+    with pytest.raises(InterruptedError):
+        service.drain_queue(spark, folder, store=store)
+    before = store.read_batches("attempts").count()
+    monkeypatch.setattr(TableStore, "write_batch", write)
+    got = service.drain_queue(spark, folder, store=store)
+    assert store.read_batches("attempts").count() == before == sum(r.attempts for r in got.collect())
+    assert store.read_batches("request_log").count() == store.read_batches("object_history").count() == before
+    left = {r.id for r in got.collect() if r.outcome == "left"}
+    assert {r.id for r in service.Crawl(spark, folder, store).queue.read().collect()} == left
+
+
+class ShortPages:
+    """Made-up API for the test: throttles each page's first call, then answers one item."""
+
+    def prepare(self, requests):
+        return requests
+
+    def executor(self):
+        self.asked = set()
+        return self
+
+    def call(self, row):
+        again = row["id"] in self.asked
+        self.asked.add(row["id"])
+        return Answer(200, "{}", "[1]") if again else Answer(429, "{}", "{}")
+
+
+def test_a_drain_through_a_live_transport(spark):
+    folder, store = data_dir("sf0.001"), TableStore(spark, tempfile.mkdtemp(prefix="crawlkit-live-"))
+    got = service.drain_queue(spark, folder, store=store, transport=ShortPages(), clock=VirtualClock(0)).collect()
+    served = [r for r in got if r.outcome == "complete"]
+    assert served and all((r.attempts, r.pages_ok, r.items) == (2, 1, 1) for r in served)
+    assert {r.outcome for r in got} <= {"complete", "left", "expired", "dead"}
