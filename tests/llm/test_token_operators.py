@@ -93,7 +93,22 @@ def test_packing_places_every_id_once(spark):
 
 def test_windows_are_filled_with_like_documents():
     documents = [np.array([1, 2, 3] * 4), np.array([7, 8, 9] * 4), np.array([1, 2, 3] * 3 + [5]), np.array([7, 8, 9] * 3 + [6]), np.array([20, 21])]
-    assert packing.fill_order(documents, window=22, query_terms=8)[:2] == [0, 2]
+    idf = packing.term_weights(np.bincount(np.concatenate([np.unique(d) for d in documents])), len(documents))
+    assert packing.fill_order(documents, idf, window=22, query_terms=8)[:2] == [0, 2]
+
+
+def test_like_documents_meet_across_shards(spark):
+    """Ten documents on each of 60 topics, dealt over the ids: windows hold one topic or two, though a shard holds a tenth of the corpus."""
+    made = random.Random(3)
+    topics = [["".join(made.choices("bcdfgklmnprst", k=7)) for _ in range(12)] for _ in range(60)]
+    texts = {i: " ".join(made.choices(topics[i % 60], k=40)) for i in range(600)}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(7)
+    windows = defaultdict(set)
+    rows = packing.pack(df, tokenizer_file("word_bpe_49k.json"), window=1024, shard_documents=60).collect()
+    for row in rows:
+        windows[row.sequence_id].add(row.doc_id % 60)
+    full = [topics for s, topics in windows.items() if sum(r.length for r in rows if r.sequence_id == s) == 1024]
+    assert {r.doc_id for r in rows} == set(texts) and np.mean([len(t) for t in full]) < 3
 
 
 @pytest.mark.parametrize("size,threshold", [(3, 0.85), (5, 0.8)])
