@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,12 +114,13 @@ def order_rules(sample: DataFrame, rules: list[Rule], runs: int = 2) -> list[Rul
 
 
 def sampled(measured: DataFrame, rows: int) -> DataFrame:
-    """Up to ``rows`` rows, each with a chance of a tenth, from the first partitions that have them."""
-    picked = measured.filter(F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0)
-    return measured.sparkSession.createDataFrame(picked.take(rows), measured.schema)
+    """Text and measures of up to ``rows`` rows, each with a chance of a tenth, from the first partitions that have them."""
+    picked = measured.filter(F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0).drop("doc_id")
+    schema = pa.schema([(name, pa.string() if name == "text" else pa.int64()) for name in picked.columns])
+    return measured.sparkSession.createDataFrame(pa.Table.from_pylist([r.asDict() for r in picked.take(rows)], schema))
 
 
-def judge(documents: DataFrame, rules: list[Rule] | None = None, sample_rows: int = 1000,
+def judge(documents: DataFrame, rules: list[Rule] | None = None, sample_rows: int = 400,
           unspaced_words: bool = False) -> DataFrame:
     """``documents`` with the measures, ``base_failed`` and ``kept``.
 
