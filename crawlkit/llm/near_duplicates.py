@@ -5,7 +5,8 @@ shingle sets form a class with one representative. An inverted list per retained
 the representatives that hold it. First each is compared with the smallest member of its
 lists, which joins most groups; then all members of different groups are compared. Pairs pass
 if their lists overlap enough and the sketch of their union estimates the similarity; the full
-shingle sets then decide exactly. Long lists are compared block by block.
+shingle sets then decide exactly. In a long list a few members are compared with all others
+first, which joins its groups; what is still apart is compared block by block.
 """
 
 from __future__ import annotations
@@ -121,34 +122,64 @@ def _short_pairs(mixed: DataFrame, threshold: float, block: int) -> DataFrame:
     return short.join(others, "value").filter(differ & _may_match(threshold)).select(F.col("doc_id").alias("a"), F.col("o.doc_id").alias("b"))
 
 
-def _rare_lists(lists: DataFrame, heads: DataFrame, threshold: float, k: int, block: int) -> DataFrame:
-    """Lists of the rarest sketch values, for documents that may share only long lists.
+def _pivot_pairs(mixed: DataFrame, threshold: float, block: int, pivots: int = 8) -> DataFrame:
+    """Each member of a list of more than ``block`` members with up to ``pivots`` members of other groups.
 
-    Such documents have several values with long lists among their lowest ones. Similar
-    documents share at least ``least`` values of their sketches, so they also share one
-    that is not among the ``least - 1`` most frequent of either; passages that many
-    unlike documents quote are frequent and make no list here.
+    Pivots have the fewest values rarer than the list's, so they are the members most like the others.
     """
+    long = mixed.filter(F.col("size") > block)
+    member = F.struct("doc_id", "n_shingles", "lowest", "root")
+    chosen = F.array_distinct(F.array(*(F.min_by(member, F.struct("rank", F.xxhash64("doc_id", F.lit(turn)))) for turn in range(pivots))))
+    others = long.groupBy("value").agg(chosen.alias("o")).select("value", F.explode("o").alias("o"))
+    return long.join(others, "value").filter((F.col("root") != F.col("o.root")) & _may_match(threshold)).select(F.greatest("doc_id", "o.doc_id").alias("a"), F.least("doc_id", "o.doc_id").alias("b"))
+
+
+def _crowded(lists: DataFrame, threshold: float, block: int) -> DataFrame:
+    """``doc_id`` of documents that may share only long lists: several of their lowest values have one."""
     long = lists.groupBy("value").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > block).select("value")
     several = F.col("found") >= F.least(F.lit(3), F.col("held") * threshold / 2)
-    crowded = lists.join(long, "value").groupBy("doc_id").agg(F.count(F.lit(1)).alias("found"), F.first(F.size("lowest")).alias("held")).filter(several)
+    return lists.join(long, "value").groupBy("doc_id").agg(F.count(F.lit(1)).alias("found"), F.first(F.size("lowest")).alias("held")).filter(several).select("doc_id")
+
+
+def _rare_lists(sketches: DataFrame, threshold: float, k: int) -> DataFrame:
+    """Lists of the rarest values of ``sketches``: ``doc_id``, ``n_shingles``, ``value``, ``rank``.
+
+    Similar documents share at least ``least`` values of their sketches, so they also share
+    one that is not among the ``least - 1`` most frequent of either; passages that many
+    unlike documents quote are frequent and make no list here. ``rank`` counts a document's
+    values from the rarest. In the list of the rarest value that two documents share, all
+    rarer ones differ; members that have too many of these for the list's smallest member leave it.
+    """
     each = F.expr("transform(sequence(0, cast(length(sketch) / 8 as int) - 1), i -> substring(sketch, 8 * i + 1, 8))")
-    values = stored(heads.join(crowded, "doc_id", "left_semi").select("doc_id", "n_shingles", "lowest", F.explode(each).alias("value")))
+    values = stored(sketches.select("doc_id", "n_shingles", F.explode(each).alias("value")))
     least = F.ceil(F.least(F.col("n_shingles") * (threshold - 1e-9), F.lit(k * max(0.0, threshold - 6 * (threshold * (1 - threshold) / k) ** 0.5))))
     rarest = Window.partitionBy("doc_id").orderBy("count", "value")
     ranked = values.join(values.groupBy("value").count(), "value").withColumn("rank", F.row_number().over(rarest))
-    return ranked.filter((F.col("count") > 1) & (F.col("rank") <= F.least(F.col("n_shingles"), F.lit(k)) - F.greatest(least, F.lit(1)) + 1)).select(*values.columns)
+    kept = stored(ranked.filter((F.col("count") > 1) & (F.col("rank") <= F.least(F.col("n_shingles"), F.lit(k)) - F.greatest(least, F.lit(1)) + 1)).drop("count"))
+    sizes = kept.groupBy("value").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
+    common = (F.col("n_shingles") + F.col("low")) * (threshold / (1 + threshold) - 1e-9)
+    return kept.join(sizes, "value").filter((F.col("high") > k) | (F.col("n_shingles") - F.col("rank") + 1 >= common)).select(*kept.columns)
 
 
 def _long_links(mixed: DataFrame, wholes, threshold: float, block: int, members: int = 512, volume: int = 2_000_000) -> DataFrame:
     """Links between different groups within lists of more than ``block`` members.
 
-    A list is dealt into blocks of about ``members`` documents and ``volume`` shingles, and
-    every two blocks meet in a task of their own, which compares whole shingle sets and
-    returns one link for each two groups.
+    A list is dealt into blocks of about ``members`` documents and ``volume`` shingles. The
+    list's largest group has blocks of its own, which meet only those of the other members.
+    Every two blocks that meet have a task of their own, which compares whole shingle sets
+    and returns one link for each two groups.
     """
-    blocks = F.greatest(F.ceil(F.col("size") / members), F.ceil(F.col("volume") / volume)).cast("int")
-    long = stored(mixed.filter(F.col("size") > block).select("value", "doc_id", "root", blocks.alias("blocks"), F.pmod(F.xxhash64("doc_id"), blocks).cast("int").alias("own")))
+    def blocks(size, shingles):
+        return F.greatest(F.ceil(size / members), F.ceil(shingles / volume)).cast("int")
+
+    long = mixed.filter(F.col("size") > block)
+    groups = long.groupBy("value", "root").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("v"))
+    largest = groups.groupBy("value").agg(F.max(F.struct("n", "root", "v")).alias("main"))
+    dealt = long.join(largest, "value").withColumns({
+        "inner": blocks(F.col("main.n"), F.col("main.v")), "outer": blocks(F.col("size") - F.col("main.n"), F.col("volume") - F.col("main.v"))})
+    place, in_main = F.xxhash64("doc_id"), F.col("root") == F.col("main.root")
+    long = stored(dealt.select("value", "doc_id", "root", F.when(in_main, F.col("outer")).otherwise(F.col("outer") + F.col("inner")).alias("blocks"),
+                               F.when(in_main, F.col("outer") + F.pmod(place, "inner")).otherwise(F.pmod(place, "outer")).cast("int").alias("own")))
     if long.isEmpty():
         return long.select(F.col("doc_id").alias("a"), F.col("root").alias("b"))
     met = long.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
@@ -185,7 +216,7 @@ def _may_match(threshold: float):
     return sizes & (F.size(F.array_intersect("lowest", "o.lowest")) >= F.least(F.lit(3), F.size("lowest") / 2, F.size("o.lowest") / 2))
 
 
-def near_duplicate_groups(documents: DataFrame, size: int = 5, threshold: float = 0.8, k: int = 64, indexed: int = 12, block: int = 32) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, size: int = 5, threshold: float = 0.8, k: int = 64, indexed: int = 12, block: int = 32, deep: int = 512) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` of every document row.
 
     Documents whose sets of ``size``-word shingles have a Jaccard similarity of ``threshold``
@@ -197,7 +228,8 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, threshold: float
     The ``indexed`` smallest values of each sketch have inverted lists: two documents at the
     threshold share none of them with a chance of ``(1 - threshold) ** indexed``. Documents
     that may meet only in lists of more than ``block`` members are compared in the lists of
-    their rarest sketch values, whole sets against whole sets.
+    the rarest of their ``deep`` smallest values, whole sets against whole sets, unless links
+    to the lists' pivots have joined their groups.
     """
     ship()
     sets = _sets(documents, size, indexed)
@@ -220,9 +252,16 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, threshold: float
 
     links = confirmed(_first_pairs(lists, threshold))
     roots = components(links)
-    rare = stored(_mixed(_rare_lists(lists, heads, threshold, k, block), roots))
-    short = _short_pairs(_mixed(lists, roots), threshold, block).unionByName(_short_pairs(rare, threshold, block)).distinct()
-    roots = components(links.unionByName(confirmed(short)).unionByName(_long_links(rare, wholes, threshold, block)))
+    crowded = stored(_crowded(lists, threshold, block))
+    sketch = F.expr(f"substring(shingles, 1, {8 * deep})").alias("sketch")
+    deeper = _sets(documents.join(broadcast_if_small(crowded), "doc_id", "left_semi"), size).select("doc_id", "n_shingles", sketch).dropDuplicates(["doc_id"])
+    values = stored(_rare_lists(deeper, threshold, deep).join(heads.select("doc_id", "lowest"), "doc_id"))
+    rare = stored(_mixed(values, roots))
+    pairs = _short_pairs(_mixed(lists, roots), threshold, block).unionByName(_short_pairs(rare, threshold, block)).unionByName(_pivot_pairs(rare, threshold, block))
+    roots = components(links.unionByName(confirmed(pairs.distinct())))
+    rest = _long_links(_mixed(values, roots), wholes, threshold, block)
+    if not rest.isEmpty():
+        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(rest))
 
     groups = classes.join(roots.withColumnRenamed("node", "first"), "first", "left").select("same", F.coalesce("root", "first").alias("component"))
     component = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("component")), F.col("doc_id"))
