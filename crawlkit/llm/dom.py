@@ -9,8 +9,9 @@ from itertools import groupby
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select)\b.*?(?:</\1\s*>|\Z)"
+    r"|<button\b(?:(?!<button\b).)*?</button\s*>"
     r"|<(/?)([a-z][a-z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/a-z][^>]*(?:>|\Z)", re.S | re.I)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead title tr ul".split())
@@ -21,6 +22,7 @@ _SCOPES = {"ul", "ol", "menu", "dl", "table"}
 _FRAMES = frozenset("#page html body div section main article aside nav header footer form".split())
 #: Elements that hold one piece of a longer text.
 _PIECES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote td th tr".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that never hold main text.
 _NEVER = frozenset("head nav footer menu dialog".split())
 #: Elements that hold no main text unless they are wrapped around all of it.
@@ -29,30 +31,49 @@ CHROME = frozenset("head nav footer aside form fieldset dialog menu".split())
 _CHROME_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|comments?|replies|disqus|"
     r"sidebar|menu|nav\w*|breadcrumbs?|footer|social|share|sharing|related|search|login|signup|complementary|contentinfo)(?=$|[\s_-])", re.I)
+#: Names of parts that hold reader comments.
+_READERS = re.compile(r"(?:^|\s)(?:(?:post|user|reader)s?[_-])?(?:comments?|replies|disqus)(?:[_-](?:list|area|section|thread|wrapper))?(?=$|\s)", re.I)
+#: Elements nested deeper than this become part of the one at this depth, which keeps their texts in order.
+DEEPEST = 200
 
 
 class Node:
-    """A block element: its tag, the names it bears, and its texts and child elements in order."""
+    """A block element: its tag, the names it bears, and its texts and child elements in order.
 
-    __slots__ = ("tag", "names", "parts", "number")
+    ``anchor`` is the element's id, which may be made from a title's words. Elements with
+    equal ``label`` can be aligned; digits in an id often number the page.
+    """
+
+    __slots__ = ("tag", "names", "anchor", "label", "parts", "number")
 
-    def __init__(self, tag: str, names: str = ""):
-        self.tag, self.names, self.parts, self.number = tag, names, [], -1
+    def __init__(self, tag: str, names: str = "", anchor: str = ""):
+        self.tag, self.names, self.anchor, self.parts, self.number = tag, names, anchor, [], -1
+        self.label = " ".join(filter(None, (tag, names, re.sub(r"\d+", "", anchor))))
 
     @property
     def children(self) -> list[Node]:
         return [p for p in self.parts if isinstance(p, Node)]
 
-    @property
-    def label(self) -> str:
-        return f"{self.tag} {self.names}"
-
     def chrome(self, inside_article: bool) -> bool:
         """True if the element's tag or names hint that it is not main text."""
         return self.tag not in ("html", "body") and self._hinted(inside_article)
 
     def _hinted(self, inside_article: bool) -> bool:
-        return self.tag in CHROME or (self.tag == "header" and not inside_article) or bool(self.names and _CHROME_NAME.search(self.names))
+        if self.tag in CHROME or (self.tag == "header" and not inside_article):
+            return True
+        if self.tag in _HEADINGS:
+            return False
+        title = self.anchor and (self.titled() or (inside_article and self.tag == "section"))
+        return bool(_CHROME_NAME.search(self.names) or (_CHROME_NAME.fullmatch if title else _CHROME_NAME.search)(self.anchor))
+
+    def titled(self) -> bool:
+        """True if the element begins with a heading that holds the words of its id."""
+        first = next((p for p in self.parts if isinstance(p, Node) or p.strip()), None)
+        return isinstance(first, Node) and first.tag in _HEADINGS and _slug(self.anchor) in _slug(first.own_text())
+
+    def readers(self) -> bool:
+        """True if the element's names say that it holds reader comments."""
+        return bool(_READERS.search(self.names) or _READERS.search(self.anchor))
 
     def shape(self) -> str:
         """The structure of the element; like elements in a row count once."""
@@ -72,6 +93,10 @@ def clean(text: str) -> str:
     return " ".join(html.unescape(text).split())
 
 
+def _slug(text: str) -> str:
+    return re.sub(r"[\W_]+", "-", text.lower()).strip("-")
+
+
 def parse(page: str) -> Node:
     """The tree of a page; badly nested and cut-off markup is read as browsers do, roughly."""
     root = Node("#page")
@@ -92,9 +117,8 @@ def parse(page: str) -> Node:
             continue
         flush()
         if token[2]:
-            open_tags = [n.tag for n in stack]
-            if tag in open_tags[1:]:
-                del stack[len(stack) - 1 - open_tags[::-1].index(tag):]
+            if depth := next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0):
+                del stack[depth:]
             continue
         if stack[-1].tag == "p":
             stack.pop()
@@ -106,8 +130,12 @@ def parse(page: str) -> Node:
             if stack[depth].tag in _SIBLINGS[tag]:
                 del stack[depth:]
                 break
-        node = Node(tag, " ".join("".join(m) for m in _NAMES.findall(token[4])))
-        stack[-1].parts.append(node)
+        names = [(kind.lower(), "".join(value)) for kind, *value in _NAMES.findall(token[4])]
+        node = Node(tag, " ".join(v for kind, v in names if kind != "id"), " ".join(v for kind, v in names if kind == "id"))
+        if len(stack) > DEEPEST:
+            node.parts = stack[-1].parts
+        else:
+            stack[-1].parts.append(node)
         if tag != "hr":
             stack.append(node)
     text.append(page[at:])
@@ -179,28 +207,55 @@ def blocks(node: Node, inside_article: bool = False) -> Iterator[tuple[int, str,
 def texts(tree: Node, template: Callable[[int, str], bool] = lambda number, block: False) -> list[str]:
     """The blocks of the main text in page order.
 
-    Blocks that ``template`` knows go first. Tags and names then hint at other parts that are
-    not main text; parts around the article stay, whatever they are called. The article is
-    the element with most of the text left, where each hint around it divides by ten; if
-    there are ``article`` or ``main`` elements with text, it lies in one of them.
+    Blocks that ``template`` knows go first, but for headings beside text that they
+    introduce: many articles may have a part of the same title. Tags and names then hint at other parts
+    that are not main text; parts around the article stay, whatever they are called. The
+    article is the element with most of the text left, where each hint around it divides by
+    ten; if there are ``article`` or ``main`` elements with text, it lies in one of them.
+    Reader comments are the article only if the page has no other text of 40 characters.
     """
-    found: list[tuple[str, tuple[int, ...]]] = []
+    found: list[tuple[str, tuple[int, ...], bool]] = []
+    titles: dict[int, int] = {}
+    ends: dict[int, int] = {}
     sizes: dict[int, float] = {}
+    lengths: dict[int, int] = {}
     around: dict[int, tuple[bool, tuple[int, ...]]] = {}
+    comments: set[int] = set()
 
     def walk(node: Node, unit: Node, hints: tuple[int, ...], inside_article: bool) -> None:
         inside_article = inside_article or node.tag in ("article", "main")
         unit = unit if node.tag in _PIECES else node
         for part in node.parts:
             if isinstance(part, Node):
-                if part.tag not in _NEVER:
-                    walk(part, unit, (*hints, id(part)) if part.chrome(inside_article) else hints, inside_article)
-            elif (block := clean(part)) and not template(node.number, block):
-                found.append((block, hints))
-                sizes[id(unit)] = sizes.get(id(unit), 0) + len(block) / 10 ** len(hints)
-                around.setdefault(id(unit), (inside_article, hints))
+                if part.tag in _NEVER:
+                    continue
+                hinted = part.chrome(inside_article)
+                if hinted and part.readers():
+                    comments.add(id(part))
+                start = len(found)
+                walk(part, unit, (*hints, id(part)) if hinted else hints, inside_article)
+                if part.tag in _HEADINGS and node.tag not in ("#page", "html", "body"):
+                    titles.update(dict.fromkeys(range(start, len(found)), id(node)))
+            elif block := clean(part):
+                known = template(node.number, block)
+                found.append((block, hints, known))
+                if not known:
+                    sizes[id(unit)] = sizes.get(id(unit), 0) + len(block) / 10 ** len(hints)
+                    lengths[id(unit)] = lengths.get(id(unit), 0) + len(block)
+                    around.setdefault(id(unit), (inside_article, hints))
+        ends[id(node)] = len(found)
 
     walk(tree, tree, (), False)
-    article = max(sizes, key=lambda unit: (around[unit][0], sizes[unit]), default=None)
+    written = [unit for unit in sizes if comments.isdisjoint(around[unit][1])]
+    if all(lengths[unit] < 40 and not around[unit][0] for unit in written):
+        written = list(sizes)
+    article = max(written, key=lambda unit: (around[unit][0], sizes[unit]), default=None)
     wrappers = set(around[article][1]) if article else set()
-    return [block for block, hints in found if wrappers.issuperset(hints)]
+    kept, below = [], len(found)
+    for i in range(len(found) - 1, -1, -1):
+        block, hints, known = found[i]
+        if i not in titles:
+            below = len(found) if known or not wrappers.issuperset(hints) else i
+        if wrappers.issuperset(hints) and (not known or (i in titles and below < ends[titles[i]])):
+            kept.append(block)
+    return kept[::-1]

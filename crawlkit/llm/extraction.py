@@ -99,7 +99,8 @@ def extract(pages: DataFrame, constant: float = 0.5, min_pages: int = 2, min_art
     footer, sidebar, notice, advert, form or comments. A text is template if it stands in the
     same node on over ``constant`` of the different pages of a layout, ``min_pages`` at
     least; pages with equal main text count once. In an ``article`` or ``main`` element it
-    takes ``min_article_pages``, as two articles may well share a title. Null pages have an empty text; pages
+    takes ``min_article_pages``, as two articles may well share a paragraph. Titles of parts that
+    differ stay, however many articles have them. Null pages have an empty text; pages
     without a host are read without a template.
     """
     ship()

@@ -204,6 +204,34 @@ def test_every_layout_of_a_small_host_has_a_template(spark):
     assert [got[i] for i in range(8)] == ["", "", "Not found", *(f"First story {i}" for i in range(3)), *(f"News\n\nStory number {i}" for i in range(2))]
 
 
+@pytest.mark.parametrize("pages", [3, 12])
+@pytest.mark.parametrize("kind", ["article", "div class=post"])
+def test_titles_that_articles_share_stay(spark, pages, kind):
+    page = f"<body><div class=top><h3>Follow us</h3></div><{kind}><h1>Dish %d</h1><h2>Ingredients</h2><p>Flour number %d</p></{kind.split()[0]}><p>Call us</p></body>"
+    rows = [(i, f"https://a.example/{i}", page % (i, i)) for i in range(pages)]
+    got = {r.page_id: r.text for r in extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Dish {i}\n\nIngredients\n\nFlour number {i}" for i in range(pages)}
+
+
+def test_ids_made_from_titles_do_not_hide_text():
+    page = '<article><h2 id="related-work">Related work</h2><p>One</p><section id="search-algorithms"><h2>Search</h2><p>Two</p></section>%s</article>'
+    extra = '<div id="ad-1">Buy</div><section id="comments"><p>Nice</p></section><div class="share-links">Share</div><p>Three <button type=button>Copy</button></p>'
+    assert dom.texts(dom.parse(page % extra)) == ["Related work", "One", "Search", "Two", "Three"]
+
+
+def test_long_comments_are_not_the_article():
+    post = "<div class=post><h1>A title</h1><p>A post of a few words is shorter than its comments.</p></div>"
+    assert dom.texts(dom.parse(f"<body>{post}<div class=comments>{'<p>I could not agree more.</p>' * 90}</div>")) == ["A title", "A post of a few words is shorter than its comments."]
+
+
+def test_deeply_nested_pages_keep_their_text_in_order(spark):
+    page = "<body><div>One</div>" + "<div>" * 10_000 + "Two<p>Three</p>Four" + "</div>" * 10_000 + "<p>Five</p>"
+    rows = [(i, f"https://a.example/{i}", page.replace("Two", f"Two {i}")) for i in range(2)]
+    got = {r.page_id: r.text.split("\n\n") for r in extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert dom.texts(dom.parse(page)) == ["One", "Two", "Three", "Four", "Five"]
+    assert all(f"Two {i}" in got[i] for i in range(2))
+
+
 def test_alignment_pairs_equal_labels_in_order():
     wrapper = dom.outline(dom.parse("<body><div class=a>1</div><p>2</p><p>3</p><h2>4</h2></body>"))
     page = dom.parse("<body><p>x<section>new</section><p>y<h2>z</h2></body>")
