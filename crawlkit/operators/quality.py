@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,7 +13,7 @@ from crawlkit.functions import (
     body_is_array, cut, has_authorization, is_json, issue_url_of, json_int, null_if_empty,
     per_page_of, remaining_quota, repo_of, strip_authorization, timestamp_of,
 )
-from crawlkit.operators.common import distinct_attempts, response_fingerprint
+from crawlkit.operators.common import broadcast_if_small, distinct_attempts, response_fingerprint
 from crawlkit.operators.responses import items_col, ok_col
 from crawlkit.schemas import HISTORY, QUEUE, RESPONSES
 
@@ -230,76 +232,40 @@ _STRING_COLUMNS = {
     "object_history": [f.name for f in HISTORY.fields if isinstance(f.dataType, T.StringType)],
 }
 
-_AUTOMATA: dict = {}
 
+def _secret_patterns(tokens: DataFrame) -> list[str]:
+    """A pattern per length of secret: so many characters in a row that secrets of this length have.
 
-def _automaton(values: tuple[str, ...]):
-    """An Aho-Corasick automaton over the token values, built once per Python worker."""
-    import ahocorasick
-    key = hash(values)
-    auto = _AUTOMATA.get(key)
-    if auto is None:
-        auto = ahocorasick.Automaton()
-        for v in values:
-            if v:
-                auto.add_word(v, v)
-        auto.make_automaton()
-        _AUTOMATA.clear()
-        _AUTOMATA[key] = auto
-    return auto
+    Only lengths and single characters reach the driver, never a secret.
+    """
+    letters = F.explode(F.split("value", "")).alias("letter")
+    found = (tokens.filter(F.length("value") > 0).select(F.length("value").alias("n"), letters).filter("letter != ''")
+             .groupBy("n").agg(F.sort_array(F.collect_set("letter")).alias("letters")).orderBy("n").collect())
+    patterns = []
+    for length, characters in found:
+        one = "".join(rf"\x{{{ord(c):x}}}" for c in characters)
+        patterns.append(f"(?=([{one}]{{{length}}}))")  # a lookahead also finds stretches that overlap
+    return patterns
 
 
-def token_mentions(df: DataFrame, table_name: str, token_values, chunk: int = 100_000) -> DataFrame:
-    """``(table_name, value)`` once per row and token value found in any string column.
+def find_leaked_credentials(tables: dict[str, DataFrame], tokens: DataFrame) -> DataFrame:
+    """Per table and token id: rows whose text holds the token's value (repeats counted).
 
-    A multi-pattern Aho-Corasick scan runs per Arrow batch over the row's string columns.
-    The values are broadcast in chunks of at most ``chunk``; more values mean more passes,
-    never a larger automaton.
+    Each row yields the different stretches of its text that could be a secret by length and
+    characters; an equality join with the secrets then decides. Ordinary words are too short
+    to yield any, so few stretches leave a row, whatever the number of secrets.
     """
-    import pandas as pd
-    from crawlkit.workers import ship
-    ship()
-    cols = _STRING_COLUMNS[table_name]
-    spark = df.sparkSession
-    out = None
-    values = sorted(set(token_values))
-    for start in range(0, max(len(values), 1), chunk):
-        part = tuple(values[start:start + chunk])
-        shared = spark.sparkContext.broadcast(part)
-
-        def scan(batches, shared=shared):
-            for pdf in batches:
-                auto = _automaton(shared.value)
-                found_table, found_value = [], []
-                if len(auto) > 0:
-                    for row in pdf.itertuples(index=False, name=None):
-                        hits = set()
-                        for text in row:
-                            if isinstance(text, str) and text:
-                                for _, v in auto.iter(text):
-                                    hits.add(v)
-                        for v in hits:
-                            found_table.append(table_name)
-                            found_value.append(v)
-                if found_value:
-                    yield pd.DataFrame({"table_name": found_table, "value": found_value})
-
-        found = df.select(*cols).mapInPandas(scan, "table_name string, value string")
-        out = found if out is None else out.unionByName(found)
-    return out
+    patterns = _secret_patterns(tokens)
+    secrets = tokens.select(F.col("id").alias("token_id"), "value")
 
+    def leaks(name: str, df: DataFrame) -> DataFrame:
+        stretches = [F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(p), F.lit(1)) for c in _STRING_COLUMNS[name] for p in patterns]
+        value = F.explode(F.array_distinct(F.flatten(F.array(F.array().cast("array<string>"), *stretches)))).alias("value")
+        return df.select(F.lit(name).alias("table_name"), value)
 
-def find_leaked_credentials(tables: dict[str, DataFrame], tokens: DataFrame) -> DataFrame:
-    """Per table and token id: rows whose text holds the token's value (repeats counted)."""
-    values = [r[0] for r in tokens.select("value").distinct().collect() if r[0]]
-    mentions = None
-    for name, df in tables.items():
-        m = token_mentions(df, name, values)
-        mentions = m if mentions is None else mentions.unionByName(m)
-    counts = mentions.groupBy("table_name", "value").agg(F.count(F.lit(1)).alias("leaking_rows"))
-    ids = tokens.select(F.col("id").alias("token_id"), "value")
-    return (counts.join(ids, "value").groupBy("table_name", "token_id")
-            .agg(F.sum("leaking_rows").cast("long").alias("leaking_rows")))
+    found = functools.reduce(DataFrame.unionByName, [leaks(name, df) for name, df in tables.items()])
+    return (found.join(broadcast_if_small(secrets), "value")
+            .groupBy("table_name", "token_id").agg(F.count(F.lit(1)).alias("leaking_rows")))
 
 
 __all__ = [

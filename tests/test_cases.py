@@ -178,6 +178,17 @@ def test_request_log_cuts_errors_and_nulls_empty_values(spark):
     assert by_id[2].resp_text is None and by_id[2].resp_headers is None
 
 
+def test_secrets_are_found_inside_longer_words_and_once_a_row(spark):
+    # Made-up secrets for the test; two overlap, one has pattern characters, two ids share one.
+    tokens = spark.createDataFrame([(1, "abab", True), (2, "baba", True), (3, "a.*]\\ é", True), (4, "abab", True), (5, "", True), (6, None, True), (7, "zzzz", True)], schemas.TOKENS)
+    queue = spark.createDataFrame([("xababay", "abab"), ("ABAB", None), ("aba", "b"), ("_a.*]\\ é_", None), (None, None)], "url string, params string")
+    others = [c for c in ("base_object_url", "object_type", "state", "uuid", "headers")]
+    queue = queue.withColumns({c: F.lit(None).cast("string") for c in others})
+    found = quality.find_leaked_credentials({"object_queue": queue}, tokens).collect()
+    assert {(r.token_id, r.leaking_rows) for r in found} == {(1, 1), (2, 1), (3, 1), (4, 1)} and len(found) == 4
+    assert quality.find_leaked_credentials({"object_queue": queue}, tokens.limit(0)).count() == 0
+
+
 def test_leaked_header_is_removed_ignoring_case(spark):
     # Made-up secret for the test.
     rows = [queue_row(1, 1, "u/1", 0, headers='{"AUTHORIZATION": "token t", "a": 1}')]

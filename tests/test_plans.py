@@ -37,12 +37,11 @@ def test_jobs_stay_in_the_jvm_without_cross_joins(spark, job):
     assert not any(node in plan for node in CROSS_NODES), plan
 
 
-def test_credential_scan_uses_arrow_batches_and_no_cross_join(spark):
+def test_credential_scan_is_an_equality_join_without_python(spark):
     found = reports.find_leaked_credentials(spark, data_dir("sf0.001"))
     found.write.format("noop").mode("overwrite").save()
     plan = _plan(found)
-    assert "MapInPandas" in plan or "MapInArrow" in plan
-    assert not any(node in plan for node in CROSS_NODES)
+    assert not any(node in plan for node in PYTHON_NODES + CROSS_NODES), plan
 
 
 def test_scans_prune_columns(spark):
