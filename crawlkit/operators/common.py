@@ -39,24 +39,50 @@ def distinct_attempts(responses: DataFrame, *cols) -> DataFrame:
             .drop("_fp"))
 
 
+def up_to_cut_off(df: DataFrame, order_col: str, limit: int, few: int = settings.TOP_K_FEW_ROWS,
+                  sample: int = 10_000, small: int = 1_000) -> DataFrame:
+    """``df`` without most rows that cannot be among the first ``limit`` by ``order_col``.
+
+    About ``sample`` values tell where the cut-off lies, somewhat behind the last wanted
+    row. An exact count then confirms that enough rows remain; if not, all rows stay.
+    Inputs of up to ``few`` rows, or not much over ``limit``, are returned as they are, and
+    so are all inputs for a ``limit`` of up to ``small`` rows, which any task can rank.
+    """
+    if limit <= small:
+        return df
+    rows = df.count()
+    if rows <= max(few, 2 * limit):
+        return df
+    drawn = df.select(order_col).filter(F.col(order_col).isNotNull()).sample(min(1.0, sample / rows), seed=1)
+    values = sorted(r[0] for r in drawn.collect())
+    expected = len(values) * limit / rows
+    place = int(expected + 5 * expected ** 0.5 + 5)
+    if place >= len(values):
+        return df
+    head = df.filter(F.col(order_col).isNull() | (F.col(order_col) <= F.lit(values[place])))
+    return head if head.count() >= limit else df
+
+
 def number_rows(df: DataFrame, order_col: str, limit: int | None = None,
                 rank_col: str = "rn", local_max: int = settings.LOCAL_RANK_MAX_ROWS) -> DataFrame:
     """Gap-free global rank from 1 in binary order of the distinct values of ``order_col``.
 
     With ``limit`` only ranks up to ``limit`` are kept. A limit of at most ``local_max``
-    rows is taken as a top-k (each partition sends at most ``limit`` rows) and ranked
-    in one task. Larger inputs are range-partitioned and checkpointed; each partition's
+    rows is taken as a top-k and ranked in one task, which gets little more than ``limit``
+    rows, as most others are left out before any row moves. Larger inputs are range-partitioned and checkpointed; each partition's
     row count is collected and its running offset added to the position within the
     partition, so no task ever holds more than one range.
     """
     if limit is not None and limit <= 0:
         return df.limit(0).withColumn(rank_col, F.lit(0).cast("long"))
     if limit is not None and limit <= local_max:
-        top = df.orderBy(F.col(order_col).asc()).limit(limit)
+        top = up_to_cut_off(df, order_col, limit).orderBy(F.col(order_col).asc()).limit(limit)
         return top.withColumn(rank_col, F.row_number().over(Window.orderBy(order_col)).cast("long"))
     from crawlkit.sources.store import work_root
     spark = df.sparkSession
     work_root(spark)
+    if limit is not None:
+        df = up_to_cut_off(df, order_col, limit)
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     ranged = (df.repartitionByRange(parts, F.col(order_col))
               .sortWithinPartitions(order_col)

@@ -48,5 +48,7 @@ ISSUE_DONE = "DONE"
 
 # Largest table, in rows, that operators broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
+# A top-k over at most this many rows looks for no cut-off first: one task may take them all.
+TOP_K_FEW_ROWS = 1_000_000
 # Largest planning budget, in rows, that is ranked in a single task.
 LOCAL_RANK_MAX_ROWS = 500_000

@@ -8,7 +8,7 @@ from hypothesis import given, settings as hsettings, strategies as st
 from pyspark.sql import functions as F
 
 from crawlkit.operators.common import (
-    exact_quantiles, number_rows, top_k_per_group, with_previous,
+    exact_quantiles, number_rows, top_k_per_group, up_to_cut_off, with_previous,
 )
 
 BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -75,3 +75,19 @@ def test_number_rows_large_path_matches_small_path(spark):
     assert small == large
     assert sorted(small.values()) == list(range(1, 1501))
     assert math.isclose(len(large), 1500)
+
+
+def test_cut_off_keeps_the_first_rows_and_few_others(spark):
+    rows = [(f"https://a.example/{'é' if i % 3 else 'z'}/{i * 7919 % 50_000}",) for i in range(50_000)] + [(None,)]
+    df = spark.createDataFrame(rows, "url string")
+    first = sorted((r[0] or "" for r in rows), key=str.encode)[:2_000]
+    kept = [r.url or "" for r in up_to_cut_off(df, "url", 2_000, few=10).collect()]
+    assert set(first) <= set(kept) and len(kept) < 4_000
+    assert sorted(kept, key=str.encode)[:2_000] == first
+
+
+def test_cut_off_keeps_all_rows_when_one_value_is_most_of_them(spark):
+    df = spark.range(30_000).select(F.when(F.col("id") < 29_990, 5).otherwise(F.col("id")).alias("v"))
+    assert up_to_cut_off(df, "v", 2_000, few=10).count() >= 2_000
+    assert up_to_cut_off(df.limit(0), "v", 2_000, few=10).count() == 0
+    assert up_to_cut_off(df, "v", 20_000, few=10).count() == 30_000
