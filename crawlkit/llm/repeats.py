@@ -159,7 +159,7 @@ def earliest(pieces: list[bytes], owners: np.ndarray, length: int) -> list[np.nd
     return [owner[e - n:e - length + 1] for e, n in zip(ends, sizes)]
 
 
-def _earliest(different: DataFrame, length: int, most: int = 4_000_000) -> DataFrame:
+def _earliest(different: DataFrame, length: int, most: int = 500_000) -> DataFrame:
     """Adds to each piece the earliest document of each of its strings; keys stay together."""
     def solve(held: list[dict]) -> pa.RecordBatch:
         found = earliest([r["piece"] for r in held], np.array([r["first"] for r in held]), length)
@@ -187,13 +187,17 @@ def _covered(found: DataFrame, length: int) -> DataFrame:
     """``doc_id`` and the runs (``from``, ``to``) of its bytes that an earlier document has."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                later = np.concatenate([[False], np.frombuffer(row["firsts"], "<i8") < row["doc_id"], [False]])
-                edges = np.flatnonzero(later[1:] != later[:-1]) + row["start"]
-                out += [(row["doc_id"], int(a), int(b) + length - 1) for a, b in zip(edges[::2], edges[1::2])]
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["doc_id", "from", "to"])
+            doc_ids, starts = (batch.column(k).to_numpy() for k in (0, 1))
+            firsts = batch.column(2).to_pylist()
+            sizes = np.array([len(f) // 8 for f in firsts], np.int64)
+            row, ends = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes)
+            later = np.frombuffer(b"".join(firsts), "<i8") < doc_ids[row]
+            opens, closes = later.copy(), later.copy()
+            opens[1:] &= ~later[:-1] | (row[1:] != row[:-1])
+            closes[:-1] &= ~later[1:] | (row[1:] != row[:-1])
+            begin, end = np.flatnonzero(opens), np.flatnonzero(closes)
+            place = (starts - ends + sizes)[row[begin]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (doc_ids[row[begin]], begin + place, end + place + length)], ["doc_id", "from", "to"])
 
     return found.select("doc_id", "start", "firsts").mapInArrow(rows, "doc_id long, `from` long, `to` long")
 
@@ -224,7 +228,7 @@ def repeated_spans(documents: DataFrame, length: int = 50, crowd: int = 1000) ->
     by their content, so that no anchor fills a task.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    marks = _marks(_anchors(documents, length, 16 + size // BUCKET_BYTES))
+    marks = stored(_marks(_anchors(documents, length, 16 + size // BUCKET_BYTES)))
     pieces = stored(_pieces(documents.join(marks, "doc_id"), length)).withColumns({"id": F.xxhash64("piece"), "size": F.length("piece")})
     groups = stored(pieces.groupBy("anchor", "id").agg(F.min("doc_id").alias("first")).groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("first")))
     same = (pieces.select("anchor", "doc_id", "start", "size").join(groups.filter("n = 1"), "anchor").filter(F.col("doc_id") > F.col("first"))
@@ -236,8 +240,9 @@ def repeated_spans(documents: DataFrame, length: int = 50, crowd: int = 1000) ->
            .withColumn("piece", F.when(crowded, F.expr(f"substring(piece, step + 1, {length})")).otherwise(F.col("piece")))
            .select(F.when(crowded, F.xxhash64("piece", "anchor")).otherwise(F.col("anchor")).alias("key"), F.xxhash64("piece").alias("id"),
                    "doc_id", (F.col("start") + F.col("step")).alias("start"), "piece"))
-    different = cut.groupBy("key", "id").agg(F.min("doc_id").alias("first"), F.first("piece").alias("piece"))
-    found = cut.drop("piece").join(_earliest(different, length), ["key", "id"]).filter(F.col("least") < F.col("doc_id"))
+    cut = stored(cut)
+    different = stored(cut.groupBy("key", "id").agg(F.min("doc_id").alias("first"), F.first("piece").alias("piece")))
+    found = cut.drop("piece").join(stored(_earliest(different, length)), ["key", "id"]).filter(F.col("least") < F.col("doc_id"))
     return _joined(same.unionByName(_covered(found, length)))
 
 

@@ -3,6 +3,7 @@
 import datetime
 import random
 import re
+import time
 import unicodedata
 import zlib
 from collections import defaultdict
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 
 from crawlkit.llm import dom, extraction, near_duplicates, packing, repeats, revisits, suffixes, token_files
 from crawlkit.llm.encoding import Encoder, tokenizer_file
+from crawlkit.llm.text import stored
 
 RANDOM = random.Random(5)
 WORDS = ["the", "of", "naïve", "Straße", "don't", "x1", "42", "überall", "—", "日本語", "running", "tests,"]
@@ -150,6 +152,20 @@ def test_suffix_order(text):
     assert list(suffixes.suffix_order(data, 500)) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_a_stored_step_leaves_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_")}
+
+    before = shuffled()
+    stored(spark.range(1000).repartition(5, "id").groupBy("id").count())
+    for _ in range(50):  # files are dropped in the background
+        if not (left := shuffled() - before):
+            break
+        time.sleep(0.1)
+    assert not left
+
+
 @pytest.mark.parametrize("crowd", [1000, 1])
 def test_repeated_strings_go_from_later_documents(spark, crowd, monkeypatch):
     seen = defaultdict(set)
