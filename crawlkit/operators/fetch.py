@@ -152,8 +152,9 @@ def _pages(rows: Iterator[dict], per_page: int):
 def _to_the_end(rows: Iterator[dict], max_retries: int):
     """A walk from a queued request to the end of its collection, with retries of each page.
 
-    ``rows`` holds the request, once per recorded page from its own on. Notes in each record
-    how often the page has been tried and what follows: ``next``, ``complete``, ``retry`` or ``dead``.
+    ``rows`` holds the request, once per recorded page from its own on, with the page's number of
+    items. Notes in each record how often the page has been tried and what follows: ``next``,
+    ``complete``, ``retry`` or ``dead``.
     """
     first = row = next(rows)
     page, per_page, failures, outcome, request = first["page"], first["per_page"], first["retry_count"], "next", dict(first)
@@ -162,7 +163,8 @@ def _to_the_end(rows: Iterator[dict], max_retries: int):
             row = next(rows, None)
         found = row is not None and row["_rec_page"] == page
         record = yield request | {k: v for k, v in (row if found else first).items() if k.startswith("_rec_")} | {"_rec_found": found}
-        items = _json_array_length(record["resp_text"]) if 1 <= record["resp_status"] <= 399 else None
+        items = row["_rec_items"] if found and "_rec_items" in row else _json_array_length(record["resp_text"])
+        items = int(items) if items is not None and 1 <= record["resp_status"] <= 399 else None
         record["item_count"], record["attempt"] = items or 0, failures + 1
         if items is None:
             failures += 1
@@ -263,16 +265,20 @@ def serve_requests(requests: DataFrame, transport, clock=None, spacing_ms: int =
     """Works off queued requests: every attempt at each of their pages, until the last page or the last retry.
 
     ``requests`` is what ``fetch_pages`` takes, with ``retry_count``. A failed page is asked for
-    again when its token is free; a throttled token pauses.
+    again when its token is free; a throttled token pauses. Recorded bodies stay out of the
+    token's task, which would get a collection's pages once for each request that leads through
+    them; they are joined to the attempts afterwards.
     """
     from crawlkit.workers import ship
     ship()
     clock = clock or RealClock()
     rows = request_rows(requests)
     if hasattr(transport, "latest"):
-        recorded = transport.latest().withColumnsRenamed({"url": "_rec_url", "page": "_rec_page", "per_page": "_rec_size"})
+        answers = transport.latest().withColumnsRenamed({"url": "_rec_url", "page": "_rec_page", "per_page": "_rec_size"})
+        recorded = answers.withColumn("_rec_items", F.udf(_json_array_length, "int", useArrow=False)("_rec_text")).drop("_rec_text", "_rec_headers")
         rows = rows.join(recorded, (F.col("url") == F.col("_rec_url")) & (F.col("per_page") == F.col("_rec_size")) & (F.col("page") <= F.col("_rec_page")), "left")
     else:
+        answers = None
         rows = transport.prepare(rows).withColumn("_rec_page", F.lit(None).cast("int"))
     parts = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartition(parts, "token_id").sortWithinPartitions("_slot_us", "id", "_rec_page")
@@ -284,7 +290,13 @@ def serve_requests(requests: DataFrame, transport, clock=None, spacing_ms: int =
         call = partial(_attempt, caller, clock=clock, before=None, after=None, on_error=None)
         yield from _frames(run_walks(walks, call, clock, spacing_ms * 1000, in_flight), SERVED, batch_rows)
 
-    return ordered.mapInPandas(run, SERVED)
+    served = ordered.mapInPandas(run, SERVED)
+    if answers is None:
+        return served
+    same_page = (F.col("url") == F.col("_rec_url")) & (F.col("page") == F.col("_rec_page")) & (F.col("per_page") == F.col("_rec_size"))
+    bodies = {"resp_headers": "_rec_headers", "resp_text": "_rec_text"}
+    return served.join(answers, same_page, "left").select(
+        *[F.when(F.col("_rec_found"), F.col(bodies[c])).otherwise(F.col(c)).alias(c) if c in bodies else c for c in SERVED.names])
 
 
 def collection_pages_udtf(transport, token_value: str | None = None,

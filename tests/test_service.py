@@ -13,7 +13,7 @@ from conftest import data_dir
 from crawlkit.operators import settlement
 from crawlkit.plans import service
 from crawlkit.sources import TableStore, read_table
-from crawlkit.sources.transport import Answer, VirtualClock
+from crawlkit.sources.transport import Answer, RecordedAnswers, RecordedApi, VirtualClock
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -106,3 +106,29 @@ def test_a_drain_through_a_live_transport(spark):
     served = [r for r in got if r.outcome == "complete"]
     assert served and all((r.attempts, r.pages_ok, r.items) == (2, 1, 1) for r in served)
     assert {r.outcome for r in got} <= {"complete", "left", "expired", "dead"}
+
+
+class WithoutBodies(RecordedApi):
+    """Recorded answers whose calls fail if their task was sent a body."""
+
+    def executor(self):
+        return BodyRefused()
+
+
+class BodyRefused(RecordedAnswers):
+    def call(self, row):
+        assert row.get("_rec_text") is None
+        return super().call(row)
+
+
+def test_recorded_bodies_stay_out_of_the_tasks_of_tokens(spark):
+    folder, store = data_dir("sf0.01"), TableStore(spark, tempfile.mkdtemp(prefix="crawlkit-bodies-"))
+    recorded = WithoutBodies(read_table(spark, "fetch_responses", folder))
+    service.drain_queue(spark, folder, store=store, transport=recorded, clock=VirtualClock(0))
+    attempts = store.read_batches("attempts")
+    assert attempts.filter("error IS NOT NULL").count() == 0
+    bodies = recorded.latest().select("url", "page", "per_page", "_rec_status", "_rec_headers", "_rec_text")
+    found = attempts.filter("resp_status <> 404").select("url", "page", "per_page", "resp_status", "resp_headers", "resp_text")
+    assert found.filter("length(resp_text) > 2").count() > 0
+    assert found.exceptAll(found.join(bodies.distinct(), ["url", "page", "per_page"]).select(
+        "url", "page", "per_page", "_rec_status", "_rec_headers", "_rec_text")).count() == 0
