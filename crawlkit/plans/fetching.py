@@ -21,7 +21,7 @@ from crawlkit.operators.common import broadcast_if_small, number_rows
 from crawlkit.operators.queue import attach_credentials, build_requests
 from crawlkit.schemas import HISTORY
 from crawlkit.sources import TableStore, read_table, source_label
-from crawlkit.sources.transport import RealClock, RecordedApi, VirtualClock
+from crawlkit.sources.transport import RealClock, RecordedApi, StoredAnswers, VirtualClock
 
 
 def _live(transport, clock, spark: SparkSession, folder: str, now_ms: int):
@@ -158,6 +158,7 @@ def crawl_until_done(spark: SparkSession, folder: str, as_of=settings.AS_OF,
         stored = store.read_version("round_issues", last)
         issues = stored.unionByName(backlog.select(*stored.columns).join(stored.select("url"), "url", "left_anti").select(*stored.columns))
         queue = store.read_version("round_queue", last)
+    replayed = None
     while True:
         todo = issues.filter(F.col("comment_state") == F.lit(settings.ISSUE_TODO)).limit(1).count()
         if todo == 0 and queue.limit(1).count() == 0:
@@ -170,7 +171,10 @@ def crawl_until_done(spark: SparkSession, folder: str, as_of=settings.AS_OF,
             break
         k += 1
         requests = queued_requests(queue, tokens, token_rows)
-        answers = fetch_and_store(requests, *_live(transport, clock, spark, folder, now), store, k)
+        if transport is None and replayed is None:
+            replayed = StoredAnswers(read_table(spark, "fetch_responses", folder), store, k)
+        waits = clock or (RealClock() if transport is not None else VirtualClock(now * 1000))
+        answers = fetch_and_store(requests, transport or replayed, waits, store, k)
         out = settle_ops.settle_responses(issues, queue, answers, now + 1)
         store.write_batch(out["history"], "round_history", k)
         queue = store.write_version(out["queue"], "round_queue", k, record=False)

@@ -84,6 +84,26 @@ class RecordedApi:
         return RecordedAnswers()
 
 
+class StoredAnswers(RecordedApi):
+    """``RecordedApi`` for a crawl that asks many times: the answers are found once and stored by page.
+
+    Each ``prepare`` reads only the range of pages that its requests ask for.
+    """
+
+    def __init__(self, recorded: DataFrame, store, version):
+        super().__init__(recorded)
+        by_page = super().latest().repartitionByRange("page", "url").sortWithinPartitions("page", "url")
+        self.answers = store.write_version(by_page, "recorded_answers", version, record=False)
+
+    def latest(self) -> DataFrame:
+        return self.answers
+
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        first, last = requests.agg(F.min("page"), F.max("page")).first()
+        asked = self.answers.filter(F.col("page").between(F.lit(first), F.lit(last)))
+        return requests.join(asked, ["url", "page", "per_page"], "left")
+
+
 class RecordedAnswers:
     """Task side of ``RecordedApi``: answers from the columns ``prepare`` attached."""
 
