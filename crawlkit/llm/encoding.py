@@ -1,7 +1,8 @@
 """Token ids of many texts at once, from a public tokenizer file.
 
-A tokenizer never joins characters across the space before a word, so a batch of texts is
-cut there, each different piece is encoded once, and the ids are put together again.
+A tokenizer never joins characters across the space before a word or across the end of a word
+with a punctuation mark, so a batch of texts is cut there, each different piece is encoded
+once, and the ids are put together again.
 """
 
 from __future__ import annotations
@@ -19,6 +20,13 @@ _WHITE[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32]] = True
 #: First bytes of UTF-8 characters among which there is white space beyond ASCII.
 _MAYBE_WHITE = np.zeros(256, bool)
 _MAYBE_WHITE[[0xC2, 0xE1, 0xE2, 0xE3]] = True
+_LETTER = np.array([chr(i).isalpha() and i < 128 for i in range(256)])
+#: Second bytes of the letters from U+00C0 to U+00FF, which all begin with 0xC3.
+_LATIN = np.array([i in range(0x80, 0xC0) and chr(i + 0x40).isalpha() for i in range(256)])
+#: ASCII punctuation other than the apostrophe, which may begin a contraction.
+_MARK = np.array([chr(i) in "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~" for i in range(256)])
+#: A space or line feed and a word of letters that normal forms leave whole.
+_WORD = r"^[ \n][A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -37,13 +45,15 @@ def slices(texts: pa.Array, most: int = 4_000_000) -> list[pa.Array]:
 
 
 def pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Offsets that cut ``data`` at the texts' ends and before single spaces between words."""
-    space = np.flatnonzero(data[1:-1] == 32) + 1
+    """Offsets that cut ``data`` at the texts' ends, before single spaces or line feeds between words and after words before a mark."""
+    space = np.flatnonzero((data[1:-1] == 32) | (data[1:-1] == 10)) + 1
     before, after = data[space - 1], data[space + 1]
     alone = ~(_WHITE[before] | _WHITE[after] | _MAYBE_WHITE[after])
     alone &= ~((before >= 0x80) & (_MAYBE_WHITE[data[space - 2]] | _MAYBE_WHITE[data[space - 3]]))
     cuts = np.zeros(len(data) + 1, bool)
     cuts[space[alone]] = True
+    mark = np.flatnonzero(_MARK[data[2:]]) + 2
+    cuts[mark[_LETTER[data[mark - 1]] | (data[mark - 2] == 0xC3) & _LATIN[data[mark - 1]]]] = True
     cuts[offsets] = True
     return np.flatnonzero(cuts)
 
@@ -73,23 +83,20 @@ class Encoder:
         self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def _plain(self, piece: str) -> int:
-        """What the tokens of a space, a word and its punctuation cover in all; 0 for other pieces.
+        """What the tokens of a space or line feed, a word and its punctuation cover in all; 0 for other pieces.
 
         A letter that its normal form splits makes more words than it seems to, so such pieces aren't plain.
         """
         word = piece[1:].rstrip(".,;:!?")
-        if piece[0] != " " or not (word if word.isascii() else unicodedata.normalize("NFC", word)).lower().isalpha():
+        if piece[0] not in " \n" or not (word if word.isascii() else unicodedata.normalize("NFC", word)).lower().isalpha():
             return 0
         return 1 + (len(word) + 1 < len(piece)) if self.suffix else len(piece.encode())
 
     def _covered(self, new: list[str]) -> np.ndarray:
-        """``_plain`` of every piece; those of ASCII letters, which most are, are found at once."""
+        """``_plain`` of every piece; words of common letters, which most are, are found at once."""
         texts = pa.array(new)
-        simple = pc.match_substring_regex(texts, r"^ [A-Za-z]+[.,;:!?]*$").to_numpy(zero_copy_only=False)
-        if self.suffix:
-            covered = 1 + pc.match_substring_regex(texts, r"[.,;:!?]$").to_numpy(zero_copy_only=False).astype(np.int64)
-        else:
-            covered = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+        simple = pc.match_substring_regex(texts, _WORD).to_numpy(zero_copy_only=False)
+        covered = np.ones(len(new), np.int64) if self.suffix else pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
         for i in np.flatnonzero(~simple).tolist():
             covered[i] = self._plain(new[i])
         return covered

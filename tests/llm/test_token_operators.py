@@ -73,6 +73,22 @@ def test_ids_of_letters_that_normalizers_change(name):
         assert ids[start:end].tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [2], text
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_are_encoded_once_whatever_mark_follows(name):
+    """Words are learned without the marks after them, and the ids of marks, line ends and contractions in any order stay right."""
+    encode = Encoder(tokenizer_file(name), 2)
+    encode(pa.array(["".join(f" {word}{mark}" for word in ("house", "Straße", "canción") for mark in ("", ",", ".", "!!", ".\nIt", "&&&"))]))
+    assert sum("house" in piece or "Straße" in piece or "canción" in piece for piece in encode.known) == 3
+    made = random.Random(8)  # made-up strings of awkward characters
+    parts = ["a", "It", "é", "×", "ß", "\u0301", "\u0338", "'s", "'", ".", "<", "=", "_", "—", "7", " ", " ", "\n", "\r", "\x85", "\u2003", "м", "日", "<|endoftext|>"]
+    texts = ["".join(made.choices(parts, k=made.randrange(30))) for _ in range(3000)]
+    tokenizer = Tokenizer.from_str(tokenizer_file(name))
+    tokenizer.encode_special_tokens = True
+    ids, ends = encode(pa.array(texts))
+    for text, start, end in zip(texts, ends[:-1], ends[1:]):
+        assert ids[start:end].tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [2], text
+
+
 def test_packing_places_every_id_once(spark):
     want = expected_ids("word_bpe_49k.json")
     rows = packing.pack(frame(spark), tokenizer_file("word_bpe_49k.json"), window=64, shard_documents=5).collect()
