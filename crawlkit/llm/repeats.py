@@ -23,7 +23,7 @@ from crawlkit.llm.text import stored
 from crawlkit.operators.common import broadcast_if_small
 from crawlkit.workers import ship
 
-#: Bytes of an anchor, a multiple of 8. Longer ones are more numerous, and hardly fewer of them are shared.
+#: Bytes of an anchor, at least 8. Longer ones are more numerous, and hardly fewer of them are shared.
 GRAM = 16
 PACKED = ["bucket", "anchors", "doc_ids"]
 #: Stands for the documents of an anchor that several documents of a batch have.
@@ -32,22 +32,22 @@ SHARED = np.iinfo(np.int64).min
 BUCKET_BYTES = 32_000_000
 
 
-def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def stretches(data: np.ndarray, offsets: np.ndarray, length: int, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring ``length``-byte strings with one anchor: anchor, first start, last start.
 
-    No string crosses the end of its text.
+    An anchor stands for ``gram`` bytes. No string crosses the end of its text.
     """
     n = len(data) - length + 1
     if n <= 0:
         return (np.zeros(0, np.int64),) * 3
-    wide = np.concatenate([data, np.zeros(GRAM, np.uint8)]).astype(np.uint64)
-    eight = np.zeros(len(data) + GRAM - 8, np.uint64)
+    wide = np.concatenate([data, np.zeros(gram, np.uint8)]).astype(np.uint64)
+    eight = np.zeros(len(data) + gram - 8, np.uint64)
     for k in range(8):
         eight |= wide[k:k + len(eight)] << np.uint64(8 * k)
     grams = np.zeros(len(data), np.uint64)
-    for k in range(0, GRAM, 8):
+    for k in [*range(0, gram - 8, 8), gram - 8]:
         grams = mix(grams + eight[k:k + len(data)])
-    width, reach = length - GRAM + 1, 1
+    width, reach = length - gram + 1, 1
     while 2 * reach <= width:
         grams = np.minimum(grams[:-reach], grams[reach:])
         reach *= 2
@@ -140,6 +140,20 @@ def _pieces(marked: DataFrame, length: int) -> DataFrame:
     return marked.select("doc_id", "text", "anchors").mapInArrow(rows, "anchor long, doc_id long, start long, piece binary")
 
 
+def _finer(pieces: DataFrame, length: int, gram: int) -> DataFrame:
+    """The strings of ``pieces`` in shorter pieces, around anchors of ``gram`` bytes."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = batch.column(2).to_pylist()
+            text, offsets = b"".join(held), np.cumsum([0, *map(len, held)])
+            anchors, first, last = stretches(np.frombuffer(text, np.uint8), offsets, length, gram)
+            owner = np.searchsorted(offsets, first, side="right") - 1
+            yield pa.RecordBatch.from_arrays([pa.array(anchors), batch.column(0).take(pa.array(owner)), pa.array(batch.column(1).to_numpy()[owner] + first - offsets[owner]),
+                                              pa.array([text[a:b + length] for a, b in zip(first, last)], pa.binary())], ["anchor", "doc_id", "start", "piece"])
+
+    return pieces.select("doc_id", "start", "piece").mapInArrow(rows, "anchor long, doc_id long, start long, piece binary")
+
+
 def _pair(anchors: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """One 64-bit value for an anchor of a document within a batch."""
     return mix(anchors.view(np.uint64) + mix(owner.astype(np.uint64) + np.uint64(1)))
@@ -160,18 +174,18 @@ def earliest(pieces: list[bytes], owners: np.ndarray, length: int) -> list[np.nd
 
 
 def _earliest(different: DataFrame, length: int, most: int = 500_000) -> DataFrame:
-    """Adds to each piece the earliest document of each of its strings; keys stay together."""
+    """Adds to each piece the earliest document of each of its strings; anchors stay together."""
     def solve(held: list[dict]) -> pa.RecordBatch:
         found = earliest([r["piece"] for r in held], np.array([r["first"] for r in held]), length)
-        return pa.RecordBatch.from_arrays([pa.array([r["key"] for r in held], pa.int64()), pa.array([r["id"] for r in held], pa.int64()),
+        return pa.RecordBatch.from_arrays([pa.array([r["anchor"] for r in held], pa.int64()), pa.array([r["id"] for r in held], pa.int64()),
                                            pa.array([int(f.min()) for f in found], pa.int64()), pa.array([f.astype("<i8").tobytes() for f in found], pa.binary())],
-                                          ["key", "id", "least", "firsts"])
+                                          ["anchor", "id", "least", "firsts"])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for row in batch.to_pylist():
-                if size >= most and row["key"] != held[-1]["key"]:
+                if size >= most and row["anchor"] != held[-1]["anchor"]:
                     yield solve(held)
                     held, size = [], 0
                 held.append(row)
@@ -179,8 +193,8 @@ def _earliest(different: DataFrame, length: int, most: int = 500_000) -> DataFra
         if held:
             yield solve(held)
 
-    ordered = different.select("key", "id", "piece", "first").repartition("key").sortWithinPartitions("key")
-    return ordered.mapInArrow(rows, "key long, id long, least long, firsts binary")
+    ordered = different.select("anchor", "id", "piece", "first").repartition("anchor").sortWithinPartitions("anchor")
+    return ordered.mapInArrow(rows, "anchor long, id long, least long, firsts binary")
 
 
 def _covered(found: DataFrame, length: int) -> DataFrame:
@@ -223,27 +237,38 @@ def _joined(spans: DataFrame) -> DataFrame:
 def repeated_spans(documents: DataFrame, length: int = 50, crowd: int = 1000) -> DataFrame:
     """``doc_id``, ``begins``, ``ends``: byte runs covered by ``length``-byte strings of earlier documents.
 
-    An anchor around which all documents have the same bytes needs no comparison. One with
-    over ``crowd`` different stretches has them cut into single strings, which are dealt out
-    by their content, so that no anchor fills a task.
+    An anchor around which all documents have the same bytes needs no comparison. The strings
+    of one with over ``crowd`` different stretches get longer anchors, which fewer documents
+    share, and at last are anchors themselves, so that no anchor fills a task.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     marks = stored(_marks(_anchors(documents, length, 16 + size // BUCKET_BYTES)))
-    pieces = stored(_pieces(documents.join(marks, "doc_id"), length)).withColumns({"id": F.xxhash64("piece"), "size": F.length("piece")})
-    groups = stored(pieces.groupBy("anchor", "id").agg(F.min("doc_id").alias("first")).groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("first")))
+    pieces = stored(_pieces(documents.join(marks, "doc_id"), length))
+    spans, crowded = _compared(pieces, length, crowd)
+    for gram in ((GRAM + length) // 2, length):
+        if crowded is None:
+            break
+        more, crowded = _compared(stored(_finer(crowded, length, gram)), length, crowd if gram < length else None)
+        spans = spans.unionByName(more)
+    return _joined(spans)
+
+
+def _compared(pieces: DataFrame, length: int, crowd: int | None) -> tuple[DataFrame, DataFrame | None]:
+    """Spans of ``pieces`` that earlier documents have, and the pieces of crowded anchors, which are not compared."""
+    pieces = pieces.withColumns({"id": F.xxhash64("piece"), "size": F.length("piece")})
+    groups = stored(pieces.groupBy("anchor", "id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                    .groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("first"), F.max("last").alias("last")).filter("first < last"))
     same = (pieces.select("anchor", "doc_id", "start", "size").join(groups.filter("n = 1"), "anchor").filter(F.col("doc_id") > F.col("first"))
             .select("doc_id", F.col("start").alias("from"), (F.col("start") + F.col("size")).alias("to")))
-
-    crowded = F.col("n") > crowd
-    steps = F.explode(F.when(crowded, F.sequence(F.lit(0), F.col("size") - length)).otherwise(F.array(F.lit(0))))
-    cut = (pieces.join(groups.filter("n > 1").select("anchor", "n"), "anchor").withColumn("step", steps)
-           .withColumn("piece", F.when(crowded, F.expr(f"substring(piece, step + 1, {length})")).otherwise(F.col("piece")))
-           .select(F.when(crowded, F.xxhash64("piece", "anchor")).otherwise(F.col("anchor")).alias("key"), F.xxhash64("piece").alias("id"),
-                   "doc_id", (F.col("start") + F.col("step")).alias("start"), "piece"))
-    cut = stored(cut)
-    different = stored(cut.groupBy("key", "id").agg(F.min("doc_id").alias("first"), F.first("piece").alias("piece")))
-    found = cut.drop("piece").join(stored(_earliest(different, length)), ["key", "id"]).filter(F.col("least") < F.col("doc_id"))
-    return _joined(same.unionByName(_covered(found, length)))
+    is_crowded = F.lit(False) if crowd is None else F.col("n") > crowd
+    few = pieces.join(groups.filter((F.col("n") > 1) & ~is_crowded).select("anchor"), "anchor", "left_semi")
+    different = few.groupBy("anchor", "id").agg(F.min("doc_id").alias("first"), F.first("piece").alias("piece"))
+    earlier = stored(_earliest(different, length))
+    found = pieces.select("anchor", "id", "doc_id", "start").join(earlier, ["anchor", "id"]).filter(F.col("least") < F.col("doc_id"))
+    many = groups.filter((F.col("n") > 1) & is_crowded).select("anchor")
+    n_many = many.count()
+    crowded = pieces.join(broadcast_if_small(many, known_rows=n_many), "anchor", "left_semi") if n_many else None
+    return same.unionByName(_covered(found, length)), crowded
 
 
 def drop_repeats(documents: DataFrame, length: int = 50) -> DataFrame:

@@ -205,6 +205,23 @@ def test_repeated_strings_go_from_later_documents(spark, crowd, monkeypatch):
         assert row.n_spans == len(re.findall(b"\1+", bytes(gone)))
 
 
+def test_a_common_phrase_does_not_store_every_string_around_it(spark, monkeypatch):
+    """Forty made-up texts share only a short phrase: the strings around it are compared in a few longer pieces."""
+    made, sizes = random.Random(4), []
+
+    def measured(df):
+        df = stored(df)
+        if "piece" in df.columns:
+            sizes.append(sum(len(r.piece) for r in df.select("piece").collect()))
+        return df
+
+    monkeypatch.setattr(repeats, "stored", measured)
+    around = lambda: "".join(made.choices("abcdefghijklmnopqrstuvwxyz", k=60))
+    texts = spark.createDataFrame([(i, f"{around()} a phrase common to all of them {around()}") for i in range(40)], "doc_id long, text string")
+    assert repeats.repeated_spans(texts, crowd=5).count() == 0
+    assert sizes[0] > 0 and sum(sizes[1:]) < 5 * sizes[0]
+
+
 PAGE = """<!doctype html><html><head><title>T</title><script>x = "<p>";</script></head><body><nav><ul><li>Menu<li>More</ul></nav>
 <header>Site</header><div class="cookie-notice">Cookies</div><div class="box">%s</div><div id=body><h1>Title&nbsp;%d</h1><p>First <b>bold<br>text
  &amp; more &lt;b&gt; %d<p>Second &copy %d</div><form>Search <input></form><div class="comments">Nice</div><aside>Ad</aside><footer>End</footer></body>"""
