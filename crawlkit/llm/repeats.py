@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from crawlkit.llm.encoding import slices, utf8
 from crawlkit.llm.shingles import mix
 from crawlkit.llm.suffixes import common_prefixes, suffix_order
-from crawlkit.llm.text import stored
+from crawlkit.llm.text import discard, stored
 from crawlkit.operators.common import broadcast_if_small
 from crawlkit.workers import ship
 
-#: Bytes of an anchor, at least 8. Longer ones are more numerous, and hardly fewer of them are shared.
-GRAM = 16
+#: Bytes of an anchor, at least 8. Texts share shorter ones by chance, the more the more texts there are; longer ones are more numerous.
+GRAM = 24
 PACKED = ["bucket", "anchors", "doc_ids"]
 #: Stands for the documents of an anchor that several documents of a batch have.
 SHARED = np.iinfo(np.int64).min
@@ -244,6 +244,7 @@ def repeated_spans(documents: DataFrame, length: int = 50, crowd: int = 1000) ->
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     marks = stored(_marks(_anchors(documents, length, 16 + size // BUCKET_BYTES)))
     pieces = stored(_pieces(documents.join(marks, "doc_id"), length))
+    discard(marks)
     spans, crowded = _compared(pieces, length, crowd)
     for gram in ((GRAM + length) // 2, length):
         if crowded is None:

@@ -1,6 +1,7 @@
 """Token files, packing, near duplicates, repeated text, pages and archive records on made-up rows."""
 
 import datetime
+import os
 import random
 import re
 import time
@@ -15,8 +16,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from crawlkit.llm import dom, extraction, near_duplicates, packing, repeats, revisits, suffixes, token_files
-from crawlkit.llm.encoding import Encoder, tokenizer_file
-from crawlkit.llm.text import stored
+from crawlkit.llm.encoding import Encoder, tokenizer_file, utf8
+from crawlkit.llm.text import discard, stored
 
 RANDOM = random.Random(5)
 WORDS = ["the", "of", "naïve", "Straße", "don't", "x1", "42", "überall", "—", "日本語", "running", "tests,"]
@@ -182,6 +183,17 @@ def test_a_stored_step_leaves_no_shuffle_files(spark):
     assert not left
 
 
+def test_a_discarded_step_leaves_no_files(spark):
+    table, other = stored(spark.range(5)), stored(spark.range(3))
+    folder = os.path.dirname(table.inputFiles()[0].removeprefix("file://"))
+    assert os.path.exists(folder)
+    discard(table)
+    assert not os.path.exists(folder) and other.count() == 3
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(*other.inputFiles()))
+    assert other.count() == 3
+
+
 @pytest.mark.parametrize("crowd", [1000, 1])
 def test_repeated_strings_go_from_later_documents(spark, crowd, monkeypatch):
     seen = defaultdict(set)
@@ -222,6 +234,14 @@ def test_a_common_phrase_does_not_store_every_string_around_it(spark, monkeypatc
     assert sizes[0] > 0 and sum(sizes[1:]) < 5 * sizes[0]
 
 
+def test_texts_that_share_a_few_words_have_no_anchor_in_common():
+    """Made-up texts share 20 bytes, too few to make a repeated string likely: none of their stretches is compared."""
+    made = random.Random(5)
+    around = lambda: "".join(made.choices("abcdefghijklmnopqrstuvwxyz", k=60))
+    found = [set(repeats.stretches(*utf8(pa.array([f"{around()} words in all texts {around()}"])), 50)[0].tolist()) for _ in range(40)]
+    assert sum(map(len, found)) == len(set().union(*found))
+
+
 PAGE = """<!doctype html><html><head><title>T</title><script>x = "<p>";</script></head><body><nav><ul><li>Menu<li>More</ul></nav>
 <header>Site</header><div class="cookie-notice">Cookies</div><div class="box">%s</div><div id=body><h1>Title&nbsp;%d</h1><p>First <b>bold<br>text
  &amp; more &lt;b&gt; %d<p>Second &copy %d</div><form>Search <input></form><div class="comments">Nice</div><aside>Ad</aside><footer>End</footer></body>"""
