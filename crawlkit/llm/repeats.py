@@ -10,6 +10,7 @@ are the repeated strings.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,10 @@ PACKED = ["bucket", "anchors", "doc_ids"]
 SHARED = np.iinfo(np.int64).min
 #: Bytes of text whose anchors share a bucket: about a sixth of that in memory.
 BUCKET_BYTES = 32_000_000
+#: Most passes over the stretches. Each takes its own anchors, so only that part of a large input is shuffled at a time.
+PASSES = 4
+#: Bytes of text for each pass, up to ``PASSES``: small inputs need only one.
+PASS_BYTES = 128_000_000
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,6 +66,16 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int, gram: int = GR
     return anchors[first].view(np.int64), first, ends
 
 
+def _planes(ids: np.ndarray) -> bytes:
+    """The first bytes of all 64-bit ``ids``, then their second ones and so on: similar ids take little space in a shuffle."""
+    return np.ascontiguousarray(ids).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _ids(planes: bytes) -> np.ndarray:
+    """The ids that ``_planes`` took apart."""
+    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+
+
 def _anchors(documents: DataFrame, length: int, buckets: int) -> DataFrame:
     """``bucket``, ``anchors``, ``doc_ids``: the anchors of many documents, packed by bucket.
 
@@ -84,12 +99,13 @@ def _anchors(documents: DataFrame, length: int, buckets: int) -> DataFrame:
                 anchors, doc_ids, opens = anchors[new], doc_ids[new], opens[new]
                 shared = np.repeat(np.diff(np.flatnonzero(np.append(opens, True))) > 1, np.diff(np.flatnonzero(np.append(opens, True))))
                 bucket = (anchors[opens].view(np.uint64) % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                sent, owners = anchors[opens][order], np.where(shared[opens], SHARED, doc_ids[opens])[order]
+                owners = np.where(shared[opens], SHARED, doc_ids[opens])
+                order = np.lexsort((owners, bucket))
+                sent, owners = anchors[opens][order], owners[order]
                 ends = np.searchsorted(bucket[order], np.arange(buckets + 1)) if buckets < len(sent) else np.arange(len(sent) + 1)
-                packed = [(int(bucket[order[i]]), sent[i:j].tobytes(), owners[i:j].tobytes()) for i, j in zip(ends[:-1], ends[1:]) if i < j]
+                packed = [(int(bucket[order[i]]), sent[i:j].tobytes(), _planes(owners[i:j])) for i, j in zip(ends[:-1], ends[1:]) if i < j]
                 if shared.any():
-                    packed.append((-1 - int(batch_id % np.uint64(buckets)), anchors[shared].tobytes(), doc_ids[shared].tobytes()))
+                    packed.append((-1 - int(batch_id % np.uint64(buckets)), anchors[shared].tobytes(), _planes(doc_ids[shared])))
                 if packed:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*packed), [pa.int64(), pa.binary(), pa.binary()])], PACKED)
 
@@ -106,7 +122,8 @@ def _marks(packed: DataFrame) -> DataFrame:
         return pa.table([pa.array(doc_ids[starts]), lists], names=["doc_id", "anchors"])
 
     def shared(bucket: pa.Table) -> pa.Table:
-        anchors, doc_ids = (np.frombuffer(b"".join(bucket[c].to_pylist()), np.int64) for c in PACKED[1:])
+        anchors = np.frombuffer(b"".join(bucket["anchors"].to_pylist()), np.int64)
+        doc_ids = np.concatenate([_ids(packed) for packed in bucket["doc_ids"].to_pylist()])
         if bucket["bucket"][0].as_py() < 0:
             return by_document(anchors, doc_ids)
         order = np.argsort(anchors, kind="stable")
@@ -239,37 +256,68 @@ def repeated_spans(documents: DataFrame, length: int = 50, crowd: int = 1000) ->
 
     An anchor around which all documents have the same bytes needs no comparison. The strings
     of one with over ``crowd`` different stretches get longer anchors, which fewer documents
-    share, and at last are anchors themselves, so that no anchor fills a task.
+    share, and at last are anchors themselves, so that no anchor fills a task. Large inputs are
+    cut into stretches in two halves and compared in ``PASSES`` parts, one after the other.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    passes = min(PASSES, 1 + size // PASS_BYTES)
     marks = stored(_marks(_anchors(documents, length, 16 + size // BUCKET_BYTES)))
-    pieces = stored(_pieces(documents.join(marks, "doc_id"), length))
+    if passes == 1:
+        tables = [stored(_pieces(documents.join(marks, "doc_id"), length))]
+        parts = tables[:]
+    else:
+        half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
+        tables = [stored(_pieces(documents.filter(half == k).join(marks.filter(half == k), "doc_id"), length)
+                         .withColumn("pass", F.pmod("anchor", F.lit(passes)).cast("int")), "pass") for k in range(2)]
+        parts = [_union([t.filter(F.col("pass") == k).drop("pass") for t in tables]) for k in range(passes)]
     discard(marks)
-    spans, crowded = _compared(pieces, length, crowd)
-    for gram in ((GRAM + length) // 2, length):
-        if crowded is None:
+    spans, left = map(list, zip(*(_compared(part, length, crowd) for part in parts)))
+    halfway = (GRAM + length) // 2
+    for gram in (halfway, (halfway + length) // 2, length):
+        crowded = [c for c in left if c is not None]
+        if not crowded:
             break
-        more, crowded = _compared(stored(_finer(crowded, length, gram)), length, crowd if gram < length else None)
-        spans = spans.unionByName(more)
-    return _joined(spans)
+        finer = stored(_finer(_union(crowded), length, gram))
+        more, rest = _compared(finer, length, crowd if gram < length else None)
+        spans.append(more)
+        tables += [finer, *crowded]
+        left = [rest]
+    for table in tables:
+        discard(table)
+    return _joined(_union(spans))
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
 
 
 def _compared(pieces: DataFrame, length: int, crowd: int | None) -> tuple[DataFrame, DataFrame | None]:
-    """Spans of ``pieces`` that earlier documents have, and the pieces of crowded anchors, which are not compared."""
+    """Spans of ``pieces`` that earlier documents have, and what is left to compare of crowded anchors, both stored.
+
+    A document loses a whole stretch that an earlier one has too, so of a crowded anchor's
+    stretches only the first document of each is left.
+    """
     pieces = pieces.withColumns({"id": F.xxhash64("piece"), "size": F.length("piece")})
+    whole = ["doc_id", F.col("start").alias("from"), (F.col("start") + F.col("size")).alias("to")]
     groups = stored(pieces.groupBy("anchor", "id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
                     .groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("first"), F.max("last").alias("last")).filter("first < last"))
-    same = (pieces.select("anchor", "doc_id", "start", "size").join(groups.filter("n = 1"), "anchor").filter(F.col("doc_id") > F.col("first"))
-            .select("doc_id", F.col("start").alias("from"), (F.col("start") + F.col("size")).alias("to")))
+    same = pieces.drop("piece").join(groups.filter("n = 1"), "anchor").filter(F.col("doc_id") > F.col("first")).select(*whole)
     is_crowded = F.lit(False) if crowd is None else F.col("n") > crowd
     few = pieces.join(groups.filter((F.col("n") > 1) & ~is_crowded).select("anchor"), "anchor", "left_semi")
     different = few.groupBy("anchor", "id").agg(F.min("doc_id").alias("first"), F.first("piece").alias("piece"))
     earlier = stored(_earliest(different, length))
     found = pieces.select("anchor", "id", "doc_id", "start").join(earlier, ["anchor", "id"]).filter(F.col("least") < F.col("doc_id"))
+    spans, left = [same, _covered(found, length)], None
     many = groups.filter((F.col("n") > 1) & is_crowded).select("anchor")
-    n_many = many.count()
-    crowded = pieces.join(broadcast_if_small(many, known_rows=n_many), "anchor", "left_semi") if n_many else None
-    return same.unionByName(_covered(found, length)), crowded
+    if n_many := many.count():
+        held = pieces.join(broadcast_if_small(many, known_rows=n_many), "anchor", "left_semi")
+        held = held.join(held.groupBy("anchor", "id").agg(F.min("doc_id").alias("first")), ["anchor", "id"])
+        spans.append(held.filter("doc_id > first").select(*whole))
+        left = stored(held.filter("doc_id = first").select("doc_id", "start", "piece"))
+    spans = stored(_union(spans))
+    discard(groups)
+    discard(earlier)
+    return spans, left
 
 
 def drop_repeats(documents: DataFrame, length: int = 50) -> DataFrame:

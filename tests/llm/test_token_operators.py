@@ -217,6 +217,34 @@ def test_repeated_strings_go_from_later_documents(spark, crowd, monkeypatch):
         assert row.n_spans == len(re.findall(b"\1+", bytes(gone)))
 
 
+@pytest.mark.parametrize("crowd", [1000, 1])
+def test_passes_find_all_repeats_and_leave_no_stretches(spark, crowd, monkeypatch):
+    def found():
+        return sorted((r.doc_id, r.begins, r.ends) for r in repeats.repeated_spans(frame(spark), crowd=crowd).collect())
+
+    def noted(df, *partitions):
+        table = stored(df, *partitions)
+        if "piece" in df.columns:
+            folders.update(map(os.path.dirname, table.inputFiles()))
+        if partitions:
+            passes.update(r["pass"] for r in table.select("pass").distinct().collect())
+        return table
+
+    at_once, folders, passes = found(), set(), set()
+    monkeypatch.setattr(repeats, "stored", noted)
+    monkeypatch.setattr(repeats, "PASS_BYTES", 1000)
+    assert found() == at_once and at_once
+    assert passes == set(range(repeats.PASSES))
+    assert folders and not any(map(os.path.exists, folders))
+
+
+def test_ids_take_little_space_in_a_shuffle_and_come_back():
+    ids = np.sort(np.random.default_rng(3).integers(repeats.SHARED, 2**62, 500))
+    near = np.arange(10**12, 10**12 + 30_000, 3)
+    assert all((repeats._ids(repeats._planes(i)) == i).all() for i in (ids, near, ids[:1]))
+    assert len(pa.compress(repeats._planes(near), "lz4", asbytes=True)) < len(pa.compress(near.tobytes(), "lz4", asbytes=True)) / 2
+
+
 def test_a_common_phrase_does_not_store_every_string_around_it(spark, monkeypatch):
     """Forty made-up texts share only a short phrase: the strings around it are compared in a few longer pieces."""
     made, sizes = random.Random(4), []
